@@ -27,7 +27,8 @@ def element(vec: Column | str, i: int) -> Column:
 
 
 def is_finite(x: Column) -> Column:
-    return ~F.isnan(x) & (x != F.lit(INF)) & (x != F.lit(-INF))
+    """True for a finite number; false for NaN, infinities and null."""
+    return F.coalesce(~F.isnan(x) & (x != F.lit(INF)) & (x != F.lit(-INF)), F.lit(False))
 
 
 def all_finite(vec: Column | str, dim: int) -> Column:

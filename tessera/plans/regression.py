@@ -221,8 +221,8 @@ WITH s AS (SELECT DISTINCT ON (sample_id) * FROM samples),
 u AS (
   SELECT sample_id, split, features[1] AS x0, features[2] AS x1, features[3] AS x2, target AS y FROM s
   WHERE features IS NOT NULL AND len(features) = 3
-    AND isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3])
-    AND target IS NOT NULL AND isfinite(target)
+    AND coalesce(isfinite(features[1]), false) AND coalesce(isfinite(features[2]), false) AND coalesce(isfinite(features[3]), false)
+    AND target IS NOT NULL AND coalesce(isfinite(target), false)
 ),
 m AS (SELECT coefficients AS w FROM linreg_models WHERE model_id = 'm02')
 """
@@ -232,11 +232,11 @@ WITH s AS (SELECT DISTINCT ON (sample_id) * FROM samples)
 SELECT sample_id, CASE
   WHEN features IS NULL THEN 'null_features'
   WHEN len(features) <> 3 THEN 'wrong_length'
-  WHEN NOT (isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3])) THEN 'nan_feature'
+  WHEN NOT (coalesce(isfinite(features[1]), false) AND coalesce(isfinite(features[2]), false) AND coalesce(isfinite(features[3]), false)) THEN 'nan_feature'
   WHEN target IS NULL THEN 'null_target'
   WHEN NOT isfinite(target) THEN 'nan_target' END AS reason
 FROM s WHERE features IS NULL OR len(features) <> 3
-  OR NOT (isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3]))
+  OR NOT (coalesce(isfinite(features[1]), false) AND coalesce(isfinite(features[2]), false) AND coalesce(isfinite(features[3]), false))
   OR target IS NULL OR NOT isfinite(target)
 """
 
