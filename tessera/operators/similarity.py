@@ -88,7 +88,7 @@ def cells(vectors: DataFrame, id_col: str, vec_col: str, radius: float,
 
 
 def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float,
-              carry: tuple[str, ...] = (), per_cell: int = 256, max_centers: int = 4096) -> DataFrame:
+              carry: tuple[str, ...] = (), per_cell: int = 16, max_centers: int = 8192) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)`` for every pair ``id_a < id_b``
     at cosine distance strictly below ``threshold`` (exact; ``threshold <= 1``)."""
     if not 0 < threshold <= 1:
