@@ -200,3 +200,65 @@ def union_pair_count(share_counts: dict[int, int], tables: int) -> int:
         sign = 1 if bin(mask).count("1") % 2 == 1 else -1
         total += sign * pairs
     return total
+
+
+# -- sparse, non-negative vectors: prefix-filtered all-pairs search ------------------
+
+def _prefix_positions(order: list[int], threshold: float):
+    """pandas UDF: positions (in the global ``order``) of a vector's prefix dimensions.
+
+    With unit vectors and dimensions visited in ``order``, the prefix keeps
+    every nonzero dimension whose tail (itself and all later dimensions) still
+    has norm ``>= threshold``; the rest has norm below ``threshold``.  Because
+    the tail norm only falls along the order, two vectors with similarity
+    ``>= threshold`` always share a prefix dimension.
+    """
+    from pyspark.sql.functions import pandas_udf
+    idx = np.asarray(order, dtype=int)
+    bound = (threshold - 1e-9) ** 2
+
+    @pandas_udf("array<int>")
+    def prefix(v: pd.Series) -> pd.Series:
+        if len(v) == 0:
+            return pd.Series([], dtype=object)
+        mat = np.stack(v.to_numpy()).astype(float)
+        unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+        sq = unit[:, idx] ** 2
+        tail = np.cumsum(sq[:, ::-1], axis=1)[:, ::-1]
+        keep = (tail >= bound) & (sq > 0)
+        positions = np.arange(len(idx), dtype=np.int32)
+        return pd.Series([positions[row] for row in keep])
+    return prefix
+
+
+def sparse_self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(id_a, id_b, distance, *carry_a, *carry_b)`` for pairs ``id_a < id_b`` of
+    non-negative vectors at cosine distance below ``threshold`` (exact).
+
+    Prefix filtering (all-pairs similarity search): dimensions are ordered
+    rarest first, and each vector is posted under its prefix dimensions only
+    (see :func:`_prefix_positions`).  Joining postings on the dimension finds
+    every pair above the similarity ``1 - threshold``; a pair is kept only at
+    its first shared prefix dimension, so it is verified and emitted once,
+    without a distinct.  Rare dimensions have short postings, and a common
+    dimension only enters a prefix when a vector has little weight elsewhere.
+    """
+    sim = 1.0 - threshold
+    base = with_norm(vectors.select(id_col, vec_col, *carry), vec_col, dim).where(F.col("_norm") > 0)
+    entries = base.select(F.posexplode(vec_col).alias("_dim", "_w")).where(F.col("_w") > 0)
+    freq = {r["_dim"]: r["c"] for r in entries.groupBy("_dim").agg(F.count(F.lit(1)).alias("c")).collect()}
+    order = sorted(range(dim), key=lambda d: (freq.get(d, 0), d))
+    posted = base.withColumn("_prefix", _prefix_positions(order, sim)(vec_col))
+    posted = posted.select("*", F.explode("_prefix").alias("_pos"))
+
+    def side(s):
+        return posted.select("_pos", F.col(id_col).alias(f"id_{s}"), F.col(vec_col).alias(f"_v{s}"),
+                             F.col("_norm").alias(f"_n{s}"), F.col("_prefix").alias(f"_p{s}"),
+                             *[F.col(c).alias(f"{c}_{s}") for c in carry])
+    pairs = (side("a").join(side("b"), "_pos")
+             .where((F.col("id_a") < F.col("id_b"))
+                    & (F.array_min(F.array_intersect("_pa", "_pb")) == F.col("_pos"))))
+    dist = cosine_distance_from(dot("_va", "_vb", dim), F.col("_na"), F.col("_nb"))
+    return (pairs.withColumn("distance", dist).where(F.col("distance") < threshold)
+            .select("id_a", "id_b", "distance", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry]))

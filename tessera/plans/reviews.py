@@ -136,6 +136,30 @@ def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     return T.duplicate_groups(docs, KEY)
 
 
+def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
+    """``(review_id_a, review_id_b, distance)``: reviews with nearly the same TF-IDF profile.
+
+    Pairs must share the bit of at least one of the saved ``review_terms_8``
+    planes and be closer than ``threshold``.  Close pairs come from the exact
+    prefix-filtered join for sparse non-negative vectors, so no hash bucket
+    is expanded into all its pairs.
+    """
+    from tessera.operators.lsh import RandomHyperplaneLSHModel
+    from tessera.operators.similarity import sparse_self_join
+    from tessera.functions.vectors import any_equal
+    docs, vocab = corpus(spark, root)
+    vectors = T.tfidf_vectors(T.tfidf_long(docs, KEY, vocab), KEY, vocab)
+    planes = [[float(v) for v in r["plane"]] for r in
+              read_table(spark, root, "lsh_planes").where(F.col("model_id") == "review_terms_8")
+              .dropDuplicates(["table_id"]).orderBy("table_id").collect()]
+    model = RandomHyperplaneLSHModel(planes)
+    model = model.copy({model.inputCol: "weights", model.outputCol: "_sig"})
+    hashed = model.transform(vectors).checkpoint(eager=True)
+    pairs = sparse_self_join(hashed, KEY, "weights", len(vocab.words), threshold, carry=("_sig",))
+    hit = pairs.where(any_equal("_sig_a", "_sig_b", len(planes)))
+    return hit.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "distance")
+
+
 def vocabulary_approx(spark: SparkSession, root: str) -> DataFrame:
     """``(word, doc_count_est)``: approximate 100 most widespread words."""
     docs = current_words(spark, root)
