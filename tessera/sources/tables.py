@@ -29,7 +29,6 @@ def register_tables(spark: SparkSession, root: str, names: Iterable[str]) -> Non
 
 
 def catalog_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table by its catalog name, registering the folder's copy if needed."""
-    if not spark.catalog.tableExists(name):
-        register_tables(spark, root, [name])
+    """Read a table by its catalog name, after (re)registering the folder's copy under it."""
+    register_tables(spark, root, [name])
     return spark.table(name)
