@@ -55,6 +55,7 @@ def _choose_centers(vectors: DataFrame, id_col: str, vec_col: str, count: int) -
 
 def _cell_assigner(centers: np.ndarray, radius: float, vec_col: str, out_schema: T.StructType):
     names = [f.name for f in out_schema.fields if f.name not in ("_cell", "_home")]
+    slack = ANGLE_SLACK
 
     def assign(batches):
         for pdf in batches:
@@ -65,7 +66,7 @@ def _cell_assigner(centers: np.ndarray, radius: float, vec_col: str, out_schema:
             angles = np.arccos(np.clip(unit @ centers.T, -1.0, 1.0))
             home = angles.argmin(axis=1)
             nearest = angles[np.arange(len(home)), home]
-            rows, cells = np.nonzero(angles <= nearest[:, None] + 2 * radius + ANGLE_SLACK)
+            rows, cells = np.nonzero(angles <= nearest[:, None] + 2 * radius + slack)
             out = pdf.iloc[rows][names].reset_index(drop=True)
             out.insert(0, "_home", cells == home[rows])
             out.insert(0, "_cell", cells.astype(np.int32))
@@ -104,15 +105,86 @@ def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold
             out = out.withColumn(f"{c}_a", F.lit(None)).withColumn(f"{c}_b", F.lit(None))
         return out
 
-    def side(df, s):
-        return df.select("_cell", F.col(id_col).alias(f"id_{s}"), F.col(vec_col).alias(f"_v{s}"),
-                         F.col("_norm").alias(f"_n{s}"), *[F.col(c).alias(f"{c}_{s}") for c in carry])
-    homes = side(member.where("_home"), "a")
-    others = side(member, "b")
-    pairs = homes.join(others, "_cell").where(F.col("id_a") < F.col("id_b"))
-    dist = cosine_distance_from(dot("_va", "_vb", dim), F.col("_na"), F.col("_nb"))
-    return (pairs.withColumn("distance", dist).where(F.col("distance") < threshold)
-            .select("id_a", "id_b", "distance", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry]))
+    member = member.checkpoint(eager=True)
+    homes = member.where("_home").drop("_home")
+    return verify_groups(homes, member.drop("_home"), "_cell", id_col, vec_col, dim, threshold, carry)
+
+
+# -- verifying candidate groups in bounded blocks --------------------------------------
+
+BLOCK_ROWS = 1024
+
+
+def _pair_verifier(dim: int, threshold: float, vec_col: str, carry: tuple[str, ...],
+                   canonical_key: str | None):
+    """applyInPandas body: exact distances between the left and right rows of one block pair."""
+    def verify(pdf: pd.DataFrame) -> pd.DataFrame:
+        left = pdf[pdf["_side"] == 0]
+        right = pdf[pdf["_side"] == 1]
+        cols = ["id_a", "id_b", "distance"] + [f"{c}_a" for c in carry] + [f"{c}_b" for c in carry]
+        if left.empty or right.empty:
+            return pd.DataFrame(columns=cols)
+        a = np.stack(left[vec_col].to_numpy()).astype(float).reshape(len(left), dim)
+        b = np.stack(right[vec_col].to_numpy()).astype(float).reshape(len(right), dim)
+        na = np.linalg.norm(a, axis=1)
+        nb = np.linalg.norm(b, axis=1)
+        denom = np.outer(na, nb)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            dist = np.clip(1.0 - (a @ b.T) / denom, 0.0, 2.0)
+        dist[denom == 0] = 1.0
+        ida = left["_id"].to_numpy()
+        idb = right["_id"].to_numpy()
+        hit = (dist < threshold) & (ida[:, None] < idb[None, :])
+        i, j = np.nonzero(hit)
+        if canonical_key is not None and len(i):
+            key = left[canonical_key].to_numpy()
+            pa = left["_prefix"].to_numpy()
+            pb = right["_prefix"].to_numpy()
+            first = np.array([min(set(pa[x]) & set(pb[y])) == key[x] for x, y in zip(i, j)], dtype=bool)
+            i, j = i[first], j[first]
+        out = {"id_a": ida[i], "id_b": idb[j], "distance": dist[i, j]}
+        for c in carry:
+            out[f"{c}_a"] = left[c].to_numpy()[i]
+            out[f"{c}_b"] = right[c].to_numpy()[j]
+        return pd.DataFrame(out, columns=cols)
+    return verify
+
+
+def verify_groups(left: DataFrame, right: DataFrame, key: str, id_col: str, vec_col: str,
+                  dim: int, threshold: float, carry: tuple[str, ...] = (),
+                  canonical_key: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(id_a, id_b, distance, *carry_a, *carry_b)``: pairs of a left and a right row with the
+    same ``key``, ``id_a < id_b``, at cosine distance below ``threshold``.
+
+    Each key's rows are cut into blocks of at most ``block_rows`` by a hash of
+    the id; a left row is sent to every right block of its key and vice
+    versa, and each (left block, right block) task compares its rows with
+    one NumPy matrix product.  A task never holds more than two blocks, so a
+    key shared by a large share of rows is spread over many tasks instead of
+    growing one.  Only pairs under the threshold leave a task.
+    """
+    sizes = (left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
+             .join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key)
+             .select(key, F.ceil(F.col("_nl") / block_rows).cast("int").alias("_bl"),
+                     F.ceil(F.col("_nr") / block_rows).cast("int").alias("_br")))
+    extra = [canonical_key, "_prefix"] if canonical_key is not None else []
+    keep = [key, F.col(id_col).alias("_id"), vec_col, *carry, *[c for c in extra if c != key]]
+
+    def tagged(df, side):
+        df = df.select(*keep).join(sizes, key)
+        own = F.pmod(F.xxhash64(F.col("_id")), F.col("_bl" if side == 0 else "_br"))
+        other = F.sequence(F.lit(0), F.col("_br" if side == 0 else "_bl") - 1)
+        df = df.withColumn("_own", own).withColumn("_other", F.explode(other))
+        lb, rb = ("_own", "_other") if side == 0 else ("_other", "_own")
+        return df.select(F.lit(side).alias("_side"), F.col(lb).alias("_lb"), F.col(rb).alias("_rb"),
+                         *[c for c in df.columns if c not in ("_own", "_other", "_bl", "_br")])
+    both = tagged(left, 0).unionByName(tagged(right, 1))
+    id_type = left.schema[id_col].dataType.simpleString()
+    fields = [f"id_a {id_type}", f"id_b {id_type}", "distance double"]
+    types = {f.name: f.dataType.simpleString() for f in left.schema.fields}
+    fields += [f"{c}_a {types[c]}" for c in carry] + [f"{c}_b {types[c]}" for c in carry]
+    verify = _pair_verifier(dim, threshold, vec_col, carry, canonical_key)
+    return both.groupBy(key, "_lb", "_rb").applyInPandas(verify, ", ".join(fields))
 
 
 # -- searches against a bounded set of keys ----------------------------------------
@@ -250,15 +322,5 @@ def sparse_self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, th
     freq = {r["_dim"]: r["c"] for r in entries.groupBy("_dim").agg(F.count(F.lit(1)).alias("c")).collect()}
     order = sorted(range(dim), key=lambda d: (freq.get(d, 0), d))
     posted = base.withColumn("_prefix", _prefix_positions(order, sim)(vec_col))
-    posted = posted.select("*", F.explode("_prefix").alias("_pos"))
-
-    def side(s):
-        return posted.select("_pos", F.col(id_col).alias(f"id_{s}"), F.col(vec_col).alias(f"_v{s}"),
-                             F.col("_norm").alias(f"_n{s}"), F.col("_prefix").alias(f"_p{s}"),
-                             *[F.col(c).alias(f"{c}_{s}") for c in carry])
-    pairs = (side("a").join(side("b"), "_pos")
-             .where((F.col("id_a") < F.col("id_b"))
-                    & (F.array_min(F.array_intersect("_pa", "_pb")) == F.col("_pos"))))
-    dist = cosine_distance_from(dot("_va", "_vb", dim), F.col("_na"), F.col("_nb"))
-    return (pairs.withColumn("distance", dist).where(F.col("distance") < threshold)
-            .select("id_a", "id_b", "distance", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry]))
+    posted = posted.select("*", F.explode("_prefix").alias("_pos")).drop("_norm").checkpoint(eager=True)
+    return verify_groups(posted, posted, "_pos", id_col, vec_col, dim, threshold, carry, canonical_key="_pos")
