@@ -381,3 +381,23 @@ names AS (SELECT DISTINCT ON (mbid) mbid, artist_lastfm FROM artists)
 SELECT mp.mbid_a, mp.mbid_b, na.artist_lastfm AS name_a, nb.artist_lastfm AS name_b, mp.distance
 FROM mp JOIN names na ON na.mbid = mp.mbid_a JOIN names nb ON nb.mbid = mp.mbid_b
 """
+
+
+def nearest_recall(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """``(query_id, exact, hashed_found, multiprobe_found, hashed_recall, multiprobe_recall)``:
+    how many of each key's exact ``k`` nearest vectors the two hashed searches return.
+
+    Ties at the ``k``-th exact distance are resolved by vec_id, as in the
+    exact search, so recall is measured against a fixed set of ``k`` vectors.
+    """
+    exact = exact_nearest(spark, root, k).select("query_id", ID)
+    hashed = nearest(spark, root, k).select("query_id", ID, F.lit(1).alias("_h"))
+    probed = nearest_multiprobe(spark, root, k).select("query_id", ID, F.lit(1).alias("_m"))
+    joined = exact.join(hashed, ["query_id", ID], "left").join(probed, ["query_id", ID], "left")
+    per_key = joined.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("exact"),
+        F.count("_h").alias("hashed_found"),
+        F.count("_m").alias("multiprobe_found"))
+    return per_key.select("query_id", "exact", "hashed_found", "multiprobe_found",
+                          (F.col("hashed_found") / F.col("exact")).alias("hashed_recall"),
+                          (F.col("multiprobe_found") / F.col("exact")).alias("multiprobe_recall"))
