@@ -137,7 +137,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "linreg_roundtrip_model")
     model.write().save(path)
     fresh = spark.newSession()
-    loaded = L.LinearRegressionModel.load(path)
+    loaded = L.LinearRegressionModel.read().session(fresh).load(path)
     if loaded.getLearningRate() != 1e-6 or loaded.getNumIterations() != 100:
         raise AssertionError("reloaded model lost its settings")
     validation = L.usable(fresh.read.parquet(f"{root.rstrip('/')}/samples.parquet").dropDuplicates(["sample_id"])

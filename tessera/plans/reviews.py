@@ -131,9 +131,7 @@ def hotel_review_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """``(review_id, group_id, group_size)`` for reviews whose token lists coincide."""
-    deliveries = read_table(spark, root, "reviews").select(KEY, VERSION, "review")
-    docs = T.document_words(current_reviews_frame(deliveries), KEY, "review")
-    return T.duplicate_groups(docs, KEY)
+    return T.duplicate_groups(current_words(spark, root), KEY)
 
 
 def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:

@@ -77,7 +77,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "lsh_roundtrip_model")
     model.write().save(path)
     fresh = spark.newSession()
-    loaded = RandomHyperplaneLSHModel.load(path)
+    loaded = RandomHyperplaneLSHModel.read().session(fresh).load(path)
     if loaded.planes != model.planes:
         raise AssertionError("reloaded planes differ from the fitted planes")
     vectors = fresh.read.parquet(f"{root.rstrip('/')}/artist_vectors.parquet").select(ID, VEC).where(is_valid(VEC, DIM))
