@@ -88,8 +88,78 @@ def cells(vectors: DataFrame, id_col: str, vec_col: str, radius: float,
     return nonzero.mapInPandas(_cell_assigner(centers, radius, vec_col, schema), schema)
 
 
+def _refiner(radius: float, vec_col: str, names: list[str], fanout: int):
+    """mapInPandas body: split rows of large cells by their cell's own centers."""
+    slack = ANGLE_SLACK
+
+    def split(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            done = pdf[pdf["_centers"].isna()]
+            if not done.empty:
+                out = done[names].copy()
+                out.insert(0, "_home", done["_home"].to_numpy())
+                out.insert(0, "_cell", done["_cell"].to_numpy() * (fanout + 1) + fanout)
+                yield out
+            todo = pdf[pdf["_centers"].notna()]
+            for cell, group in todo.groupby("_cell", sort=False):
+                centers = np.stack([np.asarray(c, dtype=float) for c in group["_centers"].iloc[0]])
+                centers = centers / np.linalg.norm(centers, axis=1, keepdims=True)
+                mat = np.stack(group[vec_col].to_numpy()).astype(float)
+                unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+                angles = np.arccos(np.clip(unit @ centers.T, -1.0, 1.0))
+                home = angles.argmin(axis=1)
+                nearest = angles[np.arange(len(home)), home]
+                rows, sub = np.nonzero(angles <= nearest[:, None] + 2 * radius + slack)
+                out = group.iloc[rows][names].reset_index(drop=True)
+                out.insert(0, "_home", group["_home"].to_numpy()[rows] & (sub == home[rows]))
+                out.insert(0, "_cell", np.int64(cell) * (fanout + 1) + sub.astype(np.int64))
+                yield out
+    return split
+
+
+def refine_cells(member: DataFrame, id_col: str, vec_col: str, radius: float, leaf_rows: int,
+                 per_cell: int, fanout: int = 32, max_levels: int = 4) -> DataFrame:
+    """Split cells holding more than ``leaf_rows`` members, level by level.
+
+    A large cell gets up to ``fanout`` centers of its own (its members with
+    the smallest id hash, a per-cell top-k that Spark limits in each task
+    before the exchange).  Inside the cell, every row is re-assigned by the
+    same rule as the first level; a row stays a *home* only if it was one and
+    the new center is its nearest.  For a close pair, the home row of the
+    smaller id and a member row of the other id therefore meet in exactly one
+    leaf cell, at every depth.  Each level is checkpointed; a level that
+    does not shrink the largest cell (members all within the threshold band
+    of each other) is dropped and refinement stops.
+    """
+    names = [c for c in member.columns if c not in ("_cell", "_home")]
+    largest = None
+    for _ in range(max_levels):
+        sizes = member.groupBy("_cell").agg(F.count(F.lit(1)).alias("_m"))
+        top = sizes.agg(F.max("_m")).first()[0] or 0
+        if largest is not None and top >= largest:
+            return previous
+        if top <= leaf_rows:
+            return member
+        largest, previous = top, member
+        big = sizes.where(F.col("_m") > leaf_rows)
+        want = F.least(F.lit(fanout), F.greatest(F.lit(2), F.ceil(F.col("_m") / per_cell)))
+        order = Window.partitionBy("_cell").orderBy(F.xxhash64(F.col(id_col)), F.col(id_col))
+        centers = (member.join(big, "_cell").withColumn("_rn", F.row_number().over(order))
+                   .where(F.col("_rn") <= want)
+                   .groupBy("_cell").agg(F.collect_list(vec_col).alias("_centers")))
+        staged = member.join(centers, "_cell", "left")
+        schema = T.StructType([T.StructField("_cell", T.LongType(), False),
+                               T.StructField("_home", T.BooleanType(), False)]
+                              + [member.schema[c] for c in names])
+        member = staged.mapInPandas(_refiner(radius, vec_col, names, fanout), schema).checkpoint(eager=True)
+    return member
+
+
 def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float,
-              carry: tuple[str, ...] = (), per_cell: int = 16, max_centers: int = 8192) -> DataFrame:
+              carry: tuple[str, ...] = (), per_cell: int = 16, max_centers: int = 8192,
+              leaf_rows: int = 50_000) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)`` for every pair ``id_a < id_b``
     at cosine distance strictly below ``threshold`` (exact; ``threshold <= 1``)."""
     if not 0 < threshold <= 1:
@@ -105,7 +175,8 @@ def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold
             out = out.withColumn(f"{c}_a", F.lit(None)).withColumn(f"{c}_b", F.lit(None))
         return out
 
-    member = member.checkpoint(eager=True)
+    member = member.withColumn("_cell", F.col("_cell").cast("long")).checkpoint(eager=True)
+    member = refine_cells(member, id_col, vec_col, radius, leaf_rows, per_cell)
     homes = member.where("_home").drop("_home")
     return verify_groups(homes, member.drop("_home"), "_cell", id_col, vec_col, dim, threshold, carry)
 

@@ -124,3 +124,12 @@ def test_keyed_search_has_no_join(spark, small):
     assert got[(10, 1)] == (0.0, 3)
     assert got[(11, 1)][0] == 1.0 and got[(10, 3)][0] == 1.0
     assert got[(10, 4)] == (2.0, 0)
+
+
+def test_refined_cells_stay_exact(spark):
+    rows = _clustered(400, 8, 9)
+    df = spark.createDataFrame(rows, "id bigint, vec array<double>")
+    got = {(r["id_a"], r["id_b"]) for r in
+           S.self_join(df, "id", "vec", 8, 0.05, per_cell=200, max_centers=2, leaf_rows=40).collect()}
+    exp = set(_brute_pairs([(i, np.array(v)) for i, v in rows], 0.05))
+    assert got == exp and len(exp) > 0
