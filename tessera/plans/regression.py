@@ -257,6 +257,14 @@ UNION ALL SELECT 1, avg(e * x1) FROM r
 UNION ALL SELECT 2, avg(e * x2) FROM r
 """
 
+COMPARE_MODELS_SQL = _USABLE_CTE.replace("m AS (SELECT coefficients AS w FROM linreg_models WHERE model_id = 'm02')",
+                                         "m AS (SELECT model_id, coefficients AS w FROM linreg_models)") + """
+SELECT m.model_id, (SELECT count(*) FROM u WHERE split = 'validation') AS n,
+       CASE WHEN len(m.w) = 3 THEN (SELECT avg(power(y - (x0 * m.w[1] + x1 * m.w[2] + x2 * m.w[3]), 2))
+                                    FROM u WHERE split = 'validation') END AS mse
+FROM m
+"""
+
 PREDICT_SQL = """
 WITH s AS (SELECT DISTINCT ON (sample_id) * FROM samples),
 m AS (SELECT coefficients AS w FROM linreg_models WHERE model_id = 'm04')

@@ -36,6 +36,7 @@ CASES = [
     (regression.residuals, regression.RESIDUALS_SQL),
     (regression.predict, regression.PREDICT_SQL),
     (regression.sql_scorer, regression.PREDICT_SQL),
+    (regression.compare_models, regression.COMPARE_MODELS_SQL),
     (vectors.validate, vectors.VALIDATE_SQL),
     (vectors.signatures, vectors.SIGNATURES_SQL),
     (vectors.bucket_counts, vectors.BUCKET_COUNTS_SQL),
