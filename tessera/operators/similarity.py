@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.vector_batches import key_agreements, key_distances, plane_signs
-from tessera.functions.vectors import cosine_distance_from, dot, norm
+from tessera.functions.vectors import norm
 
 ANGLE_SLACK = 1e-7
 

@@ -1,10 +1,8 @@
 """Hashing and similarity: the reference's cases, edge cases and brute force."""
 
-import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.functions.vectors import cosine_distance, signature
 from tessera.operators import similarity as S
