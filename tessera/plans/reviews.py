@@ -274,3 +274,26 @@ k AS (
 g AS (SELECT t, min(review_id) AS group_id, count(*) AS group_size FROM k WHERE t <> '' GROUP BY t HAVING count(*) >= 2)
 SELECT k.review_id, g.group_id, g.group_size FROM k JOIN g USING (t)
 """
+
+NEAR_DUPLICATES_SQL = _CURRENT_WORDS_CTE + """
+, ranked AS (SELECT t.review_id, t.word, t.tf_idf, v.rank FROM tfidf t JOIN vocab v USING (word)),
+nrm AS (SELECT review_id, sqrt(sum(tf_idf * tf_idf)) AS nv FROM ranked GROUP BY review_id),
+planes AS (SELECT DISTINCT table_id, plane FROM lsh_planes WHERE model_id = 'review_terms_8'),
+bits AS (
+  SELECT r.review_id, p.table_id, CASE WHEN sum(r.tf_idf * p.plane[r.rank]) >= 0 THEN 1 ELSE -1 END AS bit
+  FROM ranked r, planes p GROUP BY r.review_id, p.table_id
+),
+dots AS (
+  SELECT a.review_id AS review_id_a, b.review_id AS review_id_b, sum(a.tf_idf * b.tf_idf) AS d
+  FROM ranked a JOIN ranked b ON a.word = b.word AND a.review_id < b.review_id
+  GROUP BY a.review_id, b.review_id
+),
+close AS (
+  SELECT review_id_a, review_id_b, greatest(0.0, 1 - d / (na.nv * nb.nv)) AS distance
+  FROM dots JOIN nrm na ON na.review_id = review_id_a JOIN nrm nb ON nb.review_id = review_id_b
+  WHERE 1 - d / (na.nv * nb.nv) < 0.1
+)
+SELECT c.review_id_a, c.review_id_b, c.distance FROM close c
+WHERE EXISTS (SELECT 1 FROM bits ba JOIN bits bb ON ba.table_id = bb.table_id AND ba.bit = bb.bit
+              WHERE ba.review_id = c.review_id_a AND bb.review_id = c.review_id_b)
+"""

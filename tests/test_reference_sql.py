@@ -21,6 +21,7 @@ CASES = [
     (reviews.words_by_rating, reviews.WORDS_BY_RATING_SQL),
     (reviews.hotel_review_counts, reviews.HOTEL_REVIEW_COUNTS_SQL),
     (reviews.duplicate_texts, reviews.DUPLICATE_TEXTS_SQL),
+    (reviews.near_duplicates, reviews.NEAR_DUPLICATES_SQL),
     (artists.max_scrobbles, artists.MAX_SCROBBLES_SQL),
     (artists.top_tag, artists.TOP_TAG_SQL),
     (artists.rank_by_listeners, artists.RANK_BY_LISTENERS_SQL),
