@@ -80,7 +80,7 @@ def tag_similarity(spark: SparkSession, root: str, threshold: float = 0.9) -> Da
     return pairs.select(F.col("id_a").alias("mbid_a"), F.col("id_b").alias("mbid_b"), "shared", "similarity")
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 _TAGS_CTE = """
 WITH pieces AS (

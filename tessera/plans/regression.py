@@ -213,7 +213,7 @@ def synthetic_recovery(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([([float(v) for v in w], err)], "weights array<double>, mse double")
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------------
+# -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 _USABLE_CTE = """
 WITH s AS (SELECT DISTINCT ON (sample_id) * FROM samples),

@@ -187,7 +187,7 @@ def csv_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return T.tfidf_long(words, KEY, vocab)
 
 
-# -- reference SQL (DuckDB dialect) for checking the jobs above ---------------
+# -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 CURRENT_REVIEWS_SQL = """
 SELECT review_id, hotel_id, rating, review, posted_at, ingested_at

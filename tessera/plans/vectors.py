@@ -244,7 +244,7 @@ def similar_artist_names(spark: SparkSession, root: str, threshold: float = NEAR
     return oriented.join(na, "mbid_a").join(nb, "mbid_b").select("mbid_a", "mbid_b", "name_a", "name_b", "distance")
 
 
-# -- reference SQL (DuckDB dialect) ----------------------------------------------------
+# -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 _VALID_CTE = """
 WITH v0 AS (

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against an equivalent SQL statement, run by DuckDB over the same tables."""
 
 import os
 
@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_equivalent_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same(job(spark, root), sql, root)
 

@@ -1,4 +1,4 @@
-"""Hashing and similarity: the reference's cases, edge cases and brute force."""
+"""Hashing and similarity: worked examples, edge cases and brute-force checks."""
 
 
 import numpy as np
