@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import regression as L
 
+# Made-up samples for the test.
 ROWS = [(1, [1.0, 0.0, 0.0], 3.0, "x"), (2, [0.0, 1.0, 0.0], 6.0, "y"), (3, [0.0, 0.0, 1.0], -3.0, "z")]
 SCHEMA = "id bigint, features array<double>, target double, unrelated string"
 

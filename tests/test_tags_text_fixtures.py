@@ -9,6 +9,7 @@ from tessera.operators import tags as G
 from tessera.operators import text as T
 from tessera.operators.dedup import latest_by_key, merge_latest
 
+# Made-up catalog rows for the test.
 ARTISTS = [
     ("A", "Rock; pop", 10, 100),
     ("A", "rock", 30, 100),
@@ -86,6 +87,7 @@ def test_similar_tag_sets_matches_brute_force(spark):
     assert got == expect
 
 
+# Made-up review texts for the test.
 DOCS = [
     (1, "Good, good hotel!"),
     (2, "good room"),
