@@ -183,6 +183,24 @@ class _RegressionParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     def getSolver(self) -> str:
         return self.getOrDefault(self.solver)
 
+    def setFeaturesCol(self, value: str):
+        return self._set(featuresCol=value)
+
+    def setLabelCol(self, value: str):
+        return self._set(labelCol=value)
+
+    def setPredictionCol(self, value: str):
+        return self._set(predictionCol=value)
+
+    def setLearningRate(self, value: float):
+        return self._set(learningRate=value)
+
+    def setNumIterations(self, value: int):
+        return self._set(numIterations=value)
+
+    def setSolver(self, value: str):
+        return self._set(solver=value)
+
     def updates(self) -> int:
         it = self.getNumIterations()
         return max(it - 1, 0) if self.getSolver() == "gd" else it + 1

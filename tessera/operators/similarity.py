@@ -182,13 +182,37 @@ def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold
     return verify_groups(homes, member.drop("_home"), "_cell", id_col, vec_col, dim, threshold, carry)
 
 
+def cross_join_close(left: DataFrame, right: DataFrame, id_col: str, vec_col: str, dim: int,
+                     threshold: float, carry: tuple[str, ...] = (), per_cell: int = 16,
+                     max_centers: int = 8192, leaf_rows: int = 50_000) -> DataFrame:
+    """``(id_a, id_b, distance, *carry_a, *carry_b)``: every left row and right row closer than
+    ``threshold`` (exact).  Both sides are assigned to the same cells (centers drawn
+    from both); a pair is found at the left row's home, where the right row is a member.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+    radius = math.acos(1.0 - threshold)
+    cols = [id_col, vec_col, *carry]
+    both = (with_norm(left.select(*cols), vec_col, dim).withColumn("_side", F.lit(0))
+            .unionByName(with_norm(right.select(*cols), vec_col, dim).withColumn("_side", F.lit(1))))
+    member = cells(both, id_col, vec_col, radius, per_cell, max_centers)
+    if member is None:
+        id_type = left.schema[id_col].dataType.simpleString()
+        return left.sparkSession.createDataFrame([], f"id_a {id_type}, id_b {id_type}, distance double")
+    member = member.withColumn("_cell", F.col("_cell").cast("long")).checkpoint(eager=True)
+    member = refine_cells(member, id_col, vec_col, radius, leaf_rows, per_cell)
+    homes = member.where(F.col("_home") & (F.col("_side") == 0)).drop("_home", "_side")
+    others = member.where(F.col("_side") == 1).drop("_home", "_side")
+    return verify_groups(homes, others, "_cell", id_col, vec_col, dim, threshold, carry, ordered=False)
+
+
 # -- verifying candidate groups in bounded blocks --------------------------------------
 
 BLOCK_ROWS = 1024
 
 
 def _pair_verifier(dim: int, threshold: float, vec_col: str, carry: tuple[str, ...],
-                   canonical_key: str | None):
+                   canonical_key: str | None, ordered: bool = True):
     """applyInPandas body: exact distances between the left and right rows of one block pair."""
     def verify(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["_side"] == 0]
@@ -206,7 +230,9 @@ def _pair_verifier(dim: int, threshold: float, vec_col: str, carry: tuple[str, .
         dist[denom == 0] = 1.0
         ida = left["_id"].to_numpy()
         idb = right["_id"].to_numpy()
-        hit = (dist < threshold) & (ida[:, None] < idb[None, :])
+        hit = dist < threshold
+        if ordered:
+            hit &= ida[:, None] < idb[None, :]
         i, j = np.nonzero(hit)
         if canonical_key is not None and len(i):
             key = left[canonical_key].to_numpy()
@@ -224,9 +250,10 @@ def _pair_verifier(dim: int, threshold: float, vec_col: str, carry: tuple[str, .
 
 def verify_groups(left: DataFrame, right: DataFrame, key: str, id_col: str, vec_col: str,
                   dim: int, threshold: float, carry: tuple[str, ...] = (),
-                  canonical_key: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                  canonical_key: str | None = None, block_rows: int = BLOCK_ROWS,
+                  ordered: bool = True) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)``: pairs of a left and a right row with the
-    same ``key``, ``id_a < id_b``, at cosine distance below ``threshold``.
+    same ``key`` (and ``id_a < id_b`` when ``ordered``), at cosine distance below ``threshold``.
 
     Each key's rows are cut into blocks of at most ``block_rows`` by a hash of
     the id; a left row is sent to every right block of its key and vice
@@ -255,7 +282,7 @@ def verify_groups(left: DataFrame, right: DataFrame, key: str, id_col: str, vec_
     fields = [f"id_a {id_type}", f"id_b {id_type}", "distance double"]
     types = {f.name: f.dataType.simpleString() for f in left.schema.fields}
     fields += [f"{c}_a {types[c]}" for c in carry] + [f"{c}_b {types[c]}" for c in carry]
-    verify = _pair_verifier(dim, threshold, vec_col, carry, canonical_key)
+    verify = _pair_verifier(dim, threshold, vec_col, carry, canonical_key, ordered)
     return both.groupBy(key, "_lb", "_rb").applyInPandas(verify, ", ".join(fields))
 
 

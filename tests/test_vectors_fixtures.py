@@ -131,3 +131,16 @@ def test_refined_cells_stay_exact(spark):
            S.self_join(df, "id", "vec", 8, 0.05, per_cell=200, max_centers=2, leaf_rows=40).collect()}
     exp = set(_brute_pairs([(i, np.array(v)) for i, v in rows], 0.05))
     assert got == exp and len(exp) > 0
+
+
+def test_model_search_and_join_methods(spark, small):
+    model = RandomHyperplaneLSHModel(PLANES).setInputCol("vec")
+    near = model.approxNearestNeighbors(small, U, 4, "id").collect()
+    assert [r["id"] for r in near] == [1, 2, 3]
+    probe = model.approxNearestNeighbors(small, U, 4, "id", singleProbe=False).collect()
+    assert sorted(r["id"] for r in probe) == [1, 2, 3, 4]
+    pairs = {(r["id_a"], r["id_b"]) for r in model.approxSimilarityJoin(small, None, 0.5, "id").collect()}
+    assert pairs == {(1, 2)}
+    other = spark.createDataFrame([(10, U), (11, M)], "id bigint, vec array<double>")
+    cross = {(r["id_a"], r["id_b"]) for r in model.approxSimilarityJoin(small, other, 0.5, "id").collect()}
+    assert cross == {(1, 10), (2, 10), (4, 11)}
