@@ -144,3 +144,12 @@ def test_model_search_and_join_methods(spark, small):
     other = spark.createDataFrame([(10, U), (11, M)], "id bigint, vec array<double>")
     cross = {(r["id_a"], r["id_b"]) for r in model.approxSimilarityJoin(small, other, 0.5, "id").collect()}
     assert cross == {(1, 10), (2, 10), (4, 11)}
+
+
+def test_lsh_estimator_in_pipeline(small):
+    from pyspark.ml import Pipeline
+    stage = RandomHyperplaneLSH(numHashTables=3).setInputCol("vec").setOutputCol("sig").setSeed(0)
+    fitted = Pipeline(stages=[stage]).fit(small)
+    got = {r["id"]: r["sig"] for r in fitted.transform(small).collect()}
+    assert got[3] == [1, 1, 1]
+    assert fitted.stages[0].planes == [[-1, -1, 1, -1], [-1, 1, -1, 1], [-1, -1, 1, 1]]
