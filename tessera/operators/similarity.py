@@ -159,7 +159,7 @@ def refine_cells(member: DataFrame, id_col: str, vec_col: str, radius: float, le
 
 
 def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float,
-              carry: tuple[str, ...] = (), per_cell: int = 16, max_centers: int = 8192,
+              carry: tuple[str, ...] = (), per_cell: int = 128, max_centers: int = 8192,
               leaf_rows: int = 50_000) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)`` for every pair ``id_a < id_b``
     at cosine distance strictly below ``threshold`` (exact; ``threshold <= 1``)."""
@@ -183,7 +183,7 @@ def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold
 
 
 def cross_join_close(left: DataFrame, right: DataFrame, id_col: str, vec_col: str, dim: int,
-                     threshold: float, carry: tuple[str, ...] = (), per_cell: int = 16,
+                     threshold: float, carry: tuple[str, ...] = (), per_cell: int = 128,
                      max_centers: int = 8192, leaf_rows: int = 50_000) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)``: every left row and right row closer than
     ``threshold`` (exact).  Both sides are assigned to the same cells (centers drawn
