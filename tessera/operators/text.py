@@ -11,10 +11,10 @@ Definitions used throughout:
   including those whose text is null, empty or punctuation only.
 * tf(d, w) = count of ``w`` in ``d`` / number of vocabulary tokens in ``d``.
 
-Document-level work (term counts, per-document ranking, dense vectors) runs on
-data already hash-partitioned by the document key, so it adds no shuffle after
-the one that produced the documents.  The vocabulary is at most ``k`` rows and
-is the only thing collected to the driver.
+Document-level work (term counts, per-document ranking, dense vectors) only
+moves (document, vocabulary word) counts -- at most ``k`` rows per document,
+aggregated within each task first -- never the text.  The vocabulary is at
+most ``k`` rows and is the only thing collected to the driver.
 """
 
 from __future__ import annotations
@@ -89,9 +89,9 @@ def term_frequency(doc_words: DataFrame, id_col: str, vocab: Vocabulary,
                    words_col: str = "words") -> DataFrame:
     """``(id, word, tf)`` for each document and vocabulary word it contains.
 
-    The vocabulary filter is a literal set, applied right after the explode;
-    counting by (document, word) and the per-document total reuse the
-    document partitioning, so no exchange is added.
+    The vocabulary filter is a literal set applied right after the explode,
+    and the (document, word) counts are aggregated within each task before
+    they are exchanged, so only small count rows move.
     """
     hits = (doc_words.select(id_col, F.explode(F.col(words_col)).alias("word"))
             .where(F.col("word").isin(list(vocab.words))))

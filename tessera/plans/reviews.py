@@ -2,10 +2,9 @@
 
 Every job first merges the deliveries into one current row per review
 (greatest ``ingested_at``), then tokenizes the text.  That merge is the only
-shuffle of the raw text; the tokenized documents are checkpointed to the
-shared folder once so that counting N, choosing the vocabulary and weighting
-reuse them, and they keep their partitioning by ``review_id`` so per-review
-work adds no exchange.
+shuffle of the raw text.  Jobs that need the documents several times (N, the
+vocabulary and the weights) checkpoint the tokenized documents to the shared
+folder once and reuse them; later exchanges move only word counts.
 """
 
 from __future__ import annotations
