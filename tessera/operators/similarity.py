@@ -15,13 +15,17 @@ the triangle inequality, which gives an exact partitioning:
   versa), so joining homes to members on the center finds every close pair,
   and each pair ``a < b`` is emitted exactly once: at ``a``'s home.
 
-Only vectors in the same cell are compared; the exact distance is then
-computed with an unrolled dot product.  Angles to the centers are computed
-with NumPy inside ``mapInPandas`` (a matrix product per Arrow batch).
+Cells larger than a leaf size are split again with centers of their own
+(:func:`refine_cells`).  Only vectors of the same cell are compared, in
+bounded blocks (:func:`verify_groups`), and angles to centers are NumPy
+matrix products per Arrow batch inside ``mapInPandas``.
+
+**Sparse non-negative vectors** (TF-IDF weights) use prefix filtering instead
+(:func:`sparse_self_join`).
 
 **Searches with a small key set** (a bounded number of query vectors) need no
-join at all: the keys are literals, and every vector row computes its
-distance to each key in one projection, so the work is one pass over the
+join at all: the keys travel with a pandas UDF as a constant matrix, and every
+vector row gets its distance to each key, so the work is one pass over the
 vectors per slice of ``keys_per_pass`` keys.
 """
 
