@@ -1,69 +1,102 @@
 """Streaming upsert of review deliveries, with word counts and TF-IDF kept current.
 
-Deliveries are read as a file stream.  Each micro-batch is merged into the
-current-reviews snapshot by ``review_id`` (newest ``ingested_at`` wins, so late
-or re-delivered versions never replace a newer one).  Optionally the same
+Deliveries are read as a file stream and grouped by ``review_id`` in a
+stateful operator (``applyInPandasWithState``).  The state of a review is the
+``ingested_at`` of its current version and that version's distinct words;
+it lives in the checkpoint, so it survives restarts.  A delivery is applied
+only when it is newer than the state, so re-deliveries and late older
+versions never replace a newer row, whatever the batch boundaries.  Each
+micro-batch therefore costs in proportion to the batch, not to the table.
+
+Applied versions are appended to the current-reviews table, one folder per
+micro-batch (rewritten whole if the batch is replayed after a failure); the
+current row of a review is its newest applied version.  Optionally each
 batch also
 
-* updates word document counts incrementally: a review whose current
-  version changes adds the distinct words of the new version and withdraws
-  those of the version it replaces; words whose count drops to 0 vanish;
+* updates word document counts: an applied version adds its distinct words
+  and withdraws those of the version it replaces (from the state); words
+  whose count drops to 0 vanish.  The counts table is as large as the
+  vocabulary of the corpus and is kept as versioned snapshots;
 * republishes the TF-IDF weights of all current reviews (the vocabulary and
-  N depend on every review, so they are recomputed from the snapshot).
-
-All outputs are versioned snapshot tables (:mod:`tessera.streaming.snapshots`),
-so the job can be stopped and restarted from its checkpoint at any point.
+  N depend on every review, so they are recomputed).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.text import words
 from tessera.operators import text as T
-from tessera.operators.dedup import latest_by_key, merge_latest
+from tessera.operators.dedup import latest_by_key
 from tessera.streaming import snapshots
 
 KEY = "review_id"
 VERSION = "ingested_at"
+REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ingested_at"]
 REVIEW_SCHEMA = ("review_id bigint, hotel_id bigint, rating int, review string, "
                  "posted_at timestamp, ingested_at timestamp")
+APPLIED_SCHEMA = REVIEW_SCHEMA + ", _at bigint, _words array<string>, _old_words array<string>"
+STATE_SCHEMA = "at bigint, words array<string>"
 COUNT_SCHEMA = "word string, doc_count bigint"
 TFIDF_SCHEMA = "review_id bigint, word string, tf_idf double"
 
 
-def _word_delta(batch: DataFrame, current: DataFrame) -> DataFrame:
-    """``(word, delta)`` for the reviews whose current version this batch replaces."""
-    incoming = latest_by_key(batch, KEY, VERSION).select(KEY, VERSION, "review")
-    old = current.select(KEY, F.col(VERSION).alias("_old_at"), F.col("review").alias("_old_review"))
-    changed = (incoming.join(old, KEY, "left")
-               .where(F.col("_old_at").isNull() | (F.col(VERSION) > F.col("_old_at"))))
-    added = changed.select(F.explode(F.array_distinct(words("review"))).alias("word"), F.lit(1).alias("delta"))
-    removed = (changed.where(F.col("_old_at").isNotNull())
-               .select(F.explode(F.array_distinct(words("_old_review"))).alias("word"), F.lit(-1).alias("delta")))
-    return added.unionByName(removed)
+def apply_newer(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Stateful step per review: emit the newest delivery if it beats the current version."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    newest = pdf.loc[pdf["_at"].idxmax()]
+    old_words = None
+    if state.exists:
+        at, old_words = state.get
+        if newest["_at"] <= at:
+            return
+    new_words = [] if newest["_words"] is None else list(newest["_words"])
+    state.update((int(newest["_at"]), new_words))
+    row = {c: [newest[c]] for c in REVIEW_COLUMNS}
+    row.update({"_at": [int(newest["_at"])], "_words": [new_words],
+                "_old_words": [None if old_words is None else list(old_words)]})
+    yield pd.DataFrame(row)
+
+
+def applied_versions(deliveries: DataFrame) -> DataFrame:
+    """Newer versions only, with the words they add and withdraw (a stateful stream)."""
+    prepared = deliveries.select(*REVIEW_COLUMNS, F.unix_micros(VERSION).alias("_at"),
+                                 F.array_distinct(words("review")).alias("_words"))
+    return prepared.groupBy(KEY).applyInPandasWithState(
+        apply_newer, APPLIED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/batch={int(batch_id)}"
 
 
 def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None = None):
-    """``foreachBatch`` function upserting a batch into ``table`` (and the optional outputs)."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select(*[c.split()[0] for c in REVIEW_SCHEMA.split(", ")])
-        current = snapshots.read_latest(spark, table, REVIEW_SCHEMA, before=batch_id)
+    """``foreachBatch`` function writing one micro-batch of applied versions."""
+    def process(applied: DataFrame, batch_id: int) -> None:
+        spark = applied.sparkSession
+        applied = applied.persist()
+        applied.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
         if doc_counts is not None:
             counts = snapshots.read_latest(spark, doc_counts, COUNT_SCHEMA, before=batch_id)
-            delta = _word_delta(batch, current)
-            merged = (counts.select("word", F.col("doc_count").alias("delta")).unionByName(delta)
+            added = applied.select(F.explode("_words").alias("word"), F.lit(1).alias("delta"))
+            removed = applied.select(F.explode("_old_words").alias("word"), F.lit(-1).alias("delta"))
+            merged = (counts.select("word", F.col("doc_count").alias("delta"))
+                      .unionByName(added).unionByName(removed)
                       .groupBy("word").agg(F.sum("delta").cast("bigint").alias("doc_count"))
                       .where(F.col("doc_count") > 0))
             snapshots.commit(spark, doc_counts, batch_id, merged)
-        snapshots.commit(spark, table, batch_id, merge_latest(current, batch, KEY, VERSION))
         if tfidf is not None:
-            docs = T.document_words(snapshots.read_latest(spark, table, REVIEW_SCHEMA), KEY, "review")
+            docs = T.document_words(current_reviews(spark, table), KEY, "review").checkpoint(eager=True)
             vocab = T.Vocabulary.from_words(docs)
             snapshots.commit(spark, tfidf, batch_id, T.tfidf_long(docs, KEY, vocab))
+        applied.unpersist()
     return process
 
 
@@ -73,12 +106,17 @@ def start(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Stream the Parquet deliveries in ``source`` into the current-reviews table."""
     stream = (spark.readStream.schema(REVIEW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    return (stream.writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf))
+    return (applied_versions(stream).writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf))
             .option("checkpointLocation", checkpoint).start())
 
 
 def current_reviews(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_latest(spark, table, REVIEW_SCHEMA)
+    """Current row per review: its newest applied version."""
+    try:
+        applied = spark.read.schema(REVIEW_SCHEMA + ", batch bigint").parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], REVIEW_SCHEMA)
+    return latest_by_key(applied.select(*REVIEW_COLUMNS), KEY, VERSION)
 
 
 def current_doc_counts(spark: SparkSession, doc_counts: str) -> DataFrame:
