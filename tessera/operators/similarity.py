@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.vector_batches import key_agreements, key_distances, plane_signs
 from tessera.functions.vectors import norm
+from tessera.session import checkpointed
 
 ANGLE_SLACK = 1e-7
 
@@ -158,7 +159,7 @@ def refine_cells(member: DataFrame, id_col: str, vec_col: str, radius: float, le
         schema = T.StructType([T.StructField("_cell", T.LongType(), False),
                                T.StructField("_home", T.BooleanType(), False)]
                               + [member.schema[c] for c in names])
-        member = staged.mapInPandas(_refiner(radius, vec_col, names, fanout), schema).checkpoint(eager=True)
+        member = checkpointed(staged.mapInPandas(_refiner(radius, vec_col, names, fanout), schema))
     return member
 
 
@@ -180,7 +181,7 @@ def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold
             out = out.withColumn(f"{c}_a", F.lit(None)).withColumn(f"{c}_b", F.lit(None))
         return out
 
-    member = member.withColumn("_cell", F.col("_cell").cast("long")).checkpoint(eager=True)
+    member = checkpointed(member.withColumn("_cell", F.col("_cell").cast("long")))
     member = refine_cells(member, id_col, vec_col, radius, leaf_rows, per_cell)
     homes = member.where("_home").drop("_home")
     return verify_groups(homes, member.drop("_home"), "_cell", id_col, vec_col, dim, threshold, carry)
@@ -203,7 +204,7 @@ def cross_join_close(left: DataFrame, right: DataFrame, id_col: str, vec_col: st
     if member is None:
         id_type = left.schema[id_col].dataType.simpleString()
         return left.sparkSession.createDataFrame([], f"id_a {id_type}, id_b {id_type}, distance double")
-    member = member.withColumn("_cell", F.col("_cell").cast("long")).checkpoint(eager=True)
+    member = checkpointed(member.withColumn("_cell", F.col("_cell").cast("long")))
     member = refine_cells(member, id_col, vec_col, radius, leaf_rows, per_cell)
     homes = member.where(F.col("_home") & (F.col("_side") == 0)).drop("_home", "_side")
     others = member.where(F.col("_side") == 1).drop("_home", "_side")
@@ -423,5 +424,5 @@ def sparse_self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, th
     freq = {r["_dim"]: r["c"] for r in entries.groupBy("_dim").agg(F.count(F.lit(1)).alias("c")).collect()}
     order = sorted(range(dim), key=lambda d: (freq.get(d, 0), d))
     posted = base.withColumn("_prefix", _prefix_positions(order, sim)(vec_col))
-    posted = posted.select("*", F.explode("_prefix").alias("_pos")).drop("_norm").checkpoint(eager=True)
+    posted = checkpointed(posted.select("*", F.explode("_prefix").alias("_pos")).drop("_norm"))
     return verify_groups(posted, posted, "_pos", id_col, vec_col, dim, threshold, carry, canonical_key="_pos")

@@ -17,7 +17,7 @@ from tessera.operators import text as T
 from tessera.operators.lsh import RandomHyperplaneLSHModel
 from tessera.operators.similarity import sparse_self_join
 from tessera.operators.dedup import latest_by_key, merge_latest
-from tessera.session import scratch_path
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
 
 KEY = "review_id"
@@ -36,7 +36,7 @@ def current_words(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) ->
     """``(review_id, words, *keep)`` of the current reviews, checkpointed once."""
     deliveries = read_table(spark, root, "reviews").select(KEY, VERSION, "review", *keep)
     current = current_reviews_frame(deliveries)
-    return T.document_words(current, KEY, "review", keep=keep).checkpoint(eager=True)
+    return checkpointed(T.document_words(current, KEY, "review", keep=keep))
 
 
 def corpus(spark: SparkSession, root: str) -> tuple[DataFrame, T.Vocabulary]:
@@ -151,7 +151,7 @@ def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> D
               .dropDuplicates(["table_id"]).orderBy("table_id").collect()]
     model = RandomHyperplaneLSHModel(planes)
     model = model.copy({model.inputCol: "weights", model.outputCol: "_sig"})
-    hashed = model.transform(vectors).checkpoint(eager=True)
+    hashed = checkpointed(model.transform(vectors))
     pairs = sparse_self_join(hashed, KEY, "weights", len(vocab.words), threshold, carry=("_sig",))
     hit = pairs.where(any_equal("_sig_a", "_sig_b", len(planes)))
     return hit.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "distance")
@@ -181,7 +181,7 @@ def csv_tfidf(spark: SparkSession, root: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
     docs = read.select(F.col(KEY).cast("bigint").alias(KEY), F.col("Review").cast("string").alias("Review"))
-    words = T.document_words(docs, KEY, "Review").checkpoint(eager=True)
+    words = checkpointed(T.document_words(docs, KEY, "Review"))
     vocab = T.Vocabulary.from_words(words)
     return T.tfidf_long(words, KEY, vocab)
 

@@ -35,6 +35,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.functions.text import words
 from tessera.operators import text as T
 from tessera.operators.dedup import latest_by_key
+from tessera.session import checkpointed
 from tessera.streaming import snapshots
 
 KEY = "review_id"
@@ -93,7 +94,7 @@ def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None =
                       .where(F.col("doc_count") > 0))
             snapshots.commit(spark, doc_counts, batch_id, merged)
         if tfidf is not None:
-            docs = T.document_words(current_reviews(spark, table), KEY, "review").checkpoint(eager=True)
+            docs = checkpointed(T.document_words(current_reviews(spark, table), KEY, "review"))
             vocab = T.Vocabulary.from_words(docs)
             snapshots.commit(spark, tfidf, batch_id, T.tfidf_long(docs, KEY, vocab))
         applied.unpersist()
