@@ -23,8 +23,6 @@ batch also
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,21 +47,28 @@ COUNT_SCHEMA = "word string, doc_count bigint"
 TFIDF_SCHEMA = "review_id bigint, word string, tf_idf double"
 
 
-def apply_newer(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful step per review: emit the newest delivery if it beats the current version."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["_at"].idxmax()]
-    old_words = None
-    if state.exists:
-        at, old_words = state.get
-        if newest["_at"] <= at:
-            return
-    new_words = [] if newest["_words"] is None else list(newest["_words"])
-    state.update((int(newest["_at"]), new_words))
-    row = {c: [newest[c]] for c in REVIEW_COLUMNS}
-    row.update({"_at": [int(newest["_at"])], "_words": [new_words],
-                "_old_words": [None if old_words is None else list(old_words)]})
-    yield pd.DataFrame(row)
+def newer_version_step():
+    """Stateful step per review: emit the newest delivery if it beats the current version.
+
+    Built as a closure over plain values so that Python workers need only pandas.
+    """
+    columns = list(REVIEW_COLUMNS)
+
+    def step(key, batches, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        newest = pdf.loc[pdf["_at"].idxmax()]
+        old_words = None
+        if state.exists:
+            at, old_words = state.get
+            if newest["_at"] <= at:
+                return
+        new_words = [] if newest["_words"] is None else list(newest["_words"])
+        state.update((int(newest["_at"]), new_words))
+        row = {c: [newest[c]] for c in columns}
+        row.update({"_at": [int(newest["_at"])], "_words": [new_words],
+                    "_old_words": [None if old_words is None else list(old_words)]})
+        yield pd.DataFrame(row)
+    return step
 
 
 def applied_versions(deliveries: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def applied_versions(deliveries: DataFrame) -> DataFrame:
     prepared = deliveries.select(*REVIEW_COLUMNS, F.unix_micros(VERSION).alias("_at"),
                                  F.array_distinct(words("review")).alias("_words"))
     return prepared.groupBy(KEY).applyInPandasWithState(
-        apply_newer, APPLIED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        newer_version_step(), APPLIED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _batch_folder(table: str, batch_id: int) -> str:
