@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
@@ -64,8 +65,49 @@ class Moments:
         return len(self.xty)
 
 
+# Widest feature vector whose moments are gathered with native sums; wider ones use
+# per-task NumPy partial moments (a native sum per entry would not fit generated code).
+NATIVE_MOMENT_DIM = 12
+
+
+def _partial_moments(features: str, label: str, dim: int):
+    """mapInPandas body: one ``(slot, value)`` row per moment entry of each Arrow batch."""
+    size = dim * dim + dim + 2
+
+    def partial(batches):
+        total = np.zeros(size)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[features].to_numpy()).astype(float).reshape(len(pdf), dim)
+            y = pdf[label].to_numpy(dtype=float)
+            total[: dim * dim] += (x.T @ x).ravel()
+            total[dim * dim: dim * dim + dim] += x.T @ y
+            total[-2] += y @ y
+            total[-1] += len(pdf)
+        yield pd.DataFrame({"slot": np.arange(size, dtype=np.int32), "value": total})
+    return partial
+
+
+def _wide_moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
+    rows = df.select(features, F.col(label).cast("double").alias(label))
+    parts = rows.mapInPandas(_partial_moments(features, label, dim), "slot int, value double")
+    sums = dict((r["slot"], r["total"]) for r in parts.groupBy("slot").agg(F.sum("value").alias("total")).collect())
+    flat = np.array([sums.get(i, 0.0) for i in range(dim * dim + dim + 2)])
+    gram = flat[: dim * dim].reshape(dim, dim)
+    return Moments(int(round(flat[-1])), gram, flat[dim * dim: dim * dim + dim], float(flat[-2]))
+
+
 def moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
-    """One aggregation of ``n``, ``X^T X`` (upper triangle), ``X^T y`` and ``y^T y``."""
+    """``n``, ``X^T X``, ``X^T y`` and ``y^T y`` in one distributed pass.
+
+    Up to ``NATIVE_MOMENT_DIM`` features this is one aggregation of native sums
+    (upper triangle of ``X^T X``); wider vectors are summed per task with NumPy
+    and the ``d^2 + d + 2`` partial entries are added by a partially aggregated
+    group-by.
+    """
+    if dim > NATIVE_MOMENT_DIM:
+        return _wide_moments(df, features, label, dim)
     xs = [element(features, i) for i in range(dim)]
     y = F.col(label).cast("double")
     aggs = [F.count(F.lit(1)).alias("n")]

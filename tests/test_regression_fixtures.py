@@ -108,3 +108,18 @@ def test_synthetic_samples_are_deterministic_and_bounded(spark):
         assert -1e-9 <= t - (1.5 * x[0] + 0.3 * x[1] - 0.7 * x[2]) < 5 + 1e-9
     assert a.select("sample_id").distinct().count() == 500
     assert a.agg(F.min("sample_id"), F.max("sample_id")).first() == (0, 499)
+
+
+def test_wide_moments_match_native_and_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 20))
+    y = x @ rng.normal(size=20) + rng.normal(size=300)
+    df = spark.createDataFrame([(x[i].tolist(), float(y[i])) for i in range(300)],
+                               "features array<double>, target double").repartition(4)
+    m = L.moments(df, "features", "target", 20)
+    assert m.n == 300
+    assert np.allclose(m.gram, x.T @ x) and np.allclose(m.xty, x.T @ y) and np.isclose(m.yty, y @ y)
+    narrow = L.moments(df.select(F.slice("features", 1, 3).alias("features"), "target"), "features", "target", 3)
+    assert np.allclose(narrow.gram, x[:, :3].T @ x[:, :3])
+    model = L.LinearRegression(learningRate=0.5, numIterations=200, solver="pinv").fit(df)
+    assert np.allclose(model.coefficients, np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-6)
