@@ -15,6 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INF = float("inf")
+# Widest vector whose per-entry expressions are unrolled; wider ones use
+# higher-order array functions, which keep generated code small.
+UNROLL_DIM = 128
 
 
 def _col(c: Column | str) -> Column:
@@ -33,6 +36,8 @@ def is_finite(x: Column) -> Column:
 
 def all_finite(vec: Column | str, dim: int) -> Column:
     """True when each of the ``dim`` entries is neither NaN nor infinite."""
+    if dim > UNROLL_DIM:
+        return F.forall(_col(vec), lambda x: is_finite(x.cast("double")))
     check = F.lit(True)
     for i in range(dim):
         check = check & is_finite(element(vec, i))
@@ -56,7 +61,11 @@ def is_valid(vec: Column | str, dim: int) -> Column:
 
 
 def dot_literal(vec: Column | str, weights: Sequence[float]) -> Column:
-    """``vec . weights`` for a constant weight vector, unrolled."""
+    """``vec . weights`` for a constant weight vector, unrolled up to ``UNROLL_DIM`` entries."""
+    if len(weights) > UNROLL_DIM:
+        consts = F.array(*[F.lit(float(w)) for w in weights])
+        products = F.zip_with(_col(vec), consts, lambda x, w: x.cast("double") * w)
+        return F.aggregate(products, F.lit(0.0), lambda acc, p: acc + p)
     total = None
     for i, w in enumerate(weights):
         w = float(w)
@@ -69,7 +78,10 @@ def dot_literal(vec: Column | str, weights: Sequence[float]) -> Column:
 
 
 def dot(a: Column | str, b: Column | str, dim: int) -> Column:
-    """``a . b`` of two vector columns of length ``dim``, unrolled."""
+    """``a . b`` of two vector columns of length ``dim``, unrolled up to ``UNROLL_DIM``."""
+    if dim > UNROLL_DIM:
+        products = F.zip_with(_col(a), _col(b), lambda x, y: x.cast("double") * y.cast("double"))
+        return F.aggregate(products, F.lit(0.0), lambda acc, p: acc + p)
     total = None
     for i in range(dim):
         term = element(a, i) * element(b, i)

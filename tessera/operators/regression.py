@@ -27,7 +27,7 @@ from pyspark.ml.util import (DefaultParamsReader, DefaultParamsWriter, MLReadabl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import dot_literal, element, is_finite
+from tessera.functions.vectors import all_finite, dot_literal, element, is_finite
 
 
 # -- validation -----------------------------------------------------------------
@@ -37,9 +37,7 @@ def sample_issue(features: str, label: str, dim: int) -> Column:
     nan_feature (NaN or infinite), null_target, nan_target."""
     f = F.col(features)
     y = F.col(label)
-    finite = F.lit(True)
-    for i in range(dim):
-        finite = finite & is_finite(element(f, i))
+    finite = all_finite(f, dim)
     return (F.when(f.isNull(), F.lit("null_features"))
             .when(F.size(f) != dim, F.lit("wrong_length"))
             .when(~finite, F.lit("nan_feature"))

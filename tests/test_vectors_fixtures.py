@@ -153,3 +153,16 @@ def test_lsh_estimator_in_pipeline(small):
     got = {r["id"]: r["sig"] for r in fitted.transform(small).collect()}
     assert got[3] == [1, 1, 1]
     assert fitted.stages[0].planes == [[-1, -1, 1, -1], [-1, 1, -1, 1], [-1, -1, 1, 1]]
+
+
+def test_wide_vector_expressions(spark):
+    from tessera.functions.vectors import dot, dot_literal, is_valid
+    rng = np.random.default_rng(1)
+    a, b = rng.normal(size=300), rng.normal(size=300)
+    bad = a.copy()
+    bad[7] = float("nan")
+    df = spark.createDataFrame([(a.tolist(), b.tolist()), (bad.tolist(), b.tolist())], "a array<double>, b array<double>")
+    rows = df.select(dot("a", "b", 300).alias("d"), dot_literal("a", b.tolist()).alias("l"),
+                     is_valid("a", 300).alias("ok")).collect()
+    assert rows[0]["d"] == pytest.approx(a @ b) and rows[0]["l"] == pytest.approx(a @ b)
+    assert rows[0]["ok"] is True and rows[1]["ok"] is False
