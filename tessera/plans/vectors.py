@@ -186,13 +186,15 @@ def similarity_join(spark: SparkSession, root: str, threshold: float = NEAR) ->
     planes = model.planes
     vectors = model.transform(valid_vectors(spark, root))
     pairs = S.self_join(vectors, ID, VEC, DIM, threshold, carry=("_sig",))
-    hit = pairs.where(any_equal("_sig_a", "_sig_b", len(planes))).select("id_a", "id_b", "distance")
-    swapped = hit.select(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"), "distance")
+    hit = pairs.where(any_equal("_sig_a", "_sig_b", len(planes)))
+    both_orders = hit.select(F.explode(F.array(
+        F.struct(F.col("id_a"), F.col("id_b"), F.col("distance")),
+        F.struct(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"), F.col("distance")))).alias("_p"))
     selfs = (S.with_norm(vectors, VEC, DIM).where(F.col("_norm") > 0)
              .select(F.col(ID).alias("id_a"), F.col(ID).alias("id_b"),
                      cosine_distance_from(dot(VEC, VEC, DIM), F.col("_norm"), F.col("_norm")).alias("distance"))
              .where(F.col("distance") < threshold))
-    out = hit.unionByName(swapped).unionByName(selfs)
+    out = both_orders.select("_p.*").unionByName(selfs)
     return out.select(F.col("id_a").alias("vec_id_a"), F.col("id_b").alias("vec_id_b"), "distance")
 
 
