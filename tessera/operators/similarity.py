@@ -406,7 +406,7 @@ def _prefix_positions(order: list[int], threshold: float):
 
 
 def sparse_self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
+                     carry: tuple[str, ...] = (), order: list[int] | None = None) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)`` for pairs ``id_a < id_b`` of
     non-negative vectors at cosine distance below ``threshold`` (exact).
 
@@ -417,12 +417,15 @@ def sparse_self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, th
     its first shared prefix dimension, so it is verified and emitted once,
     without a distinct.  Rare dimensions have short postings, and a common
     dimension only enters a prefix when a vector has little weight elsewhere.
+    Any ``order`` keeps the result exact; without one, dimensions are counted
+    and ordered rarest first.
     """
     sim = 1.0 - threshold
     base = with_norm(vectors.select(id_col, vec_col, *carry), vec_col, dim).where(F.col("_norm") > 0)
-    entries = base.select(F.posexplode(vec_col).alias("_dim", "_w")).where(F.col("_w") > 0)
-    freq = {r["_dim"]: r["c"] for r in entries.groupBy("_dim").agg(F.count(F.lit(1)).alias("c")).collect()}
-    order = sorted(range(dim), key=lambda d: (freq.get(d, 0), d))
+    if order is None:
+        entries = base.select(F.posexplode(vec_col).alias("_dim", "_w")).where(F.col("_w") > 0)
+        freq = {r["_dim"]: r["c"] for r in entries.groupBy("_dim").agg(F.count(F.lit(1)).alias("c")).collect()}
+        order = sorted(range(dim), key=lambda d: (freq.get(d, 0), d))
     posted = base.withColumn("_prefix", _prefix_positions(order, sim)(vec_col))
     posted = checkpointed(posted.select("*", F.explode("_prefix").alias("_pos")).drop("_norm"))
     return verify_groups(posted, posted, "_pos", id_col, vec_col, dim, threshold, carry, canonical_key="_pos")

@@ -152,7 +152,10 @@ def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> D
     model = RandomHyperplaneLSHModel(planes)
     model = model.copy({model.inputCol: "weights", model.outputCol: "_sig"})
     hashed = checkpointed(model.transform(vectors))
-    pairs = sparse_self_join(hashed, KEY, "weights", len(vocab.words), threshold, carry=("_sig",))
+    # Words in fewer reviews first: the vocabulary already knows each word's document count.
+    rarest_first = sorted(range(len(vocab.words)), key=lambda i: (vocab.doc_counts[i], i))
+    pairs = sparse_self_join(hashed, KEY, "weights", len(vocab.words), threshold, carry=("_sig",),
+                             order=rarest_first)
     hit = pairs.where(any_equal("_sig_a", "_sig_b", len(planes)))
     return hit.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "distance")
 
