@@ -18,6 +18,7 @@ from tessera.operators.lsh import RandomHyperplaneLSHModel
 from tessera.operators.similarity import sparse_self_join
 from tessera.operators.dedup import latest_by_key, merge_latest
 from tessera.session import checkpointed, scratch_path
+from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table
 
 KEY = "review_id"
@@ -169,20 +170,15 @@ def vocabulary_approx(spark: SparkSession, root: str) -> DataFrame:
 def csv_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF after exporting current reviews to a headered CSV and reading it back.
 
-    The export quotes every field and doubles embedded quotes, and keeps
-    surrounding blanks, so texts survive whole (newlines, tabs, quotes);
-    reading uses the header, type inference and multi-line records.
+    The export (:mod:`tessera.sources.csv`) keeps texts whole -- newlines,
+    tabs, quotes, blanks, and null apart from empty; reading uses the header,
+    type inference and multi-line records.
     """
     deliveries = read_table(spark, root, "reviews").select(KEY, VERSION, "review")
     current = current_reviews_frame(deliveries).select(KEY, F.col("review").alias("Review"))
     path = scratch_path(spark, "reviews_csv")
-    options = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
-    (current.write.options(**options).option("quoteAll", "true")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
-    read = (spark.read.options(**options).option("inferSchema", "true")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    write_csv(current, path)
+    read = read_csv(spark, path)
     docs = read.select(F.col(KEY).cast("bigint").alias(KEY), F.col("Review").cast("string").alias("Review"))
     words = checkpointed(T.document_words(docs, KEY, "Review"))
     vocab = T.Vocabulary.from_words(words)

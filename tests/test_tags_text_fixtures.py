@@ -135,3 +135,15 @@ def test_vocabulary_ties_break_by_word(spark):
     docs = spark.createDataFrame([(1, "b a"), (2, "c a"), (3, "c b")], "id bigint, t string")
     words = T.document_words(docs, "id", "t")
     assert T.Vocabulary.from_words(words, k=2).words == ("a", "b")
+
+
+def test_csv_round_trip_keeps_texts_whole(spark, tmp_path):
+    from tessera.sources.csv import read_csv, write_csv
+    # Made-up review texts for the test, chosen to break naive CSV handling.
+    texts = ['plain', 'say "hi"', 'line one\nline two', '\ttabbed\t', '  padded  ', '', None,
+             'comma, inside', 'back\\slash"', '\r\nwindows\r\n', '""']
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, Review string")
+    path = str(tmp_path / "export")
+    write_csv(df.repartition(3), path)
+    back = {r["id"]: r["Review"] for r in read_csv(spark, path).collect()}
+    assert back == dict(enumerate(texts))
