@@ -55,8 +55,17 @@ def newer_version_step():
     columns = list(REVIEW_COLUMNS)
 
     def step(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        newest = pdf.loc[pdf["_at"].idxmax()]
+        # Keep a running newest delivery, one Arrow chunk at a time, so a review
+        # delivered very many times never needs all its rows in memory at once.
+        newest = None
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            best = chunk.loc[chunk["_at"].idxmax()]
+            if newest is None or best["_at"] > newest["_at"]:
+                newest = best
+        if newest is None:
+            return
         old_words = None
         if state.exists:
             at, old_words = state.get
