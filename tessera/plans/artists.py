@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import split_tags
 from tessera.operators import tags as G
 from tessera.sources.tables import catalog_table, read_table
 
@@ -36,12 +37,12 @@ def rank_top_tags(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """``(artist_lastfm, max_l)`` over rows carrying one of the ``k`` most used tags.
 
     The top tags are at most ``k`` values, so they are collected and applied
-    as a literal filter right after the explode.
+    as a literal array-overlap filter on each row's tags (no explode, no join).
     """
     artists = read_table(spark, root, "artists").select(NAME, TAGS, LISTENERS)
     top = [r["tag"] for r in G.top_tags(G.tag_counts(artists, TAGS), k).collect()]
     carrying = (artists.where(F.col(TAGS).isNotNull())
-                .withColumn("_tags", F.array_remove(G.split_tags(TAGS), ""))
+                .withColumn("_tags", F.array_remove(split_tags(TAGS), ""))
                 .where(F.arrays_overlap("_tags", F.array(*[F.lit(t) for t in top])) if top else F.lit(False)))
     return G.rank_entities(carrying, NAME, LISTENERS)
 
