@@ -10,7 +10,8 @@ the triangle inequality, which gives an exact partitioning:
 * pick centers (vectors chosen by a hash of their id, so denser regions get
   more centers) -- at most ``max_centers``, broadcast as a small matrix;
 * every vector's *home* is its closest center ``c``; it is also a *member* of
-  every center ``c'`` with ``angle(v, c') <= angle(v, c) + 2r``;
+  every center ``c'`` whose side of the bisector between ``c`` and ``c'`` is
+  within angle ``r`` of the vector (see :func:`_membership`);
 * if ``angle(a, b) < r`` then ``b`` is a member of ``a``'s home (and vice
   versa), so joining homes to members on the center finds every close pair,
   and each pair ``a < b`` is emitted exactly once: at ``a``'s home.
@@ -59,9 +60,35 @@ def _choose_centers(vectors: DataFrame, id_col: str, vec_col: str, count: int) -
     return mat / np.linalg.norm(mat, axis=1, keepdims=True)
 
 
+def _membership(radius: float):
+    """Home and member cells of unit vectors, as a closure over plain values.
+
+    A vector ``b`` (home ``h``) is a member of cell ``i`` when it lies within
+    angle ``r`` of the half-space of points closer to ``c_i`` than to ``c_h``:
+    ``(c_i - c_h) . b >= -sin(r) |c_i - c_h|``.  Any ``a`` with home ``i``
+    lies in that half-space, so if ``angle(a, b) < r`` then ``b`` is a member
+    of ``a``'s home -- the join stays exact.  This is tighter than the
+    triangle-inequality band ``angle(b, c_i) <= angle(b, c_h) + 2r``.
+    """
+    sin_r = math.sin(radius)
+    slack = ANGLE_SLACK
+
+    def members(unit: np.ndarray, centers: np.ndarray):
+        cos = np.clip(unit @ centers.T, -1.0, 1.0)
+        home = cos.argmax(axis=1)
+        idx = np.arange(len(home))
+        own = cos[idx, home]
+        gap = np.sqrt(np.maximum(2.0 - 2.0 * np.clip(centers[home] @ centers.T, -1.0, 1.0), 0.0))
+        keep = (cos - own[:, None]) >= -sin_r * gap - slack
+        keep[idx, home] = True
+        rows, cells = np.nonzero(keep)
+        return rows, cells, home
+    return members
+
+
 def _cell_assigner(centers: np.ndarray, radius: float, vec_col: str, out_schema: T.StructType):
     names = [f.name for f in out_schema.fields if f.name not in ("_cell", "_home")]
-    slack = ANGLE_SLACK
+    members = _membership(radius)
 
     def assign(batches):
         for pdf in batches:
@@ -69,10 +96,7 @@ def _cell_assigner(centers: np.ndarray, radius: float, vec_col: str, out_schema:
                 continue
             mat = np.stack(pdf[vec_col].to_numpy()).astype(float)
             unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-            angles = np.arccos(np.clip(unit @ centers.T, -1.0, 1.0))
-            home = angles.argmin(axis=1)
-            nearest = angles[np.arange(len(home)), home]
-            rows, cells = np.nonzero(angles <= nearest[:, None] + 2 * radius + slack)
+            rows, cells, home = members(unit, centers)
             out = pdf.iloc[rows][names].reset_index(drop=True)
             out.insert(0, "_home", cells == home[rows])
             out.insert(0, "_cell", cells.astype(np.int32))
@@ -96,7 +120,7 @@ def cells(vectors: DataFrame, id_col: str, vec_col: str, radius: float,
 
 def _refiner(radius: float, vec_col: str, names: list[str], fanout: int):
     """mapInPandas body: split rows of large cells by their cell's own centers."""
-    slack = ANGLE_SLACK
+    members = _membership(radius)
 
     def split(batches):
         for pdf in batches:
@@ -114,10 +138,7 @@ def _refiner(radius: float, vec_col: str, names: list[str], fanout: int):
                 centers = centers / np.linalg.norm(centers, axis=1, keepdims=True)
                 mat = np.stack(group[vec_col].to_numpy()).astype(float)
                 unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-                angles = np.arccos(np.clip(unit @ centers.T, -1.0, 1.0))
-                home = angles.argmin(axis=1)
-                nearest = angles[np.arange(len(home)), home]
-                rows, sub = np.nonzero(angles <= nearest[:, None] + 2 * radius + slack)
+                rows, sub, home = members(unit, centers)
                 out = group.iloc[rows][names].reset_index(drop=True)
                 out.insert(0, "_home", group["_home"].to_numpy()[rows] & (sub == home[rows]))
                 out.insert(0, "_cell", np.int64(cell) * (fanout + 1) + sub.astype(np.int64))
