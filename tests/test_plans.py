@@ -52,3 +52,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert rows_a == rows_b and rows_a
+
+
+def test_nearest_recall_agrees_with_the_searches(spark, sf001):
+    exact, hashed, probed = {}, {}, {}
+    for target, job in ((exact, vectors.exact_nearest), (hashed, vectors.nearest), (probed, vectors.nearest_multiprobe)):
+        for r in job(spark, sf001).collect():
+            target.setdefault(r["query_id"], set()).add(r["vec_id"])
+    rows = {r["query_id"]: r for r in vectors.nearest_recall(spark, sf001).collect()}
+    assert set(rows) == set(exact)
+    for qid, truth in exact.items():
+        r = rows[qid]
+        assert r["exact"] == len(truth)
+        assert r["hashed_found"] == len(truth & hashed.get(qid, set()))
+        assert r["multiprobe_found"] == len(truth & probed.get(qid, set()))
+        assert r["hashed_recall"] == r["hashed_found"] / r["exact"]
