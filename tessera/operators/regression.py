@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import all_finite, dot_literal, element, is_finite
+from tessera.session import checkpointed
 
 
 # -- validation -----------------------------------------------------------------
@@ -96,6 +97,38 @@ def _wide_moments(df: DataFrame, features: str, label: str, dim: int) -> Moments
     return Moments(int(round(flat[-1])), gram, flat[dim * dim: dim * dim + dim], float(flat[-2]))
 
 
+# Widest feature vector whose d x d moments are gathered; wider ones train by
+# gradient descent with one distributed gradient pass per update.
+MAX_MOMENT_DIM = 2048
+
+
+def _partial_gradient(features: str, label: str, dim: int, weights: np.ndarray):
+    """mapInPandas body: per-task sums of ``(x.w - y) x`` and the row count."""
+    def partial(batches):
+        total = np.zeros(dim + 1)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[features].to_numpy()).astype(float).reshape(len(pdf), dim)
+            y = pdf[label].to_numpy(dtype=float)
+            total[:dim] += x.T @ (x @ weights - y)
+            total[dim] += len(pdf)
+        yield pd.DataFrame({"slot": np.arange(dim + 1, dtype=np.int32), "value": total})
+    return partial
+
+
+def gradient_pass(df: DataFrame, features: str, label: str, dim: int, weights) -> np.ndarray:
+    """Mean squared-loss gradient at ``weights`` in one distributed pass (for very wide data)."""
+    w = np.asarray(weights, dtype=float)
+    rows = df.select(features, F.col(label).cast("double").alias(label))
+    parts = rows.mapInPandas(_partial_gradient(features, label, dim, w), "slot int, value double")
+    sums = {r["slot"]: r["total"] for r in parts.groupBy("slot").agg(F.sum("value").alias("total")).collect()}
+    n = sums.get(dim, 0.0)
+    if n == 0:
+        raise ValueError("no usable samples")
+    return np.array([sums.get(i, 0.0) for i in range(dim)]) / n
+
+
 def moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
     """``n``, ``X^T X``, ``X^T y`` and ``y^T y`` in one distributed pass.
 
@@ -267,7 +300,16 @@ class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
         if dims[0] is None:
             raise ValueError("no samples with features")
         dim = int(dims[1])
-        m = moments(usable(dataset, f, y, dim), f, y, dim)
+        train = usable(dataset, f, y, dim)
+        if dim > MAX_MOMENT_DIM:
+            if self.getSolver() != "gd":
+                raise ValueError(f"{dim} features are too many for the pseudo-inverse solver")
+            train = checkpointed(train.select(f, y))
+            w = np.zeros(dim)
+            for _ in range(self.updates()):
+                w = w - self.getLearningRate() * gradient_pass(train, f, y, dim, w)
+            return self._copyValues(LinearRegressionModel(coefficients=[float(v) for v in w]))
+        m = moments(train, f, y, dim)
         if m.n == 0:
             raise ValueError("no usable samples")
         if self.getSolver() == "gd":

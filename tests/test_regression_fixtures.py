@@ -123,3 +123,17 @@ def test_wide_moments_match_native_and_numpy(spark):
     assert np.allclose(narrow.gram, x[:, :3].T @ x[:, :3])
     model = L.LinearRegression(learningRate=0.5, numIterations=200, solver="pinv").fit(df)
     assert np.allclose(model.coefficients, np.linalg.lstsq(x, y, rcond=None)[0], atol=1e-6)
+
+
+def test_per_update_gradient_passes_match_moments(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 1, size=(120, 5))
+    y = x @ np.array([1.0, -2.0, 0.5, 0.0, 3.0])
+    df = spark.createDataFrame([(x[i].tolist(), float(y[i])) for i in range(120)],
+                               "features array<double>, target double")
+    assert np.allclose(L.gradient_pass(df, "features", "target", 5, np.ones(5)),
+                       x.T @ (x @ np.ones(5) - y) / 120)
+    expected = L.LinearRegression(learningRate=0.5, numIterations=6).fit(df).coefficients
+    monkeypatch.setattr(L, "MAX_MOMENT_DIM", 4)
+    per_step = L.LinearRegression(learningRate=0.5, numIterations=6).fit(df).coefficients
+    assert np.allclose(per_step, expected, rtol=1e-12, atol=1e-12)
