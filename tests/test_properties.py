@@ -34,3 +34,47 @@ def test_split_tags_matches_definition(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, t string")
     got = {r["id"]: r["k"] for r in df.select("id", split_tags("t").alias("k")).collect()}
     assert got == {i: python_tags(v) for i, v in enumerate(values)}
+
+
+WORDS = st.sampled_from(["a", "b", "c", "dd", "Ee", "f-g", "h!", ""])
+tag_strings = st.lists(st.one_of(st.none(), st.lists(WORDS, max_size=6).map("; ".join)), min_size=1, max_size=20)
+doc_texts = st.lists(st.one_of(st.none(), st.lists(WORDS, max_size=8).map(" ".join)), min_size=1, max_size=20)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=tag_strings)
+def test_tag_pair_counts_match_brute_force(spark, values):
+    from tessera.operators.tags import tag_pair_counts
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = {(r["tag_a"], r["tag_b"]): r["pair_count"] for r in tag_pair_counts(df, "t").collect()}
+    expect = {}
+    for v in values:
+        tags = sorted({t for t in (python_tags(v) or []) if t})
+        for i, a in enumerate(tags):
+            for b in tags[i + 1:]:
+                expect[(a, b)] = expect.get((a, b), 0) + 1
+    assert got == expect
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=doc_texts)
+def test_tfidf_matches_brute_force(spark, values):
+    import math
+    from tessera.operators import text as T
+    docs = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, t string")
+    words = T.document_words(docs, "id", "t")
+    vocab = T.Vocabulary.from_words(words, k=3)
+    toks = {i: [w for w in (python_tokens(v) or []) if w] for i, v in enumerate(values)}
+    df = {}
+    for ws in toks.values():
+        for w in set(ws):
+            df[w] = df.get(w, 0) + 1
+    top = sorted(df, key=lambda w: (-df[w], w))[:3]
+    assert list(vocab.words) == top and vocab.n_docs == len(values)
+    expect = {}
+    for i, ws in toks.items():
+        hits = [w for w in ws if w in top]
+        for w in set(hits):
+            expect[(i, w)] = round(hits.count(w) / len(hits) * math.log10(len(values) / df[w]), 9)
+    got = {(r["id"], r["word"]): round(r["tf_idf"], 9) for r in T.tfidf_long(words, "id", vocab).collect()}
+    assert got == expect
