@@ -78,3 +78,29 @@ def test_tfidf_matches_brute_force(spark, values):
             expect[(i, w)] = round(hits.count(w) / len(hits) * math.log10(len(values) / df[w]), 9)
     got = {(r["id"], r["word"]): round(r["tf_idf"], 9) for r in T.tfidf_long(words, "id", vocab).collect()}
     assert got == expect
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), dim=st.integers(2, 12), threshold=st.floats(0.005, 0.4),
+       per_cell=st.integers(2, 60), leaf_rows=st.integers(10, 200))
+def test_cell_join_is_exact(spark, seed, dim, threshold, per_cell, leaf_rows):
+    import numpy as np
+    from tessera.operators.similarity import self_join
+    rng = np.random.default_rng(seed)
+    centers = rng.normal(size=(5, dim))
+    # Made-up clustered vectors for the test, with an exact copy and a zero vector.
+    vecs = [centers[i % 5] + rng.normal(scale=0.1, size=dim) for i in range(150)]
+    vecs += [vecs[0].copy(), np.zeros(dim)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<double>")
+    got = {(r["id_a"], r["id_b"]) for r in
+           self_join(df, "id", "vec", dim, threshold, per_cell=per_cell, max_centers=8, leaf_rows=leaf_rows).collect()}
+    expect = set()
+    for i in range(len(vecs)):
+        for j in range(i + 1, len(vecs)):
+            na, nb = np.linalg.norm(vecs[i]), np.linalg.norm(vecs[j])
+            d = 1.0 if na == 0 or nb == 0 else 1 - vecs[i] @ vecs[j] / (na * nb)
+            if d < threshold - 1e-12:
+                expect.add((i, j))
+            elif d < threshold + 1e-12:
+                got.discard((i, j))
+    assert got == expect
