@@ -104,3 +104,26 @@ def test_cell_join_is_exact(spark, seed, dim, threshold, per_cell, leaf_rows):
             elif d < threshold + 1e-12:
                 got.discard((i, j))
     assert got == expect
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), threshold=st.floats(0.02, 0.5))
+def test_sparse_join_is_exact(spark, seed, threshold):
+    import numpy as np
+    from tessera.operators.similarity import sparse_self_join
+    rng = np.random.default_rng(seed)
+    base = [np.where(rng.random(12) < 0.4, rng.random(12), 0.0) for _ in range(40)]
+    # Made-up non-negative weights for the test: near copies of earlier rows and a zero row.
+    vecs = base + [v * 1.05 + np.where(rng.random(12) < 0.1, 0.02, 0.0) for v in base[:20]] + [np.zeros(12)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<double>")
+    got = {(r["id_a"], r["id_b"]) for r in sparse_self_join(df, "id", "vec", 12, threshold).collect()}
+    expect = set()
+    for i in range(len(vecs)):
+        for j in range(i + 1, len(vecs)):
+            na, nb = np.linalg.norm(vecs[i]), np.linalg.norm(vecs[j])
+            d = 1.0 if na == 0 or nb == 0 else 1 - vecs[i] @ vecs[j] / (na * nb)
+            if d < threshold - 1e-12:
+                expect.add((i, j))
+            elif d < threshold + 1e-12:
+                got.discard((i, j))
+    assert got == expect

@@ -147,3 +147,15 @@ def test_csv_round_trip_keeps_texts_whole(spark, tmp_path):
     write_csv(df.repartition(3), path)
     back = {r["id"]: r["Review"] for r in read_csv(spark, path).collect()}
     assert back == dict(enumerate(texts))
+
+
+def test_sampled_vocabulary_is_deterministic_and_scaled(spark):
+    # Made-up documents for the test: word "w0" in every document, "w1" in every other one.
+    rows = [(i, "w0 w1" if i % 2 == 0 else "w0 x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "id bigint, t string")
+    words = T.document_words(docs, "id", "t")
+    a = T.approximate_vocabulary(words.repartition(3), "id", k=2, error=0.05, sigmas=1.0).collect()
+    b = T.approximate_vocabulary(words.repartition(7), "id", k=2, error=0.05, sigmas=1.0).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    est = {r["word"]: r["doc_count_est"] for r in a}
+    assert est["w0"] == pytest.approx(400, rel=0.35)
