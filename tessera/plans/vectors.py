@@ -138,6 +138,26 @@ def nearest_batch_join(spark: SparkSession, root: str, threshold: float = 0.3) -
     return pairs.where(F.col("distance") < threshold).select("query_id", ID, "distance")
 
 
+def multibit_nearest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """``(query_id, rank, vec_id, distance)``: ``k`` closest vectors per key among those sharing
+    the key's 4-bit bucket (16 saved planes, four to a table) in at least one table."""
+    model = _bucket_model(spark, root)
+    planes = model.planes
+    keys = query_keys(spark, root)
+    codes = {}
+    for qid, vec in keys:
+        table_codes = []
+        for g in range(4):
+            bits = [sum(x * p for x, p in zip(vec, planes[4 * g + b])) >= 0 for b in range(4)]
+            table_codes.append(sum(1 << b for b, on in enumerate(bits) if on))
+        codes[qid] = table_codes
+    by_key = F.create_map(*[c for qid, tc in codes.items() for c in (F.lit(qid), F.array(*[F.lit(x) for x in tc]))])
+    hashed = model.transform(valid_vectors(spark, root))
+    pairs = S.key_pairs(hashed, VEC, keys, "query_id")
+    shared = pairs.where(any_equal("buckets", F.element_at(by_key, F.col("query_id")), 4))
+    return S.top_k_per_key(shared, "query_id", ID, k)
+
+
 def exact_nearest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, distance)``: exact ``k`` nearest vectors per key."""
     pairs = S.key_pairs(valid_vectors(spark, root), VEC, query_keys(spark, root), "query_id")

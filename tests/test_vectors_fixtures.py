@@ -166,3 +166,31 @@ def test_wide_vector_expressions(spark):
                      is_valid("a", 300).alias("ok")).collect()
     assert rows[0]["d"] == pytest.approx(a @ b) and rows[0]["l"] == pytest.approx(a @ b)
     assert rows[0]["ok"] is True and rows[1]["ok"] is False
+
+
+def test_multibit_nearest_matches_brute_force(spark, sf001):
+    from tessera.plans import vectors as V
+    import duckdb
+    rows = duckdb.sql(f"SELECT vec_id, vec FROM read_parquet('{sf001}/artist_vectors.parquet')").fetchall()
+    vecs = {i: np.array(v, float) for i, v in rows
+            if v is not None and len(v) == 32 and all(x is not None and np.isfinite(x) for x in v)}
+    planes = np.array(V.saved_planes(spark, sf001, "artist_vec_16"))
+    keys = V.query_keys(spark, sf001)
+
+    def codes(x):
+        bits = (planes @ x >= 0).reshape(4, 4)
+        return bits @ (1 << np.arange(4))
+
+    def dist(a, b):
+        na, nb = np.linalg.norm(a), np.linalg.norm(b)
+        return 1.0 if na == 0 or nb == 0 else min(2.0, max(0.0, 1 - a @ b / (na * nb)))
+    got = {}
+    for r in V.multibit_nearest(spark, sf001).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"]))
+    for qid, kvec in keys:
+        kc = codes(np.array(kvec))
+        cand = sorted((dist(np.array(kvec), v), i) for i, v in vecs.items() if (codes(v) == kc).any())[:10]
+        assert [i for _, i in cand] == [i for _, i in sorted(got.get(qid, []))]
+    model = RandomHyperplaneLSHModel(planes.tolist()).setInputCol("vec").setBitsPerTable(4).setNumHashTables(4)
+    one = model.approxNearestNeighbors(V.valid_vectors(spark, sf001), keys[0][1], 10, "vec_id").collect()
+    assert [r["vec_id"] for r in one] == [i for _, i in sorted(got.get(keys[0][0], []))]
