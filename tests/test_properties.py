@@ -127,3 +127,22 @@ def test_sparse_join_is_exact(spark, seed, threshold):
             elif d < threshold + 1e-12:
                 got.discard((i, j))
     assert got == expect
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sets=st.lists(st.sets(st.sampled_from("abcdefghij"), min_size=3, max_size=10), min_size=2, max_size=40),
+       threshold=st.sampled_from([0.6, 0.75, 0.9, 1.0]))
+def test_similar_tag_sets_match_brute_force(spark, sets, threshold):
+    import math
+    from tessera.operators.tags import similar_tag_sets
+    rows = [(f"m{i:02d}", "; ".join(sorted(s))) for i, s in enumerate(sets)]
+    df = spark.createDataFrame(rows, "id string, tags string")
+    got = {(r["id_a"], r["id_b"]): r["shared"] for r in similar_tag_sets(df, "id", "tags", threshold).collect()}
+    expect = {}
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if i < j and len(a) >= 5 and len(b) >= 5:
+                shared = len(a & b)
+                if shared / math.sqrt(len(a) * len(b)) >= threshold - 1e-12:
+                    expect[(f"m{i:02d}", f"m{j:02d}")] = shared
+    assert got == expect
