@@ -6,10 +6,12 @@ result per row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_rules, mixing, sharding
+from tessera.llm import line_rules, mixing, near_duplicates, pieces, sharding
 from tessera.llm.text import count_words, filled
 from tessera.session import checkpointed
 from tessera.sources.tables import read_table
@@ -40,3 +42,20 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return (uses.groupBy("row", "doc_id", "source", "size", "source_size", "target")
             .agg(F.sum("taken").alias("taken"), F.count("slot").alias("uses"), F.min("slot").alias("first_slot"))
             .drop("row"))
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents that share 85% of their three-word shingles."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, width=3, similarity=0.85).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token count and digests of every document's SentencePiece ids and of the text decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
+        encoded = pieces.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), model.read())
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
