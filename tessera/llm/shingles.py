@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK = 1 << 21
 _random = np.random.default_rng(7)
@@ -86,7 +87,7 @@ def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
 
 def batches(table: pa.RecordBatch, size: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose ``size`` column (text) holds about ``limit`` bytes each."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(table[size]), 0).to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.binary_length(table[size]), 0).to_numpy(zero_copy_only=False)
     groups = np.cumsum(lengths) // limit
     cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(table)]
     for first, last in zip(cuts, cuts[1:]):
