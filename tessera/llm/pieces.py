@@ -48,8 +48,9 @@ class PieceEncoder:
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if self.merge(piece) == [piece]:
-                self.automaton.add_word(piece, (len(piece) - 1, piece))
+                self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.ids))
         self.fits = lru_cache(REMEMBERED)(lambda left, right: self.merge(left + right) == [left, right])
         self.word = lru_cache(REMEMBERED)(self._word)
 
@@ -69,29 +70,27 @@ class PieceEncoder:
 
     def split(self, word: str) -> list[str]:
         """Pieces of a word; characters outside the vocabulary stand alone."""
-        starting: list[list[str]] = [[] for _ in word]
-        for end, (reach, piece) in self.automaton.iter(word):
-            starting[end - reach].append(piece)  # later matches at a start are longer
-        if not self.ids.keys() >= set(word):
-            for at, character in enumerate(word):
-                if character not in self.ids:
-                    starting[at].append(character)
+        sizes: list[int | None] = [None] * len(word)  # the longest piece still to be tried at each position
         failed = bytearray(len(word) + 1)
         chosen: list[str] = []
-        at, before, fits = 0, None, self.fits
+        at, before, fits, usable = 0, "", self.fits, self.automaton.exists
         while at < len(word):
-            options = starting[at]
-            while options:
-                piece = options.pop()
-                if not failed[at + len(piece)] and (before is None or fits(before, piece)):
+            size = sizes[at]
+            if size is None:
+                size = self.automaton.longest_prefix(word[at:at + self.longest]) or 1
+            while size:
+                piece = word[at:at + size]
+                size -= 1
+                if not failed[at + size + 1] and (not size or usable(piece)) and (not before or fits(before, piece)):
+                    sizes[at] = size
                     chosen.append(piece)
-                    at += len(piece)
+                    at += size + 1
                     before = piece
                     break
             else:
                 failed[at] = 1
                 at -= len(chosen.pop())
-                before = chosen[-1] if chosen else None
+                before = chosen[-1] if chosen else ""
         return chosen
 
     def _word(self, word: str) -> bytes:
