@@ -12,6 +12,7 @@ frequent ones are remembered.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from functools import lru_cache
@@ -46,19 +47,21 @@ class PieceEncoder:
             i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.texts = pa.array([raw.get(i, b"") for i in ids], pa.large_binary())
         self.automaton = ahocorasick.Automaton()
+        self.halves: dict[str, list[str]] = {}  # the last merge that makes a piece
         for piece in self.ids:
             if self.merge(piece) == [piece]:
                 self.automaton.add_word(piece, len(piece))
+                self.halves[piece] = self.merge(piece, 2)
         self.automaton.make_automaton()
         self.longest = max(map(len, self.ids))
-        self.fits = lru_cache(REMEMBERED)(lambda left, right: self.merge(left + right) == [left, right])
+        self.fits = lru_cache(REMEMBERED)(self._fits)
         self.word = lru_cache(REMEMBERED)(self._word)
 
-    def merge(self, text: str) -> list[str]:
+    def merge(self, text: str, until: int = 1) -> list[str]:
         """Encoding of a short text by the definition: join the best-scored neighbours, leftmost first."""
         parts, score = list(text), self.scores.get
         found = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        while found and (best := max(found)) > NEVER:
+        while len(parts) > until and (best := max(found)) > NEVER:
             at = found.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del found[at]
@@ -68,6 +71,28 @@ class PieceEncoder:
                 found[at] = score(parts[at] + parts[at + 1], NEVER)
         return parts
 
+    def _fits(self, left: str, right: str) -> bool:
+        """Whether merging the text of two pieces anew keeps them apart.
+
+        Their merges are undone from the last one back.  The pieces would join if, at
+        some stage, the parts that touch make a piece sooner than they grow on their own.
+        """
+        score, halves, grows = self.scores.get, self.halves, NEVER
+        while True:
+            joined = score(left + right)
+            if joined is not None and joined > grows:
+                return False
+            last = len(left) > 1, len(right) > 1
+            if not any(last):
+                return True
+            if last[1] and (not last[0] or score(right) <= score(left)):
+                # A merge further left goes first among equals, so a tie joins them.
+                grows = math.nextafter(score(right), NEVER)
+                right = halves[right][0]
+            else:
+                grows = score(left)
+                left = halves[left][1]
+
     def split(self, word: str) -> list[str]:
         """Pieces of a word; characters outside the vocabulary stand alone."""
         sizes: list[int | None] = [None] * len(word)  # the longest piece still to be tried at each position
