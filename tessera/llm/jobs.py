@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_rules, mixing, near_duplicates, pieces, sharding
+from tessera.llm import language_model, line_rules, mixing, near_duplicates, pieces, quality_model, sharding
 from tessera.llm.text import count_words, filled
 from tessera.session import checkpointed
 from tessera.sources.tables import read_table
@@ -59,3 +59,24 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def _part(parts: int) -> Column:
+    """Number from 0 to ``parts - 1`` that depends on nothing but ``doc_id``."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % parts
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a third of the documents takes no part in training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(_part(3) != 1)
+    scored = quality_model.score_quality(docs, quality_model.fit_quality(docs, labels))
+    return scored.select("doc_id", (_part(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by models learnt from four fifths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, docs.where(_part(5) != 1), ["doc_id"])
+    return scored.withColumn("held_out", _part(5) == 1)
