@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, line_rules, mixing, near_duplicates, pieces, quality_model, sharding
+from tessera.llm import language_model, line_rules, mixing, near_duplicates, pieces, quality_model, sharding, web_archives
 from tessera.llm.text import count_words, filled
-from tessera.session import checkpointed
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
 
 
@@ -80,3 +80,12 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     scored = language_model.score_texts(docs, docs.where(_part(5) != 1), ["doc_id"])
     return scored.withColumn("held_out", _part(5) == 1)
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages in new WARC files, then read every record back through the index."""
+    folder = scratch_path(spark, "archives")
+    index = web_archives.write_archives(read_table(spark, root, "pages"), folder)
+    records = web_archives.read_records(index, folder)
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast("long").alias("refers_to"))
