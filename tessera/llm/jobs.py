@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, line_rules, mixing, near_duplicates, pieces, quality_model, sharding, web_archives
+from tessera.llm import language_model, line_rules, mixing, near_duplicates, personal_data, pieces, quality_model, sharding, web_archives
 from tessera.llm.text import count_words, filled
 from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
@@ -89,3 +89,12 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     records = web_archives.read_records(index, folder)
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict formats, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"),
+                                             personal_data.fit_span_model(spark))
+    counts = [personal_data.count_spans(F.col("strict_spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_as_text(F.col("strict_spans")), 256).alias("base_sha256"),
+                        personal_data.spans_as_text(F.col("spans")).alias("spans"))
