@@ -157,7 +157,7 @@ def score_texts(docs: DataFrame, learnt: DataFrame, keys: list[str], text: str =
                 found, owner = found.view(np.int64), np.repeat(np.arange(len(data)), np.diff(cuts))
                 at = np.minimum(np.searchsorted(values, found), max(len(values) - 1, 0))
                 hit = values[at] == found if len(values) else np.zeros(len(found), bool)
-                base = np.bincount(owner[hit], logs[at[hit]], len(data)) if len(values) else np.zeros(len(data))
+                base = np.bincount(owner[hit], logs[at[hit]], len(data)).astype(np.float64) if len(values) else np.zeros(len(data))
                 rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~hit], minlength=len(data)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     *(part[k] for k in keys), pa.array(trie.value.score(texts)), pa.array(np.diff(cuts) + 1),
