@@ -69,8 +69,6 @@ def dot_literal(vec: Column | str, weights: Sequence[float]) -> Column:
     total = None
     for i, w in enumerate(weights):
         w = float(w)
-        if w == 0.0:
-            continue
         x = element(vec, i)
         term = x if w == 1.0 else (-x if w == -1.0 else x * F.lit(w))
         total = term if total is None else total + term
@@ -134,11 +132,3 @@ def any_equal(a: Column | str, b: Column | str, length: int) -> Column:
     for i in range(length):
         check = check | (F.get(_col(a), i) == F.get(_col(b), i))
     return check
-
-
-def count_equal(a: Column | str, b: Column | str, length: int) -> Column:
-    """Number of positions where two arrays of the same ``length`` agree."""
-    total = F.lit(0)
-    for i in range(length):
-        total = total + F.when(F.get(_col(a), i) == F.get(_col(b), i), 1).otherwise(0)
-    return total

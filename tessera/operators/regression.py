@@ -173,11 +173,6 @@ def gd_path(m: Moments, rate: float, updates: int, start=None) -> list[np.ndarra
     return path
 
 
-def pinv_step_direction(m: Moments, w, rcond: float = 1e-15) -> np.ndarray:
-    """``pinv(X) (X w - y)``, computed as ``pinv(G) (G w - b)``."""
-    return np.linalg.pinv(m.gram, rcond=rcond) @ (m.gram @ np.asarray(w, dtype=float) - m.xty)
-
-
 def pinv_path(m: Moments, rate: float, updates: int, start=None, rcond: float = 1e-15) -> list[np.ndarray]:
     """Weights after each damped pseudo-inverse update (index 0 is the start)."""
     if m.n == 0:
@@ -282,7 +277,7 @@ class _RegressionParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
 class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
     """Estimator for a no-intercept linear model trained from sample moments.
 
-    Rows whose features are null, of inconsistent length or not finite, or
+    Feature vectors of different lengths are an error.  Rows whose features are null or not finite, or
     whose label is null or not finite, are set aside (use
     :func:`sample_issue` to report them); an empty training set is an error.
     """
@@ -299,6 +294,8 @@ class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
         dims = dataset.where(F.col(f).isNotNull()).agg(F.min(F.size(f)), F.max(F.size(f))).first()
         if dims[0] is None:
             raise ValueError("no samples with features")
+        if dims[0] != dims[1]:
+            raise ValueError(f"feature vectors have from {dims[0]} to {dims[1]} entries; keep those of one length")
         dim = int(dims[1])
         train = usable(dataset, f, y, dim)
         if dim > MAX_MOMENT_DIM:

@@ -385,7 +385,7 @@ def bucket_share_counts(hashed: DataFrame, bucket_col: str, tables: int) -> Data
     for g in range(tables):
         rev = rev + F.when(F.col("_mask").bitwiseAND(1 << (tables - 1 - g)) != 0, 1 << g).otherwise(0)
     return (grouped.withColumn("_mask", mask).where(F.col("_mask") > 0)
-            .groupBy("_mask").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).cast("bigint").alias("pairs"))
+            .groupBy("_mask").agg(F.expr("sum(c * (c - 1) div 2)").cast("bigint").alias("pairs"))
             .select(rev.alias("tables_mask"), "pairs"))
 
 

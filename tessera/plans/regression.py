@@ -183,9 +183,7 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     vectors, ``MODELS_PER_PASS`` per pass over the samples.
     """
     models = read_table(spark, root, "linreg_models").select("model_id", "coefficients")
-    catalog = models.orderBy("model_id").collect() if models.count() <= 10_000 else None
-    if catalog is None:
-        raise ValueError("too many saved models to compare in one job")
+    catalog = models.orderBy("model_id").collect()
     validation = usable_samples(spark, root, "validation")
     rows = []
     for start in range(0, len(catalog), MODELS_PER_PASS):
