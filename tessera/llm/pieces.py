@@ -6,7 +6,8 @@ right: take the longest piece that begins here and stands next to the previous
 one, fall back to shorter pieces, and step back where none fits.  An automaton
 finds the pieces, and positions that led nowhere are never tried again.
 
-No piece reaches over the start of a word, so words are encoded one by one and
+No piece reaches over the start of a word, and in many models none joins letters to
+digits or signs.  So a text is cut there, the parts are encoded one by one, and
 frequent ones are remembered.
 """
 
@@ -26,8 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 1 << 18  # words and pairs of pieces that a worker keeps
+# Parts of a text to encode one by one, finest first: runs of letters, digits or signs, or words.
+# Raised digits count as signs.
+_PARTS = (re.compile(rf"{SPACE}*+(?:[^\W\d_¹²³]++|\d++|(?:[^\w{SPACE}]++|[_¹²³]++)++)|{SPACE}+"),
+          re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"))
+REMEMBERED = 1 << 19  # words and pairs of pieces that a worker keeps
 NEVER = float("-inf")
 
 
@@ -41,7 +45,8 @@ class PieceEncoder:
         self.bytes = {int(source.id_to_piece(i)[1:-1], 16): i for i in ids if source.is_byte(i)}
         self.ids = {source.id_to_piece(i): i for i in ids if not special[i] and not source.is_byte(i)}
         self.scores = {piece: source.get_score(i) for piece, i in self.ids.items()}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+        self.parts = next((parts for parts in _PARTS if all(map(parts.fullmatch, self.ids))), None)
+        if self.parts is None:
             raise ValueError("the model has pieces that reach over the start of a word")
         raw = {i: bytes([value]) for value, i in self.bytes.items()} | {
             i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
@@ -50,13 +55,20 @@ class PieceEncoder:
         self.halves: dict[str, list[str]] = {}  # the last merge that makes a piece
         for piece in self.ids:
             if self.merge(piece) == [piece]:
-                self.automaton.add_word(piece, len(piece))
+                self.automaton.add_word(piece, piece)
                 self.halves[piece] = self.merge(piece, 2)
         self.automaton.make_automaton()
-        self.longest = max(map(len, self.ids))
+        # The next piece to try where one doesn't fit: the longest that it begins with.
+        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.halves), None)
+                        for piece in self.halves}
         self.fits = lru_cache(REMEMBERED)(self._fits)
         self.word = lru_cache(REMEMBERED)(self._word)
 
+    def longest(self, word: str, at: int) -> str:
+        """The longest piece that begins at a position, or the character there if none does."""
+        end, piece = next(self.automaton.iter_long(word, at), (at, ""))
+        return piece if end - len(piece) + 1 == at else word[at]
+
     def merge(self, text: str, until: int = 1) -> list[str]:
         """Encoding of a short text by the definition: join the best-scored neighbours, leftmost first."""
         parts, score = list(text), self.scores.get
@@ -95,39 +107,37 @@ class PieceEncoder:
 
     def split(self, word: str) -> list[str]:
         """Pieces of a word; characters outside the vocabulary stand alone."""
-        sizes: list[int | None] = [None] * len(word)  # the longest piece still to be tried at each position
         failed = bytearray(len(word) + 1)
         chosen: list[str] = []
-        at, before, fits, usable = 0, "", self.fits, self.automaton.exists
-        while at < len(word):
-            size = sizes[at]
-            if size is None:
-                size = self.automaton.longest_prefix(word[at:at + self.longest]) or 1
-            while size:
-                piece = word[at:at + size]
-                size -= 1
-                if not failed[at + size + 1] and (not size or usable(piece)) and (not before or fits(before, piece)):
-                    sizes[at] = size
-                    chosen.append(piece)
-                    at += size + 1
-                    before = piece
-                    break
-            else:
+        at, before, piece = 0, "", self.longest(word, 0)
+        fits, shorter, longest = self.fits, self.shorter.get, self.longest
+        while True:
+            if piece is None:
                 failed[at] = 1
-                at -= len(chosen.pop())
+                piece = chosen.pop()
+                at -= len(piece)
                 before = chosen[-1] if chosen else ""
-        return chosen
+                piece = shorter(piece)
+            elif failed[at + len(piece)] or (before and not fits(before, piece)):
+                piece = shorter(piece)
+            else:
+                chosen.append(piece)
+                at += len(piece)
+                if at == len(word):
+                    return chosen
+                before, piece = piece, longest(word, at)
 
     def _word(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self.split(word):
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in piece.encode()])
-        return ids.tobytes()
+        parts = self.split(word)
+        ids = list(map(self.ids.get, parts))
+        if None in ids:
+            ids = [i for piece, known in zip(parts, ids)
+                   for i in ([known] if known is not None else [self.bytes[b] for b in piece.encode()])]
+        return array("i", ids).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text, as the library encodes it without begin or end marks; null counts as empty."""
-        packed = [b"".join(map(self.word, _SEGMENT.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
+        packed = [b"".join(map(self.word, self.parts.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
                   for text in texts.to_pylist()]
         offsets = np.cumsum([0, *(len(x) // 4 for x in packed)])
         return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32)).cast(pa.list_(pa.int32()))
