@@ -24,10 +24,9 @@ matrix products per Arrow batch inside ``mapInPandas``.
 **Sparse non-negative vectors** (TF-IDF weights) use prefix filtering instead
 (:func:`sparse_self_join`).
 
-**Searches with a small key set** (a bounded number of query vectors) need no
-join at all: the keys travel with a pandas UDF as a constant matrix, and every
-vector row gets its distance to each key, so the work is one pass over the
-vectors per slice of ``keys_per_pass`` keys.
+**Searches for a table of keys** (:func:`search_keys`) compare blocks of keys
+with blocks of vectors.  Each block pair returns its best rows per key only, so
+neither table has a size limit.
 """
 
 from __future__ import annotations
@@ -312,16 +311,85 @@ def verify_groups(left: DataFrame, right: DataFrame, key: str, id_col: str, vec_
     return both.groupBy(key, "_lb", "_rb").applyInPandas(verify, ", ".join(fields))
 
 
-# -- searches against a bounded set of keys ----------------------------------------
+# -- searches for a table of keys ----------------------------------------------------
 
-def collect_keys(keys: DataFrame, key_id: str, vec_col: str, limit: int = 100_000) -> list:
-    """The key table as ``[(id, vector)]``, after checking that it is small."""
-    n = keys.count()
-    if n > limit:
-        raise ValueError(f"{n} keys exceed the limit of {limit}; search in slices of keys")
-    return [(r[0], [float(v) for v in r[1]]) for r in keys.select(key_id, vec_col).orderBy(key_id).collect()]
+KEYS_PER_BLOCK, VECTORS_PER_BLOCK = 256, 8192
 
 
+def _key_search(names: list[str], planes, bits: int, best: int | None, closer_than: float | None,
+                colliding: bool, by_level: bool):
+    """Cogrouped body: the wanted rows of one block of keys and one block of vectors."""
+    signs = None if planes is None else np.asarray(planes, dtype=float).T
+
+    def search(keys: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if keys.empty or rows.empty:
+            return pd.DataFrame(columns=names)
+        rows = rows.sort_values("_id", kind="stable")
+        a = np.stack(keys["_vec"].to_numpy()).astype(float)
+        b = np.stack(rows["_vec"].to_numpy()).astype(float)
+        norms = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
+        # Unlike a matrix product, this rounds equal vectors alike wherever they stand, so copies tie.
+        products = np.einsum("ij,kj->ik", a, b)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            distance = np.where(norms == 0, 1.0, np.clip(1.0 - products / norms, 0.0, 2.0))
+        equal = np.zeros(distance.shape, np.int32)
+        if signs is not None:
+            own, other = a @ signs >= 0, b @ signs >= 0
+            for first in range(0, signs.shape[1], bits):
+                same = np.ones(distance.shape, bool)
+                for plane in range(first, first + bits):
+                    same &= own[:, plane, None] == other[None, :, plane]
+                equal += same
+        wanted = np.ones(distance.shape, bool) if closer_than is None else distance < closer_than
+        if colliding:
+            wanted &= equal > 0
+        if best is None:
+            i, j = np.nonzero(wanted)
+            members = np.zeros(len(i), np.int64)
+        else:
+            found = []
+            for at in range(len(keys)):
+                near = np.flatnonzero(wanted[at])
+                groups = [near[equal[at, near] == level] for level in np.unique(equal[at, near])] if by_level else [near]
+                for group in groups:
+                    # Rows are in the order of their ids, which a stable sort keeps among ties.
+                    top = group[np.argsort(distance[at, group], kind="stable")[:best]]
+                    found += [(at, row, len(group) if n == 0 else 0) for n, row in enumerate(top)]
+            i, j, members = np.array(found, np.int64).reshape(-1, 3).T
+        columns = keys["_key"].to_numpy()[i], rows["_id"].to_numpy()[j], distance[i, j], equal[i, j], members
+        return pd.DataFrame(dict(zip(names, columns)))
+    return search
+
+
+def search_keys(vectors: DataFrame, id_col: str, vec_col: str, keys: DataFrame, key_id: str, key_vec: str = "vec", *,
+                planes=None, bits_per_table: int = 1, best: int | None = None, closer_than: float | None = None,
+                colliding: bool = False, by_level: bool = False) -> DataFrame:
+    """``(key_id, id_col, distance, equal, members)`` of keys and vectors of one length.
+
+    ``equal`` is the number of hash tables (``bits_per_table`` planes each) in which both
+    have the same bucket.  ``closer_than`` and ``colliding`` (``equal > 0``) choose rows.
+    With ``best``, each pair of blocks returns that many closest rows per key, or per key
+    and value of ``equal`` with ``by_level``; ``members`` then adds up to the number of
+    rows they were chosen from.  :func:`top_k_per_key` makes the final choice.
+    """
+    key_blocks = max(1, math.ceil(keys.count() / KEYS_PER_BLOCK))
+    row_blocks = max(1, math.ceil(vectors.count() / VECTORS_PER_BLOCK))
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int, name: str, vec: str, out: str) -> DataFrame:
+        return df.select(F.col(name).alias(out), F.col(vec).cast("array<double>").alias("_vec"),
+                         F.pmod(F.xxhash64(name, vec), F.lit(blocks)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+    left = dealt(keys, "_kb", key_blocks, "_vb", row_blocks, key_id, key_vec, "_key")
+    right = dealt(vectors, "_vb", row_blocks, "_kb", key_blocks, id_col, vec_col, "_id")
+    names = [key_id, id_col, "distance", "equal", "members"]
+    types = [keys.schema[key_id].dataType.simpleString(), vectors.schema[id_col].dataType.simpleString(), "double", "int", "bigint"]
+    search = _key_search(names, planes, bits_per_table, best, closer_than, colliding, by_level)
+    return (left.groupBy("_kb", "_vb").cogroup(right.groupBy("_kb", "_vb"))
+            .applyInPandas(search, ", ".join(f"`{n}` {t}" for n, t in zip(names, types))))
+
+
+# -- searches for a few given keys ---------------------------------------------------
+
 def key_signs(keys: list, planes) -> list[list[int]]:
     """Signature of each key against ``planes`` (+1 where the dot product is >= 0)."""
     kmat = np.asarray([k for _, k in keys], dtype=float)

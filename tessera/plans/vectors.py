@@ -5,12 +5,12 @@ usable).  Hashing uses saved planes from ``lsh_planes`` or planes fitted with
 seed 0.  Similarity joins run on the exact cell-partitioned self join of
 :mod:`tessera.operators.similarity`; hashed joins keep the exact pairs that
 also collide in a hash table, so no bucket ever expands into all its pairs.
-Searches treat the bounded query table as literals.
+Searches compare the table of keys with the vectors in blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import any_equal, cosine_distance_from, dot, invalid_reason, is_valid
@@ -37,8 +37,11 @@ def saved_planes(spark: SparkSession, root: str, model_id: str) -> list[list[flo
     return [[float(v) for v in r["plane"]] for r in rows]
 
 
-def query_keys(spark: SparkSession, root: str) -> list:
-    return S.collect_keys(read_table(spark, root, "query_vectors"), "query_id", "vec")
+def search(spark: SparkSession, root: str, model_id: str | None = None, **choice) -> DataFrame:
+    """Rows of :func:`tessera.operators.similarity.search_keys` for the keys in ``query_vectors``."""
+    planes = saved_planes(spark, root, model_id) if model_id else None
+    return S.search_keys(valid_vectors(spark, root), ID, VEC, read_table(spark, root, "query_vectors"), "query_id",
+                         planes=planes, **choice)
 
 
 # -- validation and hashing ----------------------------------------------------------
@@ -110,85 +113,46 @@ def bucket_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def cosine_distances(spark: SparkSession, root: str) -> DataFrame:
     """``(query_id, vec_id, distance)`` for every key and usable vector."""
-    pairs = S.key_pairs(valid_vectors(spark, root), VEC, query_keys(spark, root), "query_id")
-    return pairs.select("query_id", ID, "distance")
+    return search(spark, root).select("query_id", ID, "distance")
 
 
 def hash_agreement(spark: SparkSession, root: str) -> DataFrame:
     """``(query_id, vec_id, agreement)``: share of equal signature positions (16 planes)."""
-    planes = saved_planes(spark, root, "artist_vec_16")
-    pairs = S.key_pairs(valid_vectors(spark, root), VEC, query_keys(spark, root), "query_id", planes)
-    return pairs.select("query_id", ID, (F.col("equal") / F.lit(float(len(planes)))).alias("agreement"))
-
-
-def _colliding_pairs(spark: SparkSession, root: str, model_id: str) -> DataFrame:
-    planes = saved_planes(spark, root, model_id)
-    pairs = S.key_pairs(valid_vectors(spark, root), VEC, query_keys(spark, root), "query_id", planes)
-    return pairs.where(F.col("equal") > 0)
+    return search(spark, root, "artist_vec_16").select("query_id", ID, (F.col("equal") / F.lit(16.0)).alias("agreement"))
 
 
 def nearest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, distance)``: ``k`` closest colliding vectors per key."""
-    return S.top_k_per_key(_colliding_pairs(spark, root, "artist_vec_3"), "query_id", ID, k)
+    return S.top_k_per_key(search(spark, root, "artist_vec_3", best=k, colliding=True), "query_id", ID, k)
 
 
 def nearest_batch_join(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """``(query_id, vec_id, distance)``: colliding key-vector pairs closer than ``threshold``."""
-    pairs = _colliding_pairs(spark, root, "artist_vec_3")
-    return pairs.where(F.col("distance") < threshold).select("query_id", ID, "distance")
+    return search(spark, root, "artist_vec_3", closer_than=threshold, colliding=True).select("query_id", ID, "distance")
 
 
 def multibit_nearest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, distance)``: ``k`` closest vectors per key among those sharing
     the key's 4-bit bucket (16 saved planes, four to a table) in at least one table."""
-    model = _bucket_model(spark, root)
-    planes = model.planes
-    keys = query_keys(spark, root)
-    codes = {}
-    for qid, vec in keys:
-        table_codes = []
-        for g in range(4):
-            bits = [sum(x * p for x, p in zip(vec, planes[4 * g + b])) >= 0 for b in range(4)]
-            table_codes.append(sum(1 << b for b, on in enumerate(bits) if on))
-        codes[qid] = table_codes
-    by_key = F.create_map(*[c for qid, tc in codes.items() for c in (F.lit(qid), F.array(*[F.lit(x) for x in tc]))])
-    hashed = model.transform(valid_vectors(spark, root))
-    pairs = S.key_pairs(hashed, VEC, keys, "query_id")
-    shared = pairs.where(any_equal("buckets", F.element_at(by_key, F.col("query_id")), 4))
+    shared = search(spark, root, "artist_vec_16", bits_per_table=4, best=k, colliding=True)
     return S.top_k_per_key(shared, "query_id", ID, k)
 
 
 def exact_nearest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, distance)``: exact ``k`` nearest vectors per key."""
-    pairs = S.key_pairs(valid_vectors(spark, root), VEC, query_keys(spark, root), "query_id")
-    return S.top_k_per_key(pairs, "query_id", ID, k)
+    return S.top_k_per_key(search(spark, root, best=k), "query_id", ID, k)
 
 
 def nearest_multiprobe(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, distance)`` among vectors within the smallest hash radius
     holding ``k`` vectors (hash distance = 1 - agreement over the 16 saved planes).
 
-    The radius per key comes from a count per (key, agreement level) -- at most
-    ``keys x 17`` rows -- and the final ranking keeps ``k`` rows per key.
+    A vector is inside when fewer than ``k`` vectors agree with the key in more planes.
     """
-    planes = saved_planes(spark, root, "artist_vec_16")
-    pairs = S.key_pairs(valid_vectors(spark, root), VEC, query_keys(spark, root), "query_id", planes)
-    levels = pairs.groupBy("query_id", "equal").agg(F.count(F.lit(1)).alias("c")).collect()
-    by_key: dict = {}
-    for r in levels:
-        by_key.setdefault(r["query_id"], []).append((r["equal"], r["c"]))
-    radius = {}
-    for qid, counts in by_key.items():
-        seen = 0
-        for eq, c in sorted(counts, reverse=True):
-            seen += c
-            radius[qid] = eq
-            if seen >= k:
-                break
-    lowest = F.lit(None)
-    for qid, eq in radius.items():
-        lowest = F.when(F.col("query_id") == F.lit(qid), F.lit(eq)).otherwise(lowest)
-    return S.top_k_per_key(pairs.where(F.col("equal") >= lowest), "query_id", ID, k)
+    levels = search(spark, root, "artist_vec_16", best=k, by_level=True)
+    higher = Window.partitionBy("query_id").orderBy(F.desc("equal")).rangeBetween(Window.unboundedPreceding, -1)
+    closer = F.coalesce(F.sum("members").over(higher), F.lit(0))
+    return S.top_k_per_key(levels.withColumn("closer", closer).where(F.col("closer") < k), "query_id", ID, k)
 
 
 # -- similarity joins ----------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 Deliveries are read as a file stream and grouped by ``review_id`` in a
 stateful operator (``applyInPandasWithState``).  The state of a review is the
-``ingested_at`` of its current version and that version's distinct words;
+``ingested_at`` of its current version and, where counts are kept, its distinct words;
 it lives in the checkpoint, so it survives restarts.  A delivery is applied
 only when it is newer than the state, so re-deliveries and late older
 versions never replace a newer row, whatever the batch boundaries.  Each
@@ -41,7 +41,9 @@ VERSION = "ingested_at"
 REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ingested_at"]
 REVIEW_SCHEMA = ("review_id bigint, hotel_id bigint, rating int, review string, "
                  "posted_at timestamp, ingested_at timestamp")
-APPLIED_SCHEMA = REVIEW_SCHEMA + ", _at bigint, _words array<string>, _old_words array<string>"
+TIMES = ("posted_at", "ingested_at")
+# Python sees times as microseconds since 1970, which no session time zone can shift.
+APPLIED_SCHEMA = REVIEW_SCHEMA.replace("timestamp", "bigint") + ", _at bigint, _words array<string>, _old_words array<string>"
 STATE_SCHEMA = "at bigint, words array<string>"
 COUNT_SCHEMA = "word string, doc_count bigint"
 TFIDF_SCHEMA = "review_id bigint, word string, tf_idf double"
@@ -80,12 +82,17 @@ def newer_version_step():
     return step
 
 
-def applied_versions(deliveries: DataFrame) -> DataFrame:
-    """Newer versions only, with the words they add and withdraw (a stateful stream)."""
-    prepared = deliveries.select(*REVIEW_COLUMNS, F.unix_micros(VERSION).alias("_at"),
-                                 F.array_distinct(words("review")).alias("_words"))
-    return prepared.groupBy(KEY).applyInPandasWithState(
+def applied_versions(deliveries: DataFrame, with_words: bool = True) -> DataFrame:
+    """Newer versions only, with the words they add and withdraw (a stateful stream).
+
+    Without ``with_words``, word lists stay empty and take no room in the state.
+    """
+    found = F.array_distinct(words("review")) if with_words else F.array().cast("array<string>")
+    prepared = (deliveries.select(*REVIEW_COLUMNS, F.unix_micros(VERSION).alias("_at"), found.alias("_words"))
+                .withColumns({c: F.unix_micros(c) for c in TIMES}))
+    applied = prepared.groupBy(KEY).applyInPandasWithState(
         newer_version_step(), APPLIED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return applied.withColumns({c: F.timestamp_micros(c) for c in TIMES})
 
 
 def _batch_folder(table: str, batch_id: int) -> str:
@@ -121,7 +128,7 @@ def start(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Stream the Parquet deliveries in ``source`` into the current-reviews table."""
     stream = (spark.readStream.schema(REVIEW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    return (applied_versions(stream).writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf))
+    return (applied_versions(stream, doc_counts is not None).writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf))
             .option("checkpointLocation", checkpoint).start())
 
 

@@ -75,3 +75,25 @@ def test_scoring_stream_scores_each_sample_once(spark, tmp_path):
     assert abs(rows[0]["prediction"] - (2.0 + 1.0 - 1.8)) < 1e-12
     assert rows[1]["prediction"] is None and rows[2]["prediction"] is None
     assert spark.read.parquet(out).agg(F.count("*")).first()[0] == 3
+
+
+def test_review_stream_keeps_times_of_a_repeated_hour(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up versions of a review, an hour apart: both are half past one on local clocks.
+        early, late = (dt.datetime(2023, 11, 5, hour, 30, tzinfo=dt.timezone.utc) for hour in (5, 6))
+        source, table = str(tmp_path / "in"), str(tmp_path / "current")
+        for text, time in (("new", late), ("old", early)):
+            rows = spark.createDataFrame([(1, 10, 5, text, int(early.timestamp()), int(time.timestamp()))],
+                                         REVIEW_SCHEMA.replace("timestamp", "bigint"))
+            rows = rows.withColumns({c: F.timestamp_seconds(c) for c in stream_reviews.TIMES})
+            rows.coalesce(1).write.mode("append").parquet(source)
+        query = stream_reviews.start(spark, source, table, str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+        seconds = [F.unix_seconds(c) for c in stream_reviews.TIMES]
+        assert [tuple(r) for r in stream_reviews.current_reviews(spark, table).select("review", *seconds).collect()] == [
+            ("new", int(early.timestamp()), int(late.timestamp()))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -2,6 +2,7 @@
 
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from tessera.functions.vectors import cosine_distance, signature
@@ -175,7 +176,7 @@ def test_multibit_nearest_matches_brute_force(spark, sf001):
     vecs = {i: np.array(v, float) for i, v in rows
             if v is not None and len(v) == 32 and all(x is not None and np.isfinite(x) for x in v)}
     planes = np.array(V.saved_planes(spark, sf001, "artist_vec_16"))
-    keys = V.query_keys(spark, sf001)
+    keys = duckdb.sql(f"SELECT query_id, vec FROM read_parquet('{sf001}/query_vectors.parquet')").fetchall()
 
     def codes(x):
         bits = (planes @ x >= 0).reshape(4, 4)
@@ -194,3 +195,20 @@ def test_multibit_nearest_matches_brute_force(spark, sf001):
     model = RandomHyperplaneLSHModel(planes.tolist()).setInputCol("vec").setBitsPerTable(4).setNumHashTables(4)
     one = model.approxNearestNeighbors(V.valid_vectors(spark, sf001), keys[0][1], 10, "vec_id").collect()
     assert [r["vec_id"] for r in one] == [i for _, i in sorted(got.get(keys[0][0], []))]
+
+
+def test_key_search_over_many_blocks_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(S, "VECTORS_PER_BLOCK", 100)
+    rng = np.random.default_rng(8)
+    vectors, keys, planes = rng.normal(size=(300, 4)), rng.normal(size=(5000, 4)), rng.normal(size=(6, 4))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vec array<double>")
+    asked = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(keys)], "key bigint, vec array<double>")
+    found = S.search_keys(rows, "id", "vec", asked, "key", planes=planes, best=3, by_level=True)
+    counts = {(r["key"], r["equal"]): r["n"] for r in found.groupBy("key", "equal").agg(F.sum("members").alias("n")).collect()}
+    best = S.top_k_per_key(found, "key", "id", 3).collect()
+    distance = 1 - keys @ vectors.T / np.outer(np.linalg.norm(keys, axis=1), np.linalg.norm(vectors, axis=1))
+    equal = ((keys @ planes.T >= 0)[:, None] == (vectors @ planes.T >= 0)[None]).sum(axis=2)
+    assert {(r["key"], r["rank"]): r["id"] for r in best} == {
+        (k, n + 1): i for k, row in enumerate(distance.argsort(axis=1)[:, :3].tolist()) for n, i in enumerate(row)}
+    assert counts == {(k, e): n for k in range(5000) for e, n in enumerate(np.bincount(equal[k]).tolist()) if n}
+    assert S.search_keys(rows, "id", "vec", asked.limit(0), "key", best=3).count() == 0
