@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INF = float("inf")
 # Widest vector whose per-entry expressions are unrolled; wider ones use
@@ -24,6 +27,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def entries(df: DataFrame, column: str) -> Column:
+    """A column of number arrays or ML vectors as an array column; other types are an error."""
+    kind = df.select(column).schema[0].dataType
+    if isinstance(kind, VectorUDT):
+        return vector_to_array(F.col(column))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return F.col(column)
+    raise TypeError(f"column {column} must hold arrays of numbers or ML vectors, not {kind.simpleString()}")
+
+
 def element(vec: Column | str, i: int) -> Column:
     """Entry ``i`` (0-based) as a double; null when out of range."""
     return F.get(_col(vec), i).cast("double")

@@ -27,7 +27,7 @@ from pyspark.ml.util import (DefaultParamsReader, DefaultParamsWriter, MLReadabl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import all_finite, dot_literal, element, is_finite
+from tessera.functions.vectors import all_finite, dot_literal, element, entries, is_finite
 from tessera.session import checkpointed
 
 
@@ -174,13 +174,16 @@ def gd_path(m: Moments, rate: float, updates: int, start=None) -> list[np.ndarra
 
 
 def pinv_path(m: Moments, rate: float, updates: int, start=None, rcond: float = 1e-15) -> list[np.ndarray]:
-    """Weights after each damped pseudo-inverse update (index 0 is the start)."""
+    """Weights after each damped pseudo-inverse update (index 0 is the start).
+
+    Above a rate of 2 every update raises the error, so training stops after the second.
+    """
     if m.n == 0:
         raise ValueError("no usable samples")
     w = np.ones(m.dim) if start is None else np.asarray(start, dtype=float)
     pg = np.linalg.pinv(m.gram, rcond=rcond)
     path = [w]
-    for _ in range(updates):
+    for _ in range(updates if rate <= 2 else min(updates, 2)):
         w = w - rate * (pg @ (m.gram @ w - m.xty))
         path.append(w)
     return path
@@ -277,7 +280,7 @@ class _RegressionParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
 class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
     """Estimator for a no-intercept linear model trained from sample moments.
 
-    Feature vectors of different lengths are an error.  Rows whose features are null or not finite, or
+    Features are arrays of numbers or ML vectors; different lengths are an error.  Rows whose features are null or not finite, or
     whose label is null or not finite, are set aside (use
     :func:`sample_issue` to report them); an empty training set is an error.
     """
@@ -291,6 +294,7 @@ class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
 
     def _fit(self, dataset: DataFrame) -> "LinearRegressionModel":
         f, y = self.getFeaturesCol(), self.getLabelCol()
+        dataset = dataset.withColumn(f, entries(dataset, f))
         dims = dataset.where(F.col(f).isNotNull()).agg(F.min(F.size(f)), F.max(F.size(f))).first()
         if dims[0] is None:
             raise ValueError("no samples with features")
@@ -338,7 +342,7 @@ class LinearRegressionModel(Model, _RegressionParams, MLReadable, MLWritable):
         return list(self._coefficients)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getPredictionCol(), prediction(self.getFeaturesCol(), self._coefficients))
+        return dataset.withColumn(self.getPredictionCol(), prediction(entries(dataset, self.getFeaturesCol()), self._coefficients))
 
     def register_sql_function(self, spark: SparkSession, name: str) -> None:
         """Make the scorer callable from SQL as ``name(features)``."""

@@ -3,8 +3,11 @@
 import math
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 
 from tessera.functions.vectors import dot_literal
+from tessera.operators.lsh import RandomHyperplaneLSH
 from tessera.operators.regression import LinearRegression
 
 
@@ -18,3 +21,15 @@ def test_features_of_mixed_lengths_are_an_error(spark):
 def test_zero_weight_does_not_hide_a_nan_feature(spark, width):
     rows = spark.createDataFrame([([math.nan] + [1.0] * (width - 1),)], "v array<double>")
     assert math.isnan(rows.select(dot_literal("v", [0.0] + [1.0] * (width - 1))).first()[0])
+
+
+def test_assembled_vectors_fit_and_score(spark):
+    rows = spark.createDataFrame([(float(a), float(b), 2.0 * a - b) for a in range(4) for b in range(4)], "a double, b double, target double")
+    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    model = Pipeline(stages=[assembled, LinearRegression(solver="pinv", learningRate=1.0, numIterations=3),
+                             RandomHyperplaneLSH(numHashTables=2)]).fit(rows)
+    for r in model.transform(rows).collect():
+        assert abs(r["prediction"] - r["target"]) < 1e-9 and len(r["hashes"]) == 2
+    for estimator in (LinearRegression(featuresCol="a"), RandomHyperplaneLSH(inputCol="a")):
+        with pytest.raises(TypeError, match="ML vectors"):
+            estimator.fit(rows)
