@@ -189,6 +189,18 @@ def pinv_path(m: Moments, rate: float, updates: int, start=None, rcond: float =
     return path
 
 
+def until_worse(m: Moments, path: list[np.ndarray], tolerance: float = 1e-9) -> list[np.ndarray]:
+    """A training path up to the first update whose loss exceeds that of the update before it.
+
+    Relative rises within ``tolerance`` count as rounding.
+    """
+    losses = [(w @ m.gram @ w - 2 * (w @ m.xty) + m.yty) / m.n for w in path]
+    for i in range(2, len(path)):
+        if losses[i] > losses[i - 1] * (1 + tolerance):
+            return path[:i + 1]
+    return path
+
+
 def least_squares(m: Moments, rcond: float = 1e-15) -> np.ndarray:
     """Minimum-norm minimizer of ``sum (y - x.w)^2``: ``pinv(G) b``."""
     return np.linalg.pinv(m.gram, rcond=rcond) @ m.xty

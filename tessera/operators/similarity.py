@@ -44,6 +44,8 @@ from tessera.functions.vectors import norm
 from tessera.session import checkpointed
 
 ANGLE_SLACK = 1e-7
+# Vectors compared with all centers at a time: a few matrices of this many rows fit in any worker.
+MEMBERSHIP_ROWS = 256
 
 
 def with_norm(df: DataFrame, vec_col: str, dim: int, out: str = "_norm") -> DataFrame:
@@ -70,9 +72,14 @@ def _membership(radius: float):
     triangle-inequality band ``angle(b, c_i) <= angle(b, c_h) + 2r``.
     """
     sin_r = math.sin(radius)
-    slack = ANGLE_SLACK
+    slack, slice_rows = ANGLE_SLACK, MEMBERSHIP_ROWS
 
     def members(unit: np.ndarray, centers: np.ndarray):
+        parts = [sliced(unit[at:at + slice_rows], centers) for at in range(0, len(unit), slice_rows)]
+        rows = [part[0] + i * slice_rows for i, part in enumerate(parts)]
+        return np.concatenate(rows), np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts])
+
+    def sliced(unit: np.ndarray, centers: np.ndarray):
         cos = np.clip(unit @ centers.T, -1.0, 1.0)
         home = cos.argmax(axis=1)
         idx = np.arange(len(home))

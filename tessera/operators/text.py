@@ -11,10 +11,9 @@ Definitions used throughout:
   including those whose text is null, empty or punctuation only.
 * tf(d, w) = count of ``w`` in ``d`` / number of vocabulary tokens in ``d``.
 
-Document-level work (term counts, per-document ranking, dense vectors) only
-moves (document, vocabulary word) counts -- at most ``k`` rows per document,
-aggregated within each task first -- never the text.  The vocabulary is at
-most ``k`` rows and is the only thing collected to the driver.
+Term frequencies and weights are computed within the document's own row, without
+a shuffle.  The vocabulary is at most ``k`` rows and is the only thing collected
+to the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NON_TOKEN_PATTERN, tokenize, words
@@ -85,19 +84,22 @@ class Vocabulary:
         return frame.withColumn("idf", F.log10(F.lit(float(self.n_docs)) / F.col("doc_count")))
 
 
+def vocabulary_tokens(doc_words: DataFrame, id_col: str, vocab: Vocabulary, words_col: str = "words") -> DataFrame:
+    """``(id, _hits)``: the vocabulary tokens of each document that has any, repeats kept."""
+    hits = F.filter(words_col, lambda word: word.isin(list(vocab.words)))
+    return doc_words.select(id_col, hits.alias("_hits")).where(F.size("_hits") > 0)
+
+
+def _occurrences(word: Column) -> Column:
+    return F.size("_hits") - F.size(F.array_remove("_hits", word))
+
+
 def term_frequency(doc_words: DataFrame, id_col: str, vocab: Vocabulary,
                    words_col: str = "words") -> DataFrame:
-    """``(id, word, tf)`` for each document and vocabulary word it contains.
-
-    The vocabulary filter is a literal set applied right after the explode,
-    and the (document, word) counts are aggregated within each task before
-    they are exchanged, so only small count rows move.
-    """
-    hits = (doc_words.select(id_col, F.explode(F.col(words_col)).alias("word"))
-            .where(F.col("word").isin(list(vocab.words))))
-    counts = hits.groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("c"))
-    total = F.sum("c").over(Window.partitionBy(id_col))
-    return counts.select(id_col, "word", (F.col("c") / total).alias("tf"))
+    """``(id, word, tf)`` for each document and vocabulary word it contains."""
+    found = (vocabulary_tokens(doc_words, id_col, vocab, words_col)
+             .select(id_col, "_hits", F.explode(F.array_distinct("_hits")).alias("word")))
+    return found.select(id_col, "word", (_occurrences(F.col("word")) / F.size("_hits")).alias("tf"))
 
 
 def tfidf_long(doc_words: DataFrame, id_col: str, vocab: Vocabulary,
@@ -109,15 +111,18 @@ def tfidf_long(doc_words: DataFrame, id_col: str, vocab: Vocabulary,
     return tf.join(idf, "word").select(id_col, "word", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
-def tfidf_vectors(tfidf: DataFrame, id_col: str, vocab: Vocabulary) -> DataFrame:
-    """``(id, weights)``: dense weights in vocabulary rank order, 0.0 where absent."""
-    spark = tfidf.sparkSession
-    ranks = F.broadcast(vocab.to_frame(spark).select("word", "rank"))
-    per_doc = (tfidf.join(ranks, "word")
-               .groupBy(id_col)
-               .agg(F.map_from_entries(F.collect_list(F.struct("rank", "tf_idf"))).alias("_m")))
-    dense = F.array(*[F.coalesce(F.col("_m")[F.lit(r)], F.lit(0.0)) for r in range(1, len(vocab.words) + 1)])
-    return per_doc.select(id_col, dense.alias("weights"))
+def word_count_vectors(doc_words: DataFrame, id_col: str, vocab: Vocabulary, words_col: str = "words") -> DataFrame:
+    """``(id, counts)``: how often a document has each vocabulary word, in rank order."""
+    counts = F.transform(F.array(*[F.lit(w) for w in vocab.words]).cast("array<string>"), lambda w: _occurrences(w).cast("double"))
+    return vocabulary_tokens(doc_words, id_col, vocab, words_col).select(id_col, counts.alias("counts"))
+
+
+def tfidf_vectors(doc_words: DataFrame, id_col: str, vocab: Vocabulary, words_col: str = "words") -> DataFrame:
+    """``(id, weights)``: dense TF-IDF weights in vocabulary rank order, 0.0 where absent."""
+    terms = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(x).alias("idf")) for w, x in zip(vocab.words, vocab.idf())])
+    terms = terms.cast("array<struct<word:string,idf:double>>")
+    weights = F.transform(terms, lambda t: _occurrences(t["word"]) / F.size("_hits") * t["idf"])
+    return vocabulary_tokens(doc_words, id_col, vocab, words_col).select(id_col, weights.alias("weights"))
 
 
 def tfidf_matrix(vectors: DataFrame, id_col: str, vocab: Vocabulary) -> DataFrame:
@@ -163,27 +168,16 @@ def duplicate_groups(doc_words: DataFrame, id_col: str, words_col: str = "words"
     return keyed.join(groups, "_text").select(id_col, "group_id", "group_size")
 
 
-def approximate_vocabulary(doc_words: DataFrame, id_col: str, k: int = VOCABULARY_SIZE,
-                           error: float = 0.001, sigmas: float = 6.0,
+def approximate_vocabulary(doc_words: DataFrame, k: int = VOCABULARY_SIZE, tracked: int = 250_000,
                            words_col: str = "words") -> DataFrame:
     """``(word, doc_count_est)``: approximate top-``k`` words by document count.
 
-    Document counts are estimated from a Bernoulli sample of documents chosen
-    by a hash of the document key (so the sample does not depend on
-    partitioning) and scaled up.  The sampling rate is the smallest one whose
-    standard error keeps every estimate within ``error * N`` at ``sigmas``
-    standard deviations; on corpora too small to benefit, every document is
-    used and the counts are exact.
+    A frequent-items sketch reads the distinct words of every document.  Each task
+    keeps about ``tracked`` words at most, and only sketches are exchanged.  Counts
+    are exact up to ``tracked`` different words.  Beyond that they are off by at most
+    7 in a million (for the default) of all counted words, that is by 0.1% of the
+    documents if these have 150 different words on average.
     """
-    n_docs = doc_words.count()
-    if n_docs == 0:
-        return doc_words.sparkSession.createDataFrame([], "word string, doc_count_est bigint")
-    # Var(estimate) <= N / (4 p); require sigmas * sqrt(N / (4 p)) <= error * N.
-    rate = min(1.0, sigmas * sigmas / (4.0 * error * error * n_docs))
-    sample = doc_words
-    if rate < 1.0:
-        bucket = F.pmod(F.xxhash64(F.col(id_col), F.lit("vocabulary-sample")), F.lit(1 << 30))
-        sample = doc_words.where(bucket < F.lit(int(rate * (1 << 30))))
-    freq = doc_frequency(sample, words_col)
-    est = freq.select("word", F.round(F.col("doc_count") / F.lit(rate)).cast("bigint").alias("doc_count_est"))
-    return est.orderBy(F.desc("doc_count_est"), F.asc("word")).limit(k)
+    found = doc_words.select(F.explode(F.array_distinct(F.col(words_col))).alias("word"))
+    top = found.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("word", "doc_count_est"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_tags
 from tessera.operators import tags as G
+from tessera.operators.ranking import with_running_total
 from tessera.sources.tables import catalog_table, read_table
 
 NAME = "artist_lastfm"
@@ -47,6 +48,27 @@ def rank_top_tags(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return G.rank_entities(carrying, NAME, LISTENERS)
 
 
+def rank_top_tags_by_k(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1, 3, 10)) -> DataFrame:
+    """``(k, rank, artist_lastfm, max_l)``: the ranking of :func:`rank_top_tags` for several numbers of top tags.
+
+    A row counts for every ``k`` above the place of its most used tag, so one pass
+    serves all of them.  Places in the ranking come from running totals over bounded
+    ranges of listener counts; no task sorts a whole ranking.
+    """
+    artists = read_table(spark, root, "artists").select(NAME, TAGS, LISTENERS).where(F.col(TAGS).isNotNull())
+    top = [r["tag"] for r in G.top_tags(G.tag_counts(artists, TAGS), max(sizes)).collect()]
+    place = F.coalesce(*[F.when(F.array_contains("_tags", tag), i) for i, tag in enumerate(top)], F.lit(max(sizes)))
+    rows = artists.withColumn("_tags", split_tags(TAGS)).withColumn("_place", place)
+    wanted = F.filter(F.array(*[F.lit(k) for k in sizes]), lambda k: k > F.col("_place"))
+    best = (rows.select(F.explode(wanted).alias("k"), NAME, LISTENERS)
+            .groupBy("k", NAME).agg(F.max(LISTENERS).alias("max_l")))
+    # A thousandth of a doubling of the listeners; unknown counts come last.
+    span = F.coalesce(-F.floor(F.log2(F.col("max_l") + 1.0) * 1000), F.lit(1))
+    order = [F.desc_nulls_last("max_l"), F.asc_nulls_last(NAME)]
+    ranked = with_running_total(best.withColumn("_span", span), ["k"], "_span", order, F.lit(1), "_before")
+    return ranked.select("k", (F.col("_before") + 1).alias("rank"), NAME, "max_l")
+
+
 def explode_tags(spark: SparkSession, root: str) -> DataFrame:
     """``(artist_lastfm, listeners_lastfm, tag)``: one row per tag piece, empty pieces kept."""
     artists = read_table(spark, root, "artists").select(NAME, LISTENERS, TAGS)
@@ -113,6 +135,16 @@ rows_with_top AS (
 SELECT artist_lastfm, max(listeners_lastfm) AS max_l FROM rows_with_top GROUP BY artist_lastfm
 """
 
+RANK_TOP_TAGS_BY_K_SQL = _TAGS_CTE + """
+, top AS (SELECT tag, row_number() OVER (ORDER BY tag_count DESC, tag) AS place FROM counts),
+best AS (
+  SELECT k, artist_lastfm, max(listeners_lastfm) AS max_l
+  FROM occ JOIN top USING (tag) JOIN (VALUES (1), (3), (10)) sizes(k) ON place <= k GROUP BY ALL
+)
+SELECT k, row_number() OVER (PARTITION BY k ORDER BY max_l DESC NULLS LAST, artist_lastfm NULLS LAST) AS rank,
+       artist_lastfm, max_l FROM best
+"""
+
 EXPLODE_TAGS_SQL = _TAGS_CTE + "SELECT artist_lastfm, listeners_lastfm, tag FROM pieces"
 
 TAG_COUNTS_SQL = _TAGS_CTE + "SELECT tag, tag_count FROM counts"

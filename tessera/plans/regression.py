@@ -25,15 +25,16 @@ TRUE_WEIGHTS = (1.5, 0.3, -0.7)
 MODELS_PER_PASS = 64
 
 
-def distinct_samples(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "samples").dropDuplicates(["sample_id"])
+def distinct_samples(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """One row per sample; repeats are copies, so the split is picked before they are dropped."""
+    samples = read_table(spark, root, "samples")
+    if split is not None:
+        samples = samples.where(F.col("split") == split)
+    return samples.dropDuplicates(["sample_id"])
 
 
 def usable_samples(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
-    df = distinct_samples(spark, root)
-    if split is not None:
-        df = df.where(F.col("split") == split)
-    return L.usable(df, FEATURES, LABEL, DIM)
+    return L.usable(distinct_samples(spark, root, split), FEATURES, LABEL, DIM)
 
 
 def saved_weights(spark: SparkSession, root: str, model_id: str) -> list[float]:
@@ -139,8 +140,8 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     loaded = L.LinearRegressionModel.read().session(fresh).load(path)
     if loaded.getLearningRate() != 1e-6 or loaded.getNumIterations() != 100:
         raise AssertionError("reloaded model lost its settings")
-    validation = L.usable(fresh.read.parquet(f"{root.rstrip('/')}/samples.parquet").dropDuplicates(["sample_id"])
-                          .where(F.col("split") == "validation"), FEATURES, LABEL, DIM)
+    validation = L.usable(fresh.read.parquet(f"{root.rstrip('/')}/samples.parquet")
+                          .where(F.col("split") == "validation").dropDuplicates(["sample_id"]), FEATURES, LABEL, DIM)
     return loaded.transform(validation).select("sample_id", "prediction")
 
 
@@ -167,6 +168,26 @@ def loss_trace(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "iteration int, loss double, weights array<double>")
 
 
+def gd_loss_trace(spark: SparkSession, root: str) -> DataFrame:
+    """``(updates, loss, weights)`` every ten updates of gradient descent at the default rate."""
+    train = usable_samples(spark, root, "train")
+    path = L.gd_path(L.moments(train, FEATURES, LABEL, DIM), 1e-6, 99)
+    marks = [*range(0, 99, 10), 99]
+    _, losses = L.mean_squared_errors(train, FEATURES, LABEL, [path[i] for i in marks])
+    rows = [(i, loss, [float(v) for v in path[i]]) for i, loss in zip(marks, losses)]
+    return spark.createDataFrame(rows, "updates int, loss double, weights array<double>")
+
+
+def pinv_early_stop(spark: SparkSession, root: str, rates=(0.001, 0.01, 2.5)) -> DataFrame:
+    """``(learning_rate, updates, loss, weights)``: pseudo-inverse runs that end once their training loss rises."""
+    train = usable_samples(spark, root, "train")
+    m = L.moments(train, FEATURES, LABEL, DIM)
+    runs = [L.until_worse(m, L.pinv_path(m, rate, 1001)) for rate in rates]
+    _, losses = L.mean_squared_errors(train, FEATURES, LABEL, [run[-1] for run in runs])
+    rows = [(float(rate), len(run) - 1, loss, [float(v) for v in run[-1]]) for rate, run, loss in zip(rates, runs, losses)]
+    return spark.createDataFrame(rows, "learning_rate double, updates int, loss double, weights array<double>")
+
+
 def rate_search(spark: SparkSession, root: str, rates=(1e-6, 1e-5, 1e-4)) -> DataFrame:
     """``(learning_rate, weights, mse)``: 99 gradient updates per rate, validation error."""
     m = train_moments(spark, root)

@@ -9,17 +9,19 @@ folder once and reuse them; later exchanges move only word counts.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import any_equal
 from tessera.operators import text as T
-from tessera.operators.lsh import RandomHyperplaneLSHModel
+from tessera.operators.lsh import RandomHyperplaneLSH, RandomHyperplaneLSHModel
 from tessera.operators.similarity import sparse_self_join
 from tessera.operators.dedup import latest_by_key, merge_latest
 from tessera.session import checkpointed, scratch_path
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.tables import read_table
+from tessera.streaming import snapshots
 
 KEY = "review_id"
 VERSION = "ingested_at"
@@ -47,17 +49,25 @@ def corpus(spark: SparkSession, root: str) -> tuple[DataFrame, T.Vocabulary]:
 
 # -- jobs -------------------------------------------------------------------
 
-def latest_versions(spark: SparkSession, root: str) -> DataFrame:
+def upsert_reviews(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
+    """Merge deliveries into the stored current-reviews table and return its new state.
+
+    An older version never replaces a newer one, in whatever order deliveries come.
+    Each call commits a new snapshot of the table, so readers never see half a merge
+    and a call that failed can be repeated.
+    """
+    version = snapshots.latest_version(spark, table)
+    current = snapshots.read_latest(spark, table, REVIEW_SCHEMA)
+    snapshots.commit(spark, table, 0 if version is None else version + 1, merge_latest(current, deliveries, KEY, VERSION))
+    return snapshots.read_latest(spark, table, REVIEW_SCHEMA)
+
+
+def latest_versions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Current-reviews table: every delivery upserted by review_id, newest version kept.
 
-    The merged table is written to the shared folder and read back, so later
-    jobs (and a restarted run) start from a materialized table.
+    ``table`` is the folder of the stored table; without it, a new table is made.
     """
-    deliveries = read_table(spark, root, "reviews").select(*REVIEW_COLUMNS)
-    empty = spark.createDataFrame([], REVIEW_SCHEMA)
-    path = scratch_path(spark, "current_reviews")
-    merge_latest(empty, deliveries, KEY, VERSION).write.parquet(path)
-    return spark.read.parquet(path)
+    return upsert_reviews(spark, read_table(spark, root, "reviews"), table or scratch_path(spark, "current_reviews"))
 
 
 def tokenize_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +92,8 @@ def vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def idf(spark: SparkSession, root: str) -> DataFrame:
     """``(word, idf)`` for the vocabulary, idf = log10(N / doc_count)."""
-    _, vocab = corpus(spark, root)
-    return vocab.to_frame(spark).select("word", "idf")
+    n_docs = read_table(spark, root, "reviews").select(KEY).distinct().count()
+    return vocabulary(spark, root).select("word", F.log10(F.lit(float(n_docs)) / F.col("doc_count")).alias("idf"))
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -101,14 +111,13 @@ def tfidf_long(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     """``(review_id, weights)``: 100 weights in vocabulary rank order."""
     docs, vocab = corpus(spark, root)
-    return T.tfidf_vectors(T.tfidf_long(docs, KEY, vocab), KEY, vocab)
+    return T.tfidf_vectors(docs, KEY, vocab)
 
 
 def tfidf_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One row per review with a vocabulary word, one double column per word."""
     docs, vocab = corpus(spark, root)
-    vectors = T.tfidf_vectors(T.tfidf_long(docs, KEY, vocab), KEY, vocab)
-    return T.tfidf_matrix(vectors, KEY, vocab)
+    return T.tfidf_matrix(T.tfidf_vectors(docs, KEY, vocab), KEY, vocab)
 
 
 def top_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +155,7 @@ def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> D
     is expanded into all its pairs.
     """
     docs, vocab = corpus(spark, root)
-    vectors = T.tfidf_vectors(T.tfidf_long(docs, KEY, vocab), KEY, vocab)
+    vectors = T.tfidf_vectors(docs, KEY, vocab)
     planes = [[float(v) for v in r["plane"]] for r in
               read_table(spark, root, "lsh_planes").where(F.col("model_id") == "review_terms_8")
               .dropDuplicates(["table_id"]).orderBy("table_id").collect()]
@@ -163,8 +172,18 @@ def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> D
 
 def vocabulary_approx(spark: SparkSession, root: str) -> DataFrame:
     """``(word, doc_count_est)``: approximate 100 most widespread words."""
-    docs = current_words(spark, root)
-    return T.approximate_vocabulary(docs, KEY)
+    deliveries = read_table(spark, root, "reviews").select(KEY, VERSION, "review")
+    return T.approximate_vocabulary(T.document_words(current_reviews_frame(deliveries), KEY, "review"))
+
+
+def hash_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(review_id, signature)``: reviews hashed by their vocabulary word counts, on eight seed-0 planes."""
+    docs, vocab = corpus(spark, root)
+    counts = T.word_count_vectors(docs, KEY, vocab).select(KEY, array_to_vector("counts").alias("counts"))
+    if not vocab.words:
+        return counts.select(KEY, F.array().cast("array<int>").alias("signature"))
+    lsh = RandomHyperplaneLSH(inputCol="counts", outputCol="signature", numHashTables=8, seed=0)
+    return lsh.fit(counts).transform(counts).select(KEY, "signature")
 
 
 def csv_tfidf(spark: SparkSession, root: str) -> DataFrame:

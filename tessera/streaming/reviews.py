@@ -1,9 +1,9 @@
-"""Streaming upsert of review deliveries, with word counts and TF-IDF kept current.
+"""Streaming upsert of review deliveries, with word counts, hotel figures and TF-IDF kept current.
 
 Deliveries are read as a file stream and grouped by ``review_id`` in a
 stateful operator (``applyInPandasWithState``).  The state of a review is the
-``ingested_at`` of its current version and, where counts are kept, its distinct words;
-it lives in the checkpoint, so it survives restarts.  A delivery is applied
+``ingested_at``, hotel and rating of its current version and, where word counts are
+kept, its distinct words; it lives in the checkpoint, so it survives restarts.  A delivery is applied
 only when it is newer than the state, so re-deliveries and late older
 versions never replace a newer row, whatever the batch boundaries.  Each
 micro-batch therefore costs in proportion to the batch, not to the table.
@@ -17,6 +17,7 @@ batch also
   and withdraws those of the version it replaces (from the state); words
   whose count drops to 0 vanish.  The counts table is as large as the
   vocabulary of the corpus and is kept as versioned snapshots;
+* updates reviews and ratings per hotel in the same way;
 * republishes the TF-IDF weights of all current reviews (the vocabulary and
   N depend on every review, so they are recomputed).
 """
@@ -43,9 +44,11 @@ REVIEW_SCHEMA = ("review_id bigint, hotel_id bigint, rating int, review string,
                  "posted_at timestamp, ingested_at timestamp")
 TIMES = ("posted_at", "ingested_at")
 # Python sees times as microseconds since 1970, which no session time zone can shift.
-APPLIED_SCHEMA = REVIEW_SCHEMA.replace("timestamp", "bigint") + ", _at bigint, _words array<string>, _old_words array<string>"
-STATE_SCHEMA = "at bigint, words array<string>"
+APPLIED_SCHEMA = REVIEW_SCHEMA.replace("timestamp", "bigint") + ", _at bigint, _words array<string>, " \
+    "_old_words array<string>, _old_hotel_id bigint, _old_rating int"
+STATE_SCHEMA = "at bigint, hotel_id bigint, rating int, words array<string>"
 COUNT_SCHEMA = "word string, doc_count bigint"
+HOTEL_SCHEMA = "hotel_id bigint, reviews bigint, ratings bigint, stars bigint"
 TFIDF_SCHEMA = "review_id bigint, word string, tf_idf double"
 
 
@@ -68,16 +71,18 @@ def newer_version_step():
                 newest = best
         if newest is None:
             return
-        old_words = None
+        old_hotel, old_rating, old_words = None, None, None
         if state.exists:
-            at, old_words = state.get
+            at, old_hotel, old_rating, old_words = state.get
             if newest["_at"] <= at:
                 return
         new_words = [] if newest["_words"] is None else list(newest["_words"])
-        state.update((int(newest["_at"]), new_words))
+        hotel, rating = (None if pd.isna(newest[c]) else int(newest[c]) for c in ("hotel_id", "rating"))
+        state.update((int(newest["_at"]), hotel, rating, new_words))
         row = {c: [newest[c]] for c in columns}
         row.update({"_at": [int(newest["_at"])], "_words": [new_words],
-                    "_old_words": [None if old_words is None else list(old_words)]})
+                    "_old_words": [None if old_words is None else list(old_words)],
+                    "_old_hotel_id": [old_hotel], "_old_rating": [old_rating]})
         yield pd.DataFrame(row)
     return step
 
@@ -99,7 +104,15 @@ def _batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={int(batch_id)}"
 
 
-def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None = None):
+def _hotel_figures(applied: DataFrame, hotel: str, rating: str, sign: int) -> DataFrame:
+    """What applied versions add to (or, with ``sign`` -1, withdraw from) the figures of their hotels."""
+    return applied.where(F.col(hotel).isNotNull()).select(
+        F.col(hotel).alias("hotel_id"), F.lit(sign).alias("reviews"),
+        (F.col(rating).isNotNull().cast("int") * sign).alias("ratings"),
+        (F.coalesce(rating, F.lit(0)) * sign).alias("stars"))
+
+
+def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None = None, hotels: str | None = None):
     """``foreachBatch`` function writing one micro-batch of applied versions."""
     def process(applied: DataFrame, batch_id: int) -> None:
         spark = applied.sparkSession
@@ -114,6 +127,12 @@ def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None =
                       .groupBy("word").agg(F.sum("delta").cast("bigint").alias("doc_count"))
                       .where(F.col("doc_count") > 0))
             snapshots.commit(spark, doc_counts, batch_id, merged)
+        if hotels is not None:
+            figures = (snapshots.read_latest(spark, hotels, HOTEL_SCHEMA, before=batch_id)
+                       .unionByName(_hotel_figures(applied, "hotel_id", "rating", 1))
+                       .unionByName(_hotel_figures(applied, "_old_hotel_id", "_old_rating", -1)))
+            sums = [F.sum(c).alias(c) for c in ("reviews", "ratings", "stars")]
+            snapshots.commit(spark, hotels, batch_id, figures.groupBy("hotel_id").agg(*sums).where("reviews > 0"))
         if tfidf is not None:
             docs = checkpointed(T.document_words(current_reviews(spark, table), KEY, "review"))
             vocab = T.Vocabulary.from_words(docs)
@@ -124,11 +143,14 @@ def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None =
 
 def start(spark: SparkSession, source: str, table: str, checkpoint: str,
           doc_counts: str | None = None, tfidf: str | None = None,
-          files_per_batch: int = 1) -> StreamingQuery:
-    """Stream the Parquet deliveries in ``source`` into the current-reviews table."""
+          files_per_batch: int = 1, hotels: str | None = None) -> StreamingQuery:
+    """Stream the Parquet deliveries in ``source`` into the current-reviews table.
+
+    ``doc_counts``, ``tfidf`` and ``hotels`` are folders of further tables to keep current.
+    """
     stream = (spark.readStream.schema(REVIEW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    return (applied_versions(stream, doc_counts is not None).writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf))
+    return (applied_versions(stream, doc_counts is not None).writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf, hotels))
             .option("checkpointLocation", checkpoint).start())
 
 
@@ -145,5 +167,12 @@ def current_doc_counts(spark: SparkSession, doc_counts: str) -> DataFrame:
     return snapshots.read_latest(spark, doc_counts, COUNT_SCHEMA)
 
 
+def current_hotel_counts(spark: SparkSession, hotels: str) -> DataFrame:
+    """``(hotel_id, reviews, mean_rating)``; the mean is null where no review has a rating."""
+    figures = snapshots.read_latest(spark, hotels, HOTEL_SCHEMA)
+    mean = F.when(F.col("ratings") > 0, F.col("stars") / F.col("ratings"))
+    return figures.select("hotel_id", "reviews", mean.alias("mean_rating"))
+
+
 def current_tfidf(spark: SparkSession, tfidf: str) -> DataFrame:
     return snapshots.read_latest(spark, tfidf, TFIDF_SCHEMA)

@@ -26,6 +26,7 @@ CASES = [
     (artists.top_tag, artists.TOP_TAG_SQL),
     (artists.rank_by_listeners, artists.RANK_BY_LISTENERS_SQL),
     (artists.rank_top_tags, artists.RANK_TOP_TAGS_SQL),
+    (artists.rank_top_tags_by_k, artists.RANK_TOP_TAGS_BY_K_SQL),
     (artists.explode_tags, artists.EXPLODE_TAGS_SQL),
     (artists.tag_counts, artists.TAG_COUNTS_SQL),
     (artists.tag_top_artists, artists.TAG_TOP_ARTISTS_SQL),

@@ -34,6 +34,12 @@ def test_one_pinv_update(tiny):
     assert np.allclose(L.pinv_path(m, 0.5, 1)[-1], [2, 3.5, -1])
 
 
+def test_runs_end_once_the_loss_rises(tiny):
+    m = L.moments(tiny, "features", "target", 3)
+    assert len(L.until_worse(m, L.pinv_path(m, 0.01, 50))) == 51
+    assert len(L.until_worse(m, L.gd_path(m, 7.0, 50))) == 3
+
+
 def test_prediction_fixture(spark):
     model = L.LinearRegressionModel(coefficients=[2, 0.5, -0.6])
     df = spark.createDataFrame([([-2.0, -0.6, 1.6],), ([-1.4, 0.3, 1.8],), (None,), ([1.0, 2.0],),

@@ -1,5 +1,6 @@
 """Hand-computed cases for tag analytics and TF-IDF, built from small rows."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -149,13 +150,34 @@ def test_csv_round_trip_keeps_texts_whole(spark, tmp_path):
     assert back == dict(enumerate(texts))
 
 
-def test_sampled_vocabulary_is_deterministic_and_scaled(spark):
-    # Made-up documents for the test: word "w0" in every document, "w1" in every other one.
-    rows = [(i, "w0 w1" if i % 2 == 0 else "w0 x") for i in range(400)]
-    docs = spark.createDataFrame(rows, "id bigint, t string")
-    words = T.document_words(docs, "id", "t")
-    a = T.approximate_vocabulary(words.repartition(3), "id", k=2, error=0.05, sigmas=1.0).collect()
-    b = T.approximate_vocabulary(words.repartition(7), "id", k=2, error=0.05, sigmas=1.0).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    est = {r["word"]: r["doc_count_est"] for r in a}
-    assert est["w0"] == pytest.approx(400, rel=0.35)
+def test_approximate_vocabulary_reads_every_document(spark):
+    # Made-up documents for the test: word "w0" in every document, "w1" in every other one, the rest once.
+    rows = [(i, f"w0 w1 x{i}" if i % 2 == 0 else f"w0 x{i} x{i}") for i in range(400)]
+    words = T.document_words(spark.createDataFrame(rows, "id bigint, t string").repartition(7), "id", "t")
+    assert [tuple(r) for r in T.approximate_vocabulary(words, k=2).collect()] == [("w0", 400), ("w1", 200)]
+    assert T.approximate_vocabulary(words.limit(0)).count() == 0
+
+
+def test_dense_weights_equal_the_long_ones(spark):
+    # Made-up documents for the test.
+    texts = ["sea view sea", "view", "?!", None, "pool " * 3000 + "sea"]
+    words = T.document_words(spark.createDataFrame(list(enumerate(texts)), "id bigint, t string"), "id", "t")
+    vocab = T.Vocabulary.from_words(words, 2)
+    assert vocab.words == ("sea", "view")
+    counts = {r["id"]: r["counts"] for r in T.word_count_vectors(words, "id", vocab).collect()}
+    assert counts == {0: [2, 1], 1: [0, 1], 4: [1, 0]}
+    long = {(r["id"], r["word"]): r["tf_idf"] for r in T.tfidf_long(words, "id", vocab).collect()}
+    for row in T.tfidf_vectors(words, "id", vocab).collect():
+        assert row["weights"] == pytest.approx([long.get((row["id"], w), 0.0) for w in vocab.words])
+    nothing = words.limit(0)
+    assert T.tfidf_vectors(nothing, "id", T.Vocabulary.from_words(nothing)).count() == 0
+
+
+def test_stored_reviews_keep_the_newer_version(spark, tmp_path):
+    from tessera.plans.reviews import REVIEW_SCHEMA, upsert_reviews
+    # Made-up deliveries for the test: the older version comes in a later call.
+    table, first, second = str(tmp_path / "current"), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    upsert_reviews(spark, spark.createDataFrame([(1, 1, 5, "new", first, second)], REVIEW_SCHEMA), table)
+    late = spark.createDataFrame([(1, 1, 2, "old", first, first), (2, 1, None, "other", first, first)], REVIEW_SCHEMA)
+    stored = upsert_reviews(spark, late, table)
+    assert {r["review_id"]: r["review"] for r in stored.collect()} == {1: "new", 2: "other"}
