@@ -1,5 +1,6 @@
 """Operators on small rows made up for the tests, odd ones included, against plain definitions."""
 
+import math
 import os
 
 import pytest
@@ -125,11 +126,51 @@ def test_language_scores_are_probabilities_and_prefer_known_text(spark, docs):
     scores = {r.doc_id: r for r in out}
     assert len(out) == len(ROWS) and scores[4].n_tokens == 1 and scores[1].n_known == scores[1].n_tokens
     assert scores[1].score / len(PROSE) > scores[None].score / len(LONG)
-    trie = language_model.fit_trie(docs)
-    assert abs((10.0 ** trie.logs).sum(axis=1) - 1).max() < 1e-4
+    model = language_model.ContextModel(docs)
+    known = model.seen_grams().select(F.shiftright("value", 8).alias("context"))
+    # Every longest context of the corpus, and the same ones with older bytes that it doesn't have.
+    contexts = known.union(known.select(F.col("context").bitwiseAND(0xFFFFFF) + (1 << 32))).union(known.select(F.col("context").bitwiseAND(0xFF))).distinct()
+    grams = contexts.select(F.explode(F.sequence(F.col("context") * 256, F.col("context") * 256 + 255)).alias("value"))
+    sums = model.logs(grams).groupBy(F.shiftright("value", 8)).agg(F.sum(F.pow(F.lit(10.0), "log")).alias("sum"), F.count("*").alias("n")).collect()
+    assert all(abs(r.sum - 1) < 1e-4 and r.n == 256 for r in sums) and len(sums) == contexts.count()
     assert language_model.score_texts(docs.limit(0), docs.limit(0), ["doc_id"]).count() == 0
 
 
+def partial_matching(learnt, text, order=5):
+    """Log10 probability of a text, by the definition."""
+    seen = {}
+    mark = lambda x: b"\xfe" * order + x.lower().encode() + b"\xff"
+    for data in map(mark, learnt):
+        for i in range(order, len(data)):
+            for n in range(order + 1):
+                follow = seen.setdefault(data[i - n:i], {})
+                follow[data[i]] = follow.get(data[i], 0) + 1
+    data, log = mark(text), 0.0
+    for i in range(order, len(data)):
+        out = set()
+        for n in range(order, -1, -1):
+            follow = {k: v for k, v in seen.get(data[i - n:i], {}).items() if k not in out}
+            if follow:
+                whole = sum(follow.values()) + len(follow)
+                log += math.log10(follow.get(data[i], len(follow)) / whole)
+                if data[i] in follow:
+                    break
+                out |= set(follow)
+        else:
+            log -= math.log10(256 - len(out))
+    return log
+
+
+@pytest.mark.parametrize("frequent", [1 << 22, 1])
+def test_language_scores_use_every_context_however_rare(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", frequent)
+    learnt = [LONG, PROSE, "El río creció en primavera.", ""]
+    texts = [*learnt[1:], "El río creció en otoño.", "The old river \x00 日本"]
+    table = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = {r.doc_id: r.score for r in language_model.score_texts(table(texts), table(learnt), ["doc_id"]).collect()}
+    assert [out[i] for i in range(len(texts))] == pytest.approx([partial_matching(learnt, x) for x in texts], rel=1e-5)
+
+
 def test_quality_scores_hold_on_unseen_texts(spark):
     good = [(i, f"The {w} went home, and the {w} slept well that night.", 1) for i, w in enumerate(["cat", "dog", "man", "fox"] * 30)]
     bad = [(200 + i, f"BUY {w}!! NOW!! $$$ {w}!! ###", 0) for i, w in enumerate(["GOLD", "CARS", "PILLS"] * 40)]
