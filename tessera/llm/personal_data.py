@@ -166,12 +166,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind in brackets; overlapping spans become one, of the first one's kind."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def replace(state: Column, span: Column) -> Column:
-        return F.when(span["start"] < state["at"], state).otherwise(F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(
+        merged = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts"))
+        return F.when(span["start"] < state["at"], merged).otherwise(F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(
             F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))).alias("parts")))
     rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.char_length(text)))
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, replace, rest))

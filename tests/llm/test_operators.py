@@ -87,6 +87,13 @@ def test_personal_data_is_found_and_hidden(spark):
         "mail [EMAIL] now", "from [IP] to 999.1.1.1", "card [CARD]", "[PHONE]", "call [PHONE]", "on 2024-01-05 at home", "", None]
 
 
+def test_overlapping_personal_data_is_hidden_whole(spark):
+    # Invented contact data.
+    rows = spark.createDataFrame([("call +1 (415) 555-0100 24help@firm.example now",)], "text string")
+    hidden = rows.select(personal_data.redact(F.col("text"), personal_data.strict_spans(F.col("text"))).alias("hidden"))
+    assert hidden.first().hidden == "call [PHONE] now"
+
+
 def test_fingerprints_estimate_weighted_similarity(docs):
     out = fingerprints.fingerprint_texts(docs.select("doc_id", "text"), samples=64).collect()
     prints = {r.doc_id: r.fingerprint for r in out}
