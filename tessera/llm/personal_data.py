@@ -31,22 +31,41 @@ CARD = r"(?=[0-9][ -]?[0-9])[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LOOSE_EMAIL = (rf"(?<!{_LOCAL})[A-Za-z0-9._%+-]{{1,64}}+ ?(?:\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]{{1,63}}+"
                r" ?(?:\(dot\)|\[dot\]|\bdot\b|\.) ?[A-Za-z]{2,12}\b")
-LOOSE_NUMBER = r"(?<![0-9A-Za-z.,$+/-])\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,5}(?![0-9A-Za-z])"
+# Any run of 7 to 19 digits, however grouped; the trees tell phone numbers from dates, prices and ids.
+LOOSE_NUMBER = r"(?<![0-9A-Za-z])(?<![0-9][.,/-])\+?\(?[0-9](?:\)?[ ./-]{0,3}\(?[0-9]){6,18}(?![0-9A-Za-z])"
+AMERICAN = r"^(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}$"
+YEAR = r"(?<![0-9])(?:1[89]|20)[0-9]{2}(?![0-9])"
+MONEY = r"(?:[$€£¥]|\b(?:USD|EUR|GBP)) ?$"
 CONTACT_WORDS = r"(?i)\b(?:call|phone|tel|telephone|mobile|cell|fax|dial|reach|contact|write|mail|e-mail|email|whatsapp)\b"
 CARD_WORDS = r"(?i)\b(?:card|visa|mastercard|amex|credit|debit|payment)\b"
 OTHER_WORDS = r"(?i)\b(?:order|invoice|isbn|version|id|no|number|date|page|pages|serial|build|code|from|years?|score|ref)\b"
 
 # Invented examples: words before a span, its format (# is a digit), and whether it is personal data.
+_CONTACTS = ("please call ", "my phone: ", "tel. ", "you can reach me on ", "mobile ", "fax ")
+_CARDS = ("card ", "paid by visa ", "my credit card is ")
+_NEUTRAL = ("and then ", "he said ", "values ", "there were ")
+_OTHERS = ("order no ", "invoice ", "isbn ", "version ", "ref ", "pages ", "from ", "serial number ")
+_PRICES = ("now only $", "call now and pay € ", "it cost $")
+# Formats that show a phone number by themselves, and those that need the words before them.
+_PHONES = ("(###) ###-####", "###-###-####", "0### ######", "0#### ######", "0## #######", "(0##) #######", "0###/######")
+_BARE_PHONES = ("###.###.####", "### ### ####", "#### ######", "### ### ## ##", "###-####", "### ####", "#### ####", "##########", "0##########",
+                "0# ## ## ## ##", "## ## ## ##", "+## #######", "+### ### ####")
+_CARD_NUMBERS = ("#### #### #### ####", "####-####-####-####", "#### ###### #####", "################")
+_NO_NUMBERS = ("20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-19##", "19## - 20##", "20##-0#-1# 1#", "20##0#1#", "###-#-###-#####-#", "#.########",
+               "##.######", "##-## ##-##", "# # # # # # # #", "###.###.###.###")
+_WRITING = ("write to ", "my mail is ", "contact ", "email ")
+_ADDRESSES = ("anna.b## (at) mail (dot) com", "user## at example dot org", "jo## [at] site.net", "info at firm dot com")
+_NO_ADDRESSES = ("## at noon. The", "me at nine. Then", "them at home. We", "there at lunch. And")
 EXAMPLES = (
-    ("please call ", "(###) ###-####", 1), ("my phone: ", "###-###-####", 1), ("tel. ", "###.###.####", 1),
-    ("you can reach me on ", "### ### ####", 1), ("mobile ", "#### ######", 1), ("fax ", "### ### ## ##", 1),
-    ("and then ", "(###) ###-####", 1), ("he said ", "###-###-####", 1), ("card ", "#### #### #### ####", 1),
-    ("paid by visa ", "####-####-####-####", 1), ("write to ", "anna.b## (at) mail (dot) com", 1),
-    ("my mail is ", "user## at example dot org", 1), ("contact ", "jo## [at] site.net", 1),
-    ("on the ", "####-##-##", 0), ("dated ", "##.##.####", 0), ("from ", "#### - #### - ####", 0), ("isbn ", "###-#-###-#####-#", 0),
-    ("order no ", "####-####-##", 0), ("version ", "##.##.##", 0), ("score ", "##-## ##-##", 0), ("pages ", "##-## ###-###", 0),
-    ("numbers ", "## ## ## ##", 0), ("values ", "### ### ###", 0), ("invoice ", "###-###-####", 0), ("ref ", "#### #### #### ####", 0),
-    ("we met ", "## at noon. The", 0), ("it opens ", "at nine. Then", 0), ("look ", "at home. We", 0), ("he was ", "there at lunch. And", 0))
+    *((before, number, 1) for before in _CONTACTS for number in _PHONES + _BARE_PHONES),
+    *((before, number, 1) for before in _NEUTRAL for number in _PHONES),
+    *((before, number, 0) for before in _NEUTRAL for number in _BARE_PHONES + _CARD_NUMBERS),
+    *((before, number, 0) for before in _OTHERS for number in _PHONES + _BARE_PHONES + _CARD_NUMBERS),
+    *((before, number, 1) for before in _CARDS for number in _CARD_NUMBERS),
+    *((before, number, 0) for before in _CONTACTS + _CARDS + _NEUTRAL + _OTHERS for number in _NO_NUMBERS),
+    *((before, number, 0) for before in _PRICES for number in ("#######", "########", "##########", "### ### ###")),
+    *((before, address, 1) for before in _WRITING + _NEUTRAL for address in _ADDRESSES),
+    *((before, words, 0) for before in _WRITING + _NEUTRAL + _OTHERS for words in _NO_ADDRESSES))
 
 
 def _digits(text: Column) -> Column:
@@ -99,7 +118,8 @@ def proposals(text: Column) -> Column:
             first = F.char_length(F.regexp_extract(m["text"], "([0-9]+)", 1))
             marked = m["text"].rlike(r"\((?:at|dot)\)|\[(?:at|dot)\]|(?i) dot ")
             figures = [F.lit(is_email), digits, groups, first, last, m["text"].contains("("), m["text"].contains("-"), m["text"].contains("."), marked,
-                       before.rlike(CONTACT_WORDS), before.rlike(CARD_WORDS), before.rlike(OTHER_WORDS), F.call_function("luhn_check", _digits(m["text"]))]
+                       before.rlike(CONTACT_WORDS), before.rlike(CARD_WORDS), before.rlike(OTHER_WORDS), F.call_function("luhn_check", _digits(m["text"])),
+                       m["text"].rlike(YEAR), m["text"].rlike(AMERICAN), m["text"].rlike(r"^\(?0"), before.rlike(MONEY)]
             kind = F.lit(0) if is_email else F.when(digits >= 13, 2).otherwise(3)
             return F.struct(m["start"].alias("start"), kind.alias("kind"), m["end"].alias("end"),
                             F.array(*[F.coalesce(x.cast("double"), F.lit(0.0)) for x in figures]).alias("features"))
@@ -138,7 +158,7 @@ def fit_span_model(spark: SparkSession, copies: int = 40, precision: float = 0.9
         "text", F.concat(F.lit("It was so. "), "before", F.array_join(F.transform(F.split("format", ""), digits), ""), F.lit(" and more")))
     rows = rows.select("label", "copy", F.explode(proposals(F.col("text"))).alias("p")).select(
         F.col("label").cast("double"), "copy", "p.kind", array_to_vector("p.features").alias("features")).cache()
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(rows.where("copy % 4 != 0"))
+    model = GBTClassifier(maxIter=10, maxDepth=5, seed=1).fit(rows.where("copy % 4 != 0"))
     trees = [(weight, tree._java_obj.rootNode()) for weight, tree in zip(model.treeWeights, model.trees)]
     margin = vector_to_array("rawPrediction")[1] / 2
     tried = model.transform(rows.where("copy % 4 = 0")).select("kind", "label", margin.alias("score")).collect()

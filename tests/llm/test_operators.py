@@ -87,6 +87,16 @@ def test_personal_data_is_found_and_hidden(spark):
         "mail [EMAIL] now", "from [IP] to 999.1.1.1", "card [CARD]", "[PHONE]", "call [PHONE]", "on 2024-01-05 at home", "", None]
 
 
+def test_phone_numbers_are_found_in_any_grouping(spark):
+    # Invented contact data.
+    personal = ["call me: 0170 123456", "phone 07700 900123", "tel 030 1234567", "reach us on 555-1234", "my mobile is 4155550100",
+                "phone: +45 1234567", "so 830-555-0100 is it", "write to jo at example dot org"]
+    others = ["call on 2024-01-05 at home", "born 1939-1945", "price $1234567", "order no 4155550100", "3.14159265", "write me at home. We"]
+    rows = spark.createDataFrame([(x,) for x in personal + others], "text string")
+    found = personal_data.find_personal_data(rows, personal_data.fit_span_model(spark)).collect()
+    assert {r.text for r in found if r.spans} == set(personal)
+
+
 def test_overlapping_personal_data_is_hidden_whole(spark):
     # Invented contact data.
     rows = spark.createDataFrame([("call +1 (415) 555-0100 24help@firm.example now",)], "text string")
