@@ -55,9 +55,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts with the SentencePiece model in the tokenizer folder."""
+    """Encode the texts with the SentencePiece model in the tokenizer folder, and decode them again."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
-        return docs.select("doc_id", "lang", "source", pieces.encode_pieces("text", model.read()).alias("ids"))
+        return pieces.encode_documents(docs, model.read()).select("doc_id", "lang", "source", "ids", "decoded_text")
 
 
 STAGES = [
