@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, line_rules, mixing, near_duplicates, personal_data, pieces, quality_model, sharding, web_archives
+from tessera.llm import (language_model, line_rules, mixing, near_duplicates, packing, personal_data, pieces, quality_model,
+                         sharding, web_archives, whitening)
 from tessera.llm.text import count_words, filled
 from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
@@ -98,3 +99,16 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [personal_data.count_spans(F.col("strict_spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_as_text(F.col("strict_spans")), 256).alias("base_sha256"),
                         personal_data.spans_as_text(F.col("spans")).alias("spans"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Places of all documents in sequences of 4,096 tokens, with a checksum of each piece's ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as tokenizer:
+        pieces_of_texts = packing.cut_texts(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer.read(), end=1)
+    # The texts are encoded once; only their pieces' figures are sorted into sequences.
+    return packing.pack_rows(checkpointed(pieces_of_texts.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
