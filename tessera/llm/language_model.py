@@ -29,6 +29,8 @@ FREQUENT = 100_000
 # Bytes that no UTF-8 text has, for the positions before a text and for its end.
 BEFORE, END = 0xFE, 0xFF
 GRAM_BITS = 8 * (ORDER + 1)
+# Bytes of text handled at a time.  A worker needs up to sixty times as much while it scores.
+COUNTED_BYTES, SCORED_BYTES = 2 << 20, 1 << 20
 
 
 def _grams(texts: list[str | None]) -> np.ndarray:
@@ -59,7 +61,7 @@ def _count(docs: DataFrame, text: str, values) -> DataFrame:
     """``value`` and ``seen`` over all texts; ``values`` turns a list of texts into an array of integers."""
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            for part in batches(batch, text, 16 << 20):
+            for part in batches(batch, text, COUNTED_BYTES):
                 found, seen = np.unique(values(part[text].to_pylist()), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(seen)], ["value", "seen"])
     return docs.select(text).mapInArrow(counted, "value long, seen long").groupBy("value").agg(F.sum("seen").alias("seen"))
@@ -161,7 +163,7 @@ def score_texts(docs: DataFrame, learnt: DataFrame, keys: list[str], text: str =
         values, logs = table.value
         hot_grams, hot_logs = hot.value
         for batch in parts:
-            for part in batches(batch, "_text"):
+            for part in batches(batch, "_text", SCORED_BYTES):
                 texts = part["_text"].to_pylist()
                 data = [(x or "").encode() for x in texts]
                 found, starts = word_hashes(np.frombuffer(b"\n".join([*data, b""]), np.uint8))
