@@ -18,6 +18,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -36,43 +38,61 @@ NEARLY, RATE = 0.003, 0.05
 # Times that the program is solved: for all pieces, then for those that rounding left.
 PASSES = 2
 Pattern = tuple[int, list[tuple[int, int]]]  # a number of equal sequences; the lengths in each, with their copies
-# Distinct words that a worker remembers, and the longest of them in characters.
-REMEMBERED, LONGEST_WORD = 1 << 18, 64
 RANK_BITS = 44
 
 
 # -- tokens -----------------------------------------------------------------------
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer whose tokens never hold blanks, remembering frequent words."""
+    """Encodes many texts at once by encoding each distinct word once.
+
+    The tokenizer must split texts at ASCII blanks and into runs of letters, digits and other
+    characters, ignore case, and mark the last token of each run.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of ids of each."""
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for runs of letters, which are encoded as one text and told apart by the last token of each."""
+        text = " ".join(runs.to_pylist())
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        # A letter may become several characters in lower case, and then breaks its run.
+        return (ids, np.diff(cuts, prepend=0)) if len(cuts) == len(runs) else self._each(runs)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         found = words.flatten().dictionary_encode()
-        distinct = found.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self.known]
-        fresh = {word: np.array(x.ids, np.uint32).tobytes()
-                 for word, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        ids = [fresh[word] if word in fresh else self.known[word] for word in distinct]
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known.clear()
-        self.known.update((word, x) for word, x in fresh.items() if len(word) <= LONGEST_WORD)
-
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(ids), np.uint32))
-        each = sizes[found.indices.to_numpy()] if len(found) else sizes[:0]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        counts = pc.list_value_length(words).to_numpy()
-        cuts = ends[np.concatenate([[0], np.cumsum(counts)])]
-        return lists.take(found.indices).flatten().to_numpy(), np.diff(cuts)
+        # Marks after a run of letters, and ASCII capitals in it, don't make another word.
+        run = pc.ascii_rtrim(found.dictionary, punctuation)
+        run = pc.if_else(pc.string_is_ascii(run), pc.ascii_lower(run), run)
+        plain = pc.utf8_is_alpha(run)
+        run = pc.if_else(plain, run, found.dictionary).dictionary_encode()
+        mark = pc.if_else(plain, pc.replace_substring_regex(found.dictionary, r"^.*[^!-/:-@\[-`{-~]", ""), "").dictionary_encode()
+        alone = pc.utf8_is_alpha(run.dictionary).to_numpy(zero_copy_only=False)
+        encoded = [self._runs(run.dictionary.filter(pa.array(alone))), self._each(run.dictionary.filter(pa.array(~alone))), self._each(mark.dictionary)]
+        ids, sizes = (np.concatenate(x) for x in zip(*encoded))
+        # Where the parts of each distinct word, and so of each word, lie among the ids.
+        place = np.where(alone, np.cumsum(alone) - 1, alone.sum() + np.cumsum(~alone) - 1)
+        parts = np.stack([place[run.indices.to_numpy()], len(place) + mark.indices.to_numpy()], axis=1)[found.indices.to_numpy()].ravel()
+        starts, lengths = (np.cumsum(sizes) - sizes)[parts], sizes[parts]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        counts = np.cumsum(pc.list_value_length(words).to_numpy())
+        return ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], np.diff(ends[2 * counts], prepend=0)
 
 
 @lru_cache(1)
@@ -84,7 +104,7 @@ def cut_texts(docs: DataFrame, tokenizer: str, end: int, capacity: int = 4096, t
               keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The pieces of all texts: the columns ``keys``, ``piece``, ``start``, ``length`` and ``ids``.
 
-    ``tokenizer`` is the content of a tokenizer file whose tokens never hold ASCII blanks.
+    ``tokenizer`` is the content of a tokenizer file as :class:`WordEncoder` needs it.
     A text's ids are followed by the id ``end``.  If they are more than ``capacity``, they
     are cut into pieces of that length, the last of which may be shorter.  ``piece`` counts
     a text's pieces from 0, ``start`` is the number of its ids before the piece, and ``ids``
@@ -132,10 +152,10 @@ def best_fills(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     used, first = np.zeros((2, capacity + 1), np.int64)
     for room in range(1, capacity + 1):
         values = prices[1:room + 1] + falling[capacity - room + 1:]
-        best = values.argmax()
+        best = room - values[::-1].argmax()  # the longest of equals, so that few pieces fill a sequence
         less = falling[capacity - room + 1]
-        if values[best] > less:
-            falling[capacity - room], used[room], first[room] = values[best], room, best + 1
+        if values[best - 1] > less:
+            falling[capacity - room], used[room], first[room] = values[best - 1], room, best
         else:
             falling[capacity - room], used[room], first[room] = less, used[room - 1], first[room - 1]
     return falling[::-1], used, first
