@@ -1,13 +1,11 @@
 """No-intercept linear regression: validation, moments, trainers, scoring, persistence.
 
-Both trainers need only the sample moments ``n``, ``G = X^T X``, ``b = X^T y``
-(and ``y^T y``), gathered in one distributed aggregation (map-side partial
-sums; only ``d x d`` numbers reach the driver):
+Both trainers need only the sample moments: the triangle ``R`` of ``[X y] = Q R``, gathered in
+one distributed pass that never squares the features:
 
-* gradient descent: ``w <- w - lr * (G w - b) / n``, the full-batch mean
+* gradient descent: ``w <- w - lr * (X^T X w - X^T y) / n``, the full-batch mean
   squared-loss gradient (no factor 2), from ``w = 0``;
-* damped pseudo-inverse updates: ``w <- w - lr * pinv(X) (X w - y)``, and since
-  ``pinv(X) = pinv(G) X^T`` this is ``w - lr * pinv(G) (G w - b)``, from all ones.
+* damped pseudo-inverse updates: ``w <- w - lr * pinv(X) (X w - y)``, from all ones.
 
 So a run of any length costs one pass over the samples instead of one per
 update.  Errors of given weights are always computed exactly, row by row.
@@ -16,9 +14,12 @@ update.  Errors of given weights are always computed exactly, row by row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
@@ -52,54 +53,92 @@ def usable(df: DataFrame, features: str, label: str, dim: int) -> DataFrame:
 
 # -- moments and trainers ---------------------------------------------------------
 
+# Widest feature vector whose triangle is gathered; wider ones train with distributed passes over the samples.
+MAX_MOMENT_DIM = 1024
+# Tasks that merge the triangles of all others before the driver merges theirs.
+MERGING_TASKS = 8
+# Directions in which the features vary by less than this share of the strongest count as dependent.
+DEPENDENT = 1e-12
+
+
 @dataclass(frozen=True)
 class Moments:
+    """Number of samples and the triangle ``R`` of the factorisation ``[X y] = Q R`` with orthonormal ``Q``.
+
+    ``R`` has the products of the columns of ``[X y]`` without their squared condition, so
+    weights along nearly dependent features keep their digits.
+    """
+
     n: int
-    gram: np.ndarray      # X^T X, d x d
-    xty: np.ndarray       # X^T y, d
-    yty: float
+    triangle: np.ndarray  # (d + 1) x (d + 1)
 
     @property
     def dim(self) -> int:
-        return len(self.xty)
+        return len(self.triangle) - 1
 
+    @cached_property
+    def products(self) -> np.ndarray:
+        return self.triangle.T @ self.triangle
 
-# Widest feature vector whose moments are gathered with native sums; wider ones use
-# per-task NumPy partial moments (a native sum per entry would not fit generated code).
-NATIVE_MOMENT_DIM = 12
+    @property
+    def gram(self) -> np.ndarray:
+        return self.products[:-1, :-1]
 
+    @property
+    def xty(self) -> np.ndarray:
+        return self.products[:-1, -1]
 
-def _partial_moments(features: str, label: str, dim: int):
-    """mapInPandas body: one ``(slot, value)`` row per moment entry of each Arrow batch."""
-    size = dim * dim + dim + 2
+    @property
+    def yty(self) -> float:
+        return float(self.products[-1, -1])
 
-    def partial(batches):
-        total = np.zeros(size)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[features].to_numpy()).astype(float).reshape(len(pdf), dim)
-            y = pdf[label].to_numpy(dtype=float)
-            total[: dim * dim] += (x.T @ x).ravel()
-            total[dim * dim: dim * dim + dim] += x.T @ y
-            total[-2] += y @ y
-            total[-1] += len(pdf)
-        yield pd.DataFrame({"slot": np.arange(size, dtype=np.int32), "value": total})
-    return partial
+    @cached_property
+    def pseudo_inverse(self) -> np.ndarray:
+        """``pinv(R)`` for the features' part of ``R``; dependent directions are left out."""
+        return np.linalg.pinv(self.triangle[:-1, :-1], rcond=DEPENDENT)
 
+    def solve(self, w) -> np.ndarray:
+        """``pinv(X) (X w - y)``."""
+        return self.pseudo_inverse @ (self.triangle[:-1, :-1] @ np.asarray(w, dtype=float) - self.triangle[:-1, -1])
+
+    def merge(self, other: "Moments") -> "Moments":
+        """Moments of the samples of both."""
+        return Moments(self.n + other.n, _triangle(np.vstack([self.triangle, other.triangle])))
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The square triangle of a QR factorisation of ``rows``."""
+    found = np.linalg.qr(rows, mode="r")
+    return np.vstack([found, np.zeros((rows.shape[1] - len(found), rows.shape[1]))])
 
-def _wide_moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
-    rows = df.select(features, F.col(label).cast("double").alias(label))
-    parts = rows.mapInPandas(_partial_moments(features, label, dim), "slot int, value double")
-    sums = dict((r["slot"], r["total"]) for r in parts.groupBy("slot").agg(F.sum("value").alias("total")).collect())
-    flat = np.array([sums.get(i, 0.0) for i in range(dim * dim + dim + 2)])
-    gram = flat[: dim * dim].reshape(dim, dim)
-    return Moments(int(round(flat[-1])), gram, flat[dim * dim: dim * dim + dim], float(flat[-2]))
 
+def _reduced(width: int):
+    """mapInArrow body: the rows of one triangle for all rows of a task, and their number on the first."""
+    def reduce(parts):
+        triangle, n = np.zeros((0, width)), 0
+        for part in parts:
+            if len(part):
+                rows = part["row"].flatten().to_numpy().reshape(-1, width)
+                triangle = np.linalg.qr(np.vstack([triangle, rows]), mode="r")
+                n += pc.sum(part["n"]).as_py()
+        if len(triangle):
+            lists = pa.ListArray.from_arrays(np.arange(len(triangle) + 1, dtype=np.int32) * width, triangle.ravel())
+            yield pa.RecordBatch.from_arrays([lists, pa.array([n] + [0] * (len(triangle) - 1), pa.int64())], ["row", "n"])
+    return reduce
 
-# Widest feature vector whose d x d moments are gathered; wider ones train by
-# gradient descent with one distributed gradient pass per update.
-MAX_MOMENT_DIM = 2048
+
+def moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
+    """Moments of all samples in one distributed pass.
+
+    Each task reduces its samples to a triangle as wide as a sample.  A triangle's rows stand for
+    the samples, so triangles are merged by the same step, first by a few tasks and then here.
+    """
+    row = F.concat(F.col(features).cast("array<double>"), F.array(F.col(label).cast("double")))
+    reduce, schema = _reduced(dim + 1), "row array<double>, n long"
+    parts = df.select(row.alias("row"), F.lit(1).cast("long").alias("n")).mapInArrow(reduce, schema)
+    merged = parts.repartition(MERGING_TASKS).mapInArrow(reduce, schema).toArrow()
+    rows = merged["row"].combine_chunks().flatten().to_numpy().reshape(-1, dim + 1)
+    return Moments(pc.sum(merged["n"]).as_py() or 0, _triangle(rows) if len(rows) else np.zeros((dim + 1, dim + 1)))
 
 
 def _partial_gradient(features: str, label: str, dim: int, weights: np.ndarray):
@@ -129,31 +168,24 @@ def gradient_pass(df: DataFrame, features: str, label: str, dim: int, weights) -
     return np.array([sums.get(i, 0.0) for i in range(dim)]) / n
 
 
-def moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
-    """``n``, ``X^T X``, ``X^T y`` and ``y^T y`` in one distributed pass.
+def least_norm_step(df: DataFrame, features: str, label: str, dim: int, w, tolerance: float = 1e-12) -> np.ndarray:
+    """``pinv(X) (X w - y)`` for very wide data, by conjugate gradients with one distributed pass per step.
 
-    Up to ``NATIVE_MOMENT_DIM`` features this is one aggregation of native sums
-    (upper triangle of ``X^T X``); wider vectors are summed per task with NumPy
-    and the ``d^2 + d + 2`` partial entries are added by a partially aggregated
-    group-by.
+    Starting from zero keeps the result free of directions in which the features don't vary.
     """
-    if dim > NATIVE_MOMENT_DIM:
-        return _wide_moments(df, features, label, dim)
-    xs = [element(features, i) for i in range(dim)]
-    y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(dim):
-        for j in range(i, dim):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}"))
-    aggs += [F.sum(xs[i] * y).alias(f"b_{i}") for i in range(dim)]
-    aggs.append(F.sum(y * y).alias("yy"))
-    row = df.agg(*aggs).first()
-    gram = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"] or 0.0
-    xty = np.array([row[f"b_{i}"] or 0.0 for i in range(dim)])
-    return Moments(int(row["n"]), gram, xty, float(row["yy"] or 0.0))
+    products = df.withColumn(label, F.lit(0.0))
+    rest = gradient_pass(df, features, label, dim, w)
+    found, ahead, size = np.zeros(dim), rest, rest @ rest
+    least = tolerance ** 2 * size
+    for _ in range(2 * dim):
+        if size <= least:
+            break
+        turned = gradient_pass(products, features, label, dim, ahead)
+        length = size / (ahead @ turned)
+        found, rest = found + length * ahead, rest - length * turned
+        size, before = rest @ rest, size
+        ahead = rest + size / before * ahead
+    return found
 
 
 def gradient(m: Moments, w) -> np.ndarray:
@@ -173,7 +205,7 @@ def gd_path(m: Moments, rate: float, updates: int, start=None) -> list[np.ndarra
     return path
 
 
-def pinv_path(m: Moments, rate: float, updates: int, start=None, rcond: float = 1e-15) -> list[np.ndarray]:
+def pinv_path(m: Moments, rate: float, updates: int, start=None) -> list[np.ndarray]:
     """Weights after each damped pseudo-inverse update (index 0 is the start).
 
     Above a rate of 2 every update raises the error, so training stops after the second.
@@ -181,10 +213,9 @@ def pinv_path(m: Moments, rate: float, updates: int, start=None, rcond: float =
     if m.n == 0:
         raise ValueError("no usable samples")
     w = np.ones(m.dim) if start is None else np.asarray(start, dtype=float)
-    pg = np.linalg.pinv(m.gram, rcond=rcond)
     path = [w]
     for _ in range(updates if rate <= 2 else min(updates, 2)):
-        w = w - rate * (pg @ (m.gram @ w - m.xty))
+        w = w - rate * m.solve(w)
         path.append(w)
     return path
 
@@ -201,9 +232,9 @@ def until_worse(m: Moments, path: list[np.ndarray], tolerance: float = 1e-9) ->
     return path
 
 
-def least_squares(m: Moments, rcond: float = 1e-15) -> np.ndarray:
-    """Minimum-norm minimizer of ``sum (y - x.w)^2``: ``pinv(G) b``."""
-    return np.linalg.pinv(m.gram, rcond=rcond) @ m.xty
+def least_squares(m: Moments) -> np.ndarray:
+    """Minimum-norm minimizer of ``sum (y - x.w)^2``: ``pinv(X) y``."""
+    return -m.solve(np.zeros(m.dim))
 
 
 # -- scoring ----------------------------------------------------------------------
@@ -249,8 +280,9 @@ class _RegressionParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
                           "iteration setting: gradient descent applies numIterations - 1 updates, "
                           "the pseudo-inverse solver numIterations + 1",
                           typeConverter=TypeConverters.toInt)
-    solver = Param(Params._dummy(), "solver", "'gd' (gradient descent from zeros) or "
-                   "'pinv' (damped pseudo-inverse updates from ones)", typeConverter=TypeConverters.toString)
+    solver = Param(Params._dummy(), "solver", "'gd' (gradient descent from zeros), "
+                   "'pinv' (damped pseudo-inverse updates from ones) or 'exact' (least squares of smallest norm)",
+                   typeConverter=TypeConverters.toString)
 
     def __init__(self, *args):
         super().__init__(*args)
@@ -315,12 +347,16 @@ class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
         dim = int(dims[1])
         train = usable(dataset, f, y, dim)
         if dim > MAX_MOMENT_DIM:
-            if self.getSolver() != "gd":
-                raise ValueError(f"{dim} features are too many for the pseudo-inverse solver")
             train = checkpointed(train.select(f, y))
-            w = np.zeros(dim)
-            for _ in range(self.updates()):
-                w = w - self.getLearningRate() * gradient_pass(train, f, y, dim, w)
+            rate, w = self.getLearningRate(), np.zeros(dim)
+            if self.getSolver() == "exact":
+                w = -least_norm_step(train, f, y, dim, w)
+            elif self.getSolver() == "pinv":
+                # Every update shrinks what is left of the same step.
+                updates = self.updates() if rate <= 2 else min(self.updates(), 2)
+                w = np.ones(dim) - (1 - (1 - rate) ** updates) * least_norm_step(train, f, y, dim, np.ones(dim))
+            for _ in range(self.updates() if self.getSolver() == "gd" else 0):
+                w = w - rate * gradient_pass(train, f, y, dim, w)
             return self._copyValues(LinearRegressionModel(coefficients=[float(v) for v in w]))
         m = moments(train, f, y, dim)
         if m.n == 0:
@@ -329,6 +365,8 @@ class LinearRegression(Estimator, _RegressionParams, MLReadable, MLWritable):
             w = gd_path(m, self.getLearningRate(), self.updates())[-1]
         elif self.getSolver() == "pinv":
             w = pinv_path(m, self.getLearningRate(), self.updates())[-1]
+        elif self.getSolver() == "exact":
+            w = least_squares(m)
         else:
             raise ValueError(f"unknown solver {self.getSolver()!r}")
         model = LinearRegressionModel(coefficients=[float(v) for v in w])

@@ -52,7 +52,7 @@ def with_norm(df: DataFrame, vec_col: str, dim: int, out: str = "_norm") -> Data
     return df.withColumn(out, norm(vec_col, dim))
 
 
-def _choose_centers(vectors: DataFrame, id_col: str, vec_col: str, count: int) -> np.ndarray:
+def choose_centers(vectors: DataFrame, id_col: str, vec_col: str, count: int) -> np.ndarray:
     """Unit vectors of the ``count`` nonzero vectors with the smallest id hash."""
     picked = (vectors.where(F.col("_norm") > 0)
               .orderBy(F.xxhash64(F.col(id_col)), F.col(id_col))
@@ -118,7 +118,7 @@ def cells(vectors: DataFrame, id_col: str, vec_col: str, radius: float,
     if n == 0:
         return None
     count = max(1, min(max_centers, math.ceil(n / per_cell)))
-    centers = _choose_centers(nonzero, id_col, vec_col, count)
+    centers = choose_centers(nonzero, id_col, vec_col, count)
     schema = T.StructType([T.StructField("_cell", T.IntegerType(), False),
                            T.StructField("_home", T.BooleanType(), False)] + list(nonzero.schema.fields))
     return nonzero.mapInPandas(_cell_assigner(centers, radius, vec_col, schema), schema)

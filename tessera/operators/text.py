@@ -60,11 +60,12 @@ def ranked_words(freq: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The chosen words, in rank order, with their document counts and N."""
+    """The chosen words, in rank order, with their document counts and N; ``size`` words were wanted."""
 
     words: tuple[str, ...]
     doc_counts: tuple[int, ...]
     n_docs: int
+    size: int = VOCABULARY_SIZE
 
     @classmethod
     def from_words(cls, doc_words: DataFrame, k: int = VOCABULARY_SIZE,
@@ -72,7 +73,7 @@ class Vocabulary:
         """Count all documents, then pick the top-``k`` words (two bounded actions)."""
         n_docs = doc_words.count()
         rows = ranked_words(doc_frequency(doc_words, words_col), k).orderBy("rank").collect()
-        return cls(tuple(r["word"] for r in rows), tuple(int(r["doc_count"]) for r in rows), n_docs)
+        return cls(tuple(r["word"] for r in rows), tuple(int(r["doc_count"]) for r in rows), n_docs, k)
 
     def idf(self) -> list[float]:
         return [math.log10(self.n_docs / c) for c in self.doc_counts]
@@ -111,18 +112,24 @@ def tfidf_long(doc_words: DataFrame, id_col: str, vocab: Vocabulary,
     return tf.join(idf, "word").select(id_col, "word", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
+def _whole_length(vector: Column, vocab: Vocabulary) -> Column:
+    """The vector with 0.0 for each word that a small vocabulary lacks, so that planes and models fit it."""
+    missing = vocab.size - len(vocab.words)
+    return F.concat(vector, F.array(*[F.lit(0.0)] * missing)) if missing > 0 else vector
+
+
 def word_count_vectors(doc_words: DataFrame, id_col: str, vocab: Vocabulary, words_col: str = "words") -> DataFrame:
-    """``(id, counts)``: how often a document has each vocabulary word, in rank order."""
+    """``(id, counts)``: how often a document has each vocabulary word, in rank order, as :func:`_whole_length`."""
     counts = F.transform(F.array(*[F.lit(w) for w in vocab.words]).cast("array<string>"), lambda w: _occurrences(w).cast("double"))
-    return vocabulary_tokens(doc_words, id_col, vocab, words_col).select(id_col, counts.alias("counts"))
+    return vocabulary_tokens(doc_words, id_col, vocab, words_col).select(id_col, _whole_length(counts, vocab).alias("counts"))
 
 
 def tfidf_vectors(doc_words: DataFrame, id_col: str, vocab: Vocabulary, words_col: str = "words") -> DataFrame:
-    """``(id, weights)``: dense TF-IDF weights in vocabulary rank order, 0.0 where absent."""
+    """``(id, weights)``: dense TF-IDF weights in vocabulary rank order, 0.0 where absent, as :func:`_whole_length`."""
     terms = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(x).alias("idf")) for w, x in zip(vocab.words, vocab.idf())])
     terms = terms.cast("array<struct<word:string,idf:double>>")
     weights = F.transform(terms, lambda t: _occurrences(t["word"]) / F.size("_hits") * t["idf"])
-    return vocabulary_tokens(doc_words, id_col, vocab, words_col).select(id_col, weights.alias("weights"))
+    return vocabulary_tokens(doc_words, id_col, vocab, words_col).select(id_col, _whole_length(weights, vocab).alias("weights"))
 
 
 def tfidf_matrix(vectors: DataFrame, id_col: str, vocab: Vocabulary) -> DataFrame:

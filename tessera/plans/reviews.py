@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.vectors import any_equal
 from tessera.operators import text as T
 from tessera.operators.lsh import RandomHyperplaneLSH, RandomHyperplaneLSHModel
+from tessera.operators.regression import LinearRegression
+from tessera.operators.search import search_index, write_index
 from tessera.operators.similarity import sparse_self_join
 from tessera.operators.dedup import latest_by_key, merge_latest
 from tessera.session import checkpointed, scratch_path
@@ -164,7 +166,8 @@ def near_duplicates(spark: SparkSession, root: str, threshold: float = 0.1) -> D
     hashed = checkpointed(model.transform(vectors))
     # Words in fewer reviews first: the vocabulary already knows each word's document count.
     rarest_first = sorted(range(len(vocab.words)), key=lambda i: (vocab.doc_counts[i], i))
-    pairs = sparse_self_join(hashed, KEY, "weights", len(vocab.words), threshold, carry=("_sig",),
+    rarest_first += range(len(vocab.words), vocab.size)
+    pairs = sparse_self_join(hashed, KEY, "weights", vocab.size, threshold, carry=("_sig",),
                              order=rarest_first)
     hit = pairs.where(any_equal("_sig_a", "_sig_b", len(planes)))
     return hit.select(F.col("id_a").alias("review_id_a"), F.col("id_b").alias("review_id_b"), "distance")
@@ -180,7 +183,7 @@ def hash_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(review_id, signature)``: reviews hashed by their vocabulary word counts, on eight seed-0 planes."""
     docs, vocab = corpus(spark, root)
     counts = T.word_count_vectors(docs, KEY, vocab).select(KEY, array_to_vector("counts").alias("counts"))
-    if not vocab.words:
+    if not vocab.words:  # no planes can be fitted
         return counts.select(KEY, F.array().cast("array<int>").alias("signature"))
     lsh = RandomHyperplaneLSH(inputCol="counts", outputCol="signature", numHashTables=8, seed=0)
     return lsh.fit(counts).transform(counts).select(KEY, "signature")
@@ -204,6 +207,30 @@ def csv_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return T.tfidf_long(words, KEY, vocab)
 
 
+def rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """``(review_id, prediction)``: star ratings learnt from the TF-IDF vectors of rated reviews, for all reviews with a vector.
+
+    The weights are those of least squares without an intercept; the predictions aren't clipped to the scale.
+    """
+    docs = current_words(spark, root, keep=("rating",))
+    vectors = T.tfidf_vectors(docs, KEY, T.Vocabulary.from_words(docs)).withColumn("features", array_to_vector("weights"))
+    vectors = checkpointed(vectors.join(docs.select(KEY, "rating"), KEY))
+    if vectors.where("rating is not null").isEmpty():
+        return vectors.select(KEY, F.lit(0.0).alias("prediction"))
+    model = LinearRegression(labelCol="rating", solver="exact").fit(vectors)
+    return model.transform(vectors).select(KEY, "prediction")
+
+
+PHRASES = ("Quiet room", "airport taxi", "late check-out", "crème brûlée")
+
+
+def search(spark: SparkSession, root: str, phrases: tuple[str, ...] = PHRASES, k: int = 10) -> DataFrame:
+    """``(phrase, rank, review_id, score)``: the reviews that match each phrase best, from a stored index of all words."""
+    path = scratch_path(spark, "review_index")
+    write_index(current_words(spark, root), KEY, path)
+    return search_index(spark, path, KEY, phrases, k)
+
+
 # -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 CURRENT_REVIEWS_SQL = """
@@ -314,3 +341,26 @@ SELECT c.review_id_a, c.review_id_b, c.distance FROM close c
 WHERE EXISTS (SELECT 1 FROM bits ba JOIN bits bb ON ba.table_id = bb.table_id AND ba.bit = bb.bit
               WHERE ba.review_id = c.review_id_a AND bb.review_id = c.review_id_b)
 """
+
+SEARCH_SQL = """
+WITH cur AS (""" + CURRENT_REVIEWS_SQL + """),
+phrases AS (SELECT unnest(['Quiet room', 'airport taxi', 'late check-out', 'crème brûlée']) AS phrase),
+asked AS (
+  SELECT phrase, unnest(string_split(regexp_replace(lower(phrase), '[^a-z0-9 ]', '', 'g'), ' ')) AS word FROM phrases
+),
+found AS (
+  SELECT review_id, unnest(string_split(regexp_replace(lower(review), '[^a-z0-9 ]', '', 'g'), ' ')) AS word FROM cur
+),
+tf AS (
+  SELECT review_id, word, count(*) / sum(count(*)) OVER (PARTITION BY review_id) AS tf
+  FROM found WHERE word <> '' GROUP BY review_id, word
+),
+idf AS (SELECT word, log10((SELECT count(*) FROM cur) / count(*)) AS idf FROM tf GROUP BY word),
+scores AS (
+  SELECT phrase, review_id, sum(tf * idf) AS score FROM asked JOIN tf USING (word) JOIN idf USING (word)
+  GROUP BY phrase, review_id HAVING sum(tf * idf) > 0
+)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY round(score, 9) DESC, review_id) AS INTEGER) AS rank,
+       review_id, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.text import tag_set
 from tessera.functions.vectors import any_equal, cosine_distance_from, dot, invalid_reason, is_valid
 from tessera.operators import similarity as S
 from tessera.operators.lsh import RandomHyperplaneLSH, RandomHyperplaneLSHModel
-from tessera.session import scratch_path
+from tessera.operators.neighbours import nearest_neighbours
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
 
 DIM = 32
@@ -230,6 +232,33 @@ def similar_artist_names(spark: SparkSession, root: str, threshold: float = NEAR
     return oriented.join(na, "mbid_a").join(nb, "mbid_b").select("mbid_a", "mbid_b", "name_a", "name_b", "distance")
 
 
+def catalog_vectors(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """``(mbid, vec, *cols)``: vectors with a direction, of artists in the catalog, with columns of the artist."""
+    vectors = valid_vectors(spark, root, "mbid").where(F.exists(VEC, lambda x: x != 0)).select("mbid", VEC)
+    return vectors.join(read_table(spark, root, "artists").select("mbid", *cols).dropDuplicates(["mbid"]), "mbid")
+
+
+def suggest_tags(spark: SparkSession, root: str, neighbours: int = 10, k: int = 3) -> DataFrame:
+    """``(mbid, rank, tag, votes)``: tags for artists without any, voted for by the nearest tagged artists."""
+    artists = checkpointed(catalog_vectors(spark, root, "tags_lastfm").withColumn("tags", F.coalesce(tag_set("tags_lastfm"), F.array())))
+    tagged = artists.where(F.size("tags") > 0)
+    near = nearest_neighbours(artists.where(F.size("tags") == 0), tagged, "mbid", VEC, DIM, neighbours)
+    tags = tagged.select(F.col("mbid").alias("neighbour"), "tags").dropDuplicates(["neighbour"])
+    votes = near.join(tags, "neighbour").select("mbid", F.explode("tags").alias("tag")).groupBy("mbid", "tag").agg(F.count(F.lit(1)).alias("votes"))
+    order = Window.partitionBy("mbid").orderBy(F.desc("votes"), F.asc("tag"))
+    return votes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("mbid", "rank", "tag", "votes")
+
+
+def similar_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """``(mbid, rank, similar_mbid, similar_name, distance)``: the nearest other artists of every artist with an embedding."""
+    artists = checkpointed(catalog_vectors(spark, root))
+    near = nearest_neighbours(artists, artists, "mbid", VEC, DIM, k + 1).where("mbid != neighbour")
+    order = Window.partitionBy("mbid").orderBy("rank")
+    near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    names = read_table(spark, root, "artists").dropDuplicates(["mbid"]).select(F.col("mbid").alias("neighbour"), F.col("artist_lastfm").alias("similar_name"))
+    return near.join(names, "neighbour").select("mbid", "rank", F.col("neighbour").alias("similar_mbid"), "similar_name", "distance")
+
+
 # -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 _VALID_CTE = """
@@ -387,3 +416,34 @@ def nearest_recall(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return per_key.select("query_id", "exact", "hashed_found", "multiprobe_found",
                           (F.col("hashed_found") / F.col("exact")).alias("hashed_recall"),
                           (F.col("multiprobe_found") / F.col("exact")).alias("multiprobe_recall"))
+
+_CATALOG_PAIRS_CTE = _VALID_CTE + """
+, art AS (SELECT DISTINCT ON (mbid) mbid, artist_lastfm,
+                 list_distinct(list_filter(string_split(lower(tags_lastfm), '; '), lambda t: t <> '')) AS tags FROM artists),
+vecs AS (
+  SELECT DISTINCT a.mbid, a.tags, v.vec, v.nv FROM v JOIN art a ON a.mbid = v.mbid WHERE v.nv > 0
+)
+"""
+
+SUGGEST_TAGS_SQL = _CATALOG_PAIRS_CTE + """
+, dist AS (
+  SELECT q.mbid, t.mbid AS near,
+         round(min(1 - list_dot_product(q.vec, t.vec) / (q.nv * t.nv)), 9) AS d
+  FROM vecs q, vecs t WHERE coalesce(len(q.tags), 0) = 0 AND len(t.tags) > 0 GROUP BY ALL
+),
+closest AS (SELECT mbid, near FROM dist QUALIFY row_number() OVER (PARTITION BY mbid ORDER BY greatest(d, 0), near) <= 10),
+votes AS (SELECT c.mbid, unnest(a.tags) AS tag FROM closest c JOIN art a ON a.mbid = c.near)
+SELECT mbid, CAST(row_number() OVER (PARTITION BY mbid ORDER BY count(*) DESC, tag) AS INTEGER) AS rank, tag, count(*) AS votes
+FROM votes GROUP BY mbid, tag QUALIFY rank <= 3
+"""
+
+SIMILAR_ARTISTS_SQL = _CATALOG_PAIRS_CTE + """
+, dist AS (
+  SELECT q.mbid, t.mbid AS similar_mbid,
+         greatest(min(1 - list_dot_product(q.vec, t.vec) / (q.nv * t.nv)), 0) AS distance
+  FROM vecs q, vecs t WHERE q.mbid <> t.mbid GROUP BY ALL
+)
+SELECT d.mbid, CAST(row_number() OVER (PARTITION BY d.mbid ORDER BY round(distance, 9), similar_mbid) AS INTEGER) AS rank,
+       similar_mbid, a.artist_lastfm AS similar_name, distance
+FROM dist d JOIN art a ON a.mbid = similar_mbid QUALIFY rank <= 10
+"""

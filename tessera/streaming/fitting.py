@@ -1,7 +1,6 @@
 """Least-squares weights kept up to date as training samples arrive.
 
-The weights depend on the samples only through their moments (``n``, ``X^T X`` and
-``X^T y``), which add up over micro-batches.  Each batch therefore costs one pass over
+The weights depend on the samples only through their moments, which merge over micro-batches.  Each batch therefore costs one pass over
 its own samples.  Repeated copies are dropped by streaming de-duplication, whose state
 lives in the checkpoint; moments and weights are versioned snapshots, so a batch that is
 replayed after a failure counts once.
@@ -16,17 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import regression as L
 from tessera.streaming import snapshots
 
-MOMENT_SCHEMA = "n bigint, gram array<double>, xty array<double>, yty double"
+MOMENT_SCHEMA = "n bigint, triangle array<double>"
 WEIGHT_SCHEMA = "index int, weight double"
 
 
-def _add(row, m: L.Moments) -> L.Moments:
-    """Moments of a stored row (None at first) and of a new batch together."""
-    if row is None:
-        return m
-    return L.Moments(row["n"] + m.n, np.reshape(row["gram"], m.gram.shape) + m.gram, np.array(row["xty"]) + m.xty, row["yty"] + m.yty)
-
-
 def start_fitting(spark: SparkSession, source: str, schema, output: str, checkpoint: str, dim: int, where: str = "true",
                   key: str = "sample_id", features: str = "features", label: str = "target",
                   files_per_batch: int = 1) -> StreamingQuery:
@@ -40,8 +32,10 @@ def start_fitting(spark: SparkSession, source: str, schema, output: str, checkpo
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         before = snapshots.read_latest(session, f"{output}/moments", MOMENT_SCHEMA, before=batch_id).first()
-        m = _add(before, L.moments(batch, features, label, dim))
-        row = (m.n, m.gram.ravel().tolist(), m.xty.tolist(), float(m.yty))
+        m = L.moments(batch, features, label, dim)
+        if before is not None:
+            m = L.Moments(before["n"], np.reshape(before["triangle"], m.triangle.shape)).merge(m)
+        row = (m.n, m.triangle.ravel().tolist())
         snapshots.commit(session, f"{output}/moments", batch_id, session.createDataFrame([row], MOMENT_SCHEMA))
         weights = [(i, float(w)) for i, w in enumerate(L.least_squares(m))] if m.n else []
         snapshots.commit(session, f"{output}/weights", batch_id, session.createDataFrame(weights, WEIGHT_SCHEMA))

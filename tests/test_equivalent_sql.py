@@ -52,6 +52,9 @@ CASES = [
     (vectors.similarity_join, vectors.SIMILARITY_JOIN_SQL),
     (vectors.multibit_join, vectors.MULTIBIT_JOIN_SQL),
     (vectors.similar_artist_names, vectors.SIMILAR_ARTIST_NAMES_SQL),
+    (vectors.suggest_tags, vectors.SUGGEST_TAGS_SQL),
+    (vectors.similar_artists, vectors.SIMILAR_ARTISTS_SQL),
+    (reviews.search, reviews.SEARCH_SQL),
 ]
 
 

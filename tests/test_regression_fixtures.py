@@ -1,6 +1,7 @@
 """Regression: hand-computed updates, brute-force agreement and persistence."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
@@ -143,3 +144,31 @@ def test_per_update_gradient_passes_match_moments(spark, monkeypatch):
     monkeypatch.setattr(L, "MAX_MOMENT_DIM", 4)
     per_step = L.LinearRegression(learningRate=0.5, numIterations=6).fit(df).coefficients
     assert np.allclose(per_step, expected, rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_dependent_features_get_the_weights_of_least_norm(spark, seed, partitions):
+    rng = np.random.default_rng(seed)
+    x = rng.uniform(0, 100, size=(100_000, 3))
+    x[:, 2] = 0.7 * x[:, 0] + 1.3 * x[:, 1]
+    y = x @ np.array([1.5, 0.3, -0.7]) + rng.uniform(0, 5, size=len(x))
+    columns = spark.createDataFrame(pd.DataFrame(np.column_stack([x, y]), columns=["a", "b", "c", "target"]))
+    df = columns.select(F.array("a", "b", "c").alias("features"), "target").repartition(partitions)
+    m = L.moments(df, "features", "target", 3)
+    exact = np.linalg.lstsq(x, y, rcond=None)[0]
+    assert np.allclose(L.least_squares(m), exact, atol=1e-8)
+    # The part of the first weights that the features can't see stays.
+    seen = np.linalg.pinv(x[:1000], rcond=1e-12) @ x[:1000]
+    expected = exact + (np.eye(3) - seen) @ np.ones(3) + 0.99 ** 1001 * (seen @ np.ones(3) - exact)
+    assert np.allclose(L.pinv_path(m, 0.01, 1001)[-1], expected, atol=1e-8)
+
+
+def test_pseudo_inverse_updates_take_any_number_of_features(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(250, 3000))
+    y = rng.normal(size=250)
+    df = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "features array<double>, target double").repartition(4)
+    model = L.LinearRegression(learningRate=0.5, numIterations=60, solver="pinv").fit(df)
+    expected = np.ones(3000) - np.linalg.lstsq(x, x @ np.ones(3000) - y, rcond=None)[0]
+    assert np.allclose(model.coefficients, expected, atol=1e-8)
