@@ -18,8 +18,8 @@ from tessera.llm.text import WORD_CHARACTER, filled, let, words
 # Phrases of notices that sites add around their text.
 BOILERPLATE = ("all rights reserved", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",
                "terms of service", "terms of use", "uses cookies")
-# Characters that separate the entries of menus and link lists.
-SEPARATORS = r"[|»›•·]"
+# Characters that separate the entries of menus and link lists.  A dot within a word or name doesn't.
+SEPARATORS = r"[|»›•]|(?<=\s)·|·(?=\s)"
 # Characters counted as symbols rather than text.
 SYMBOLS = "[#*$%&|<>]"
 SENTENCE_MARKS = "[.!?,;:…。，！？、؟।]"
@@ -33,17 +33,17 @@ def _count(line: Column, pattern: str) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line reads like text.
 
-    It fails when a quarter of its words come with a menu separator, a symbol or
-    a doubled ``!`` or ``?``, when it is a short notice, or when it runs over 50
-    words without any sentence mark.  Blank lines pass.
+    It fails when menu separators, symbols or doubled ``!`` or ``?`` occur twice or more and
+    with a quarter of its words, when it is a short notice, or when it runs over 50
+    words without any sentence mark.  Eight characters count as a word where words are longer,
+    as in Chinese.  Blank lines pass.
     """
     def judged(n: Column) -> Column:
-        navigation = _count(line, SEPARATORS) * 4 >= n
-        symbols = _count(line, r"[#*$%&<>]+") * 4 >= n
-        shouting = _count(line, "[!?]{2,}") * 4 >= n
+        size = F.greatest(n, F.char_length(line) / 8)
+        often = lambda pattern: let(_count(line, pattern), lambda marks: (marks >= 2) & (marks * 4 >= size))
         notice = (n <= 40) & line.rlike("(?i)" + "|".join(BOILERPLATE))
         unpunctuated = (n > 50) & ~line.rlike(SENTENCE_MARKS)
-        return ~(navigation | symbols | shouting | notice | unpunctuated)
+        return ~(often(SEPARATORS) | often(r"[#*$%&<>]+") | often("[!?]{2,}") | notice | unpunctuated)
     return let(_count(line, f"{WORD_CHARACTER}+"), lambda n: (n == 0) | judged(n))
 
 

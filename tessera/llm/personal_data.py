@@ -23,6 +23,8 @@ from tessera.llm.text import filled, let
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+# Matches or spans of a text handled together, and the length of the parts into which it is cut to read spans.
+BLOCK, PART = 256, 1024
 _LOCAL = "[A-Za-z0-9._%+-]"
 # A match can only begin where the one before ended or where a run of its characters does.
 EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -72,21 +74,43 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Matches of a pattern with ``start``, ``end`` and ``text``, as a regular expression search finds them."""
-    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern).alias("gaps"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("spans"))
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items, so that work on growing lists stays in proportion to the items."""
+    return let(items, lambda all: F.transform(F.sequence(F.lit(0), F.floor((F.size(all) - 1) / BLOCK)),
+                                              lambda i: F.slice(all, i * BLOCK + 1, BLOCK)))
+
+
+def running(values: Column, add, kind: str = "int") -> Column:
+    """For each item of a short array, what ``add`` makes of 0 and all items before it."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("all"))
+    return F.aggregate(values, start, lambda state, value: F.struct(
+        add(state["at"], value).alias("at"), F.concat(state["all"], F.array(state["at"])).alias("all")), lambda state: state["all"])
+
+
+def matches(text: Column, pattern: str, test=lambda hit: F.lit(True)) -> Column:
+    """Matches of a pattern that pass a test of their text, with ``start``, ``end``, ``text`` and ``before``.
 
-    def place(state: Column, hit: Column) -> Column:
-        start = state["at"] + F.char_length(hit["gap"])
-        end = start + F.char_length(hit["text"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), hit["text"].alias("text")))).alias("spans"))
+    They are those of a regular expression search.  ``before`` is the text since the second last match.
+    """
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern).alias("gaps"))
 
     def placed(f: Column) -> Column:
-        hits = F.transform(f["hits"], lambda hit, i: F.struct(hit.alias("text"), F.get(f["gaps"], i).alias("gap")))
-        return F.aggregate(hits, nothing, place, lambda state: state["spans"])
-    return let(found, placed)
+        hits = F.transform(f["hits"], lambda hit, i: F.struct(
+            hit.alias("text"), (F.char_length(F.get(f["gaps"], i)) + F.char_length(hit)).alias("size"),
+            F.concat(F.coalesce(F.get(f["gaps"], i - 1), F.lit("")), F.coalesce(F.get(f["hits"], i - 1), F.lit("")), F.get(f["gaps"], i)).alias("before")))
+        return let(in_blocks(hits), spans)
+
+    def spans(blocks: Column) -> Column:
+        plus = lambda at, size: at + size
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda at, hit: at + hit["size"]))
+        return let(running(sizes, plus), lambda starts: F.flatten(F.transform(blocks, lambda block, i: block_spans(block, F.get(starts, i), plus))))
+
+    def block_spans(block: Column, first: Column, plus) -> Column:
+        starts = running(F.transform(block, lambda hit: hit["size"]), plus)
+        placed = F.zip_with(block, starts, lambda hit, at: F.struct(
+            (first + at + hit["size"] - F.char_length(hit["text"])).alias("start"), (first + at + hit["size"]).alias("end"), hit["text"], hit["before"]))
+        return F.filter(placed, test)
+    return F.when(F.size(found["hits"]) == 0, F.array().cast("array<struct<start:int,end:int,text:string,before:string>>")).otherwise(let(found, placed))
 
 
 def strict_spans(text: Column) -> Column:
@@ -101,7 +125,7 @@ def strict_spans(text: Column) -> Column:
 
     def spans(kind: str) -> Column:
         pattern, possible, test = valid[kind]
-        found = F.transform(F.filter(matches(text, pattern), test), lambda m: F.struct(
+        found = F.transform(matches(text, pattern, test), lambda m: F.struct(
             m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end")))
         return F.when(possible, found).otherwise(F.array().cast(SPANS))
     return F.array_sort(F.concat(*map(spans, KINDS)))
@@ -111,7 +135,7 @@ def proposals(text: Column) -> Column:
     """Loosely matched spans with ``features``, the figures that the trees judge."""
     def described(spans: Column, is_email: bool) -> Column:
         def one(m: Column) -> Column:
-            before = F.substring(text, F.greatest(m["start"] - 30, F.lit(0)) + 1, F.least(m["start"], F.lit(30)))
+            before = F.right(m["before"], F.lit(30))
             digits = F.char_length(_digits(m["text"]))
             groups = F.regexp_count(m["text"], F.lit("[0-9]+"))
             last = F.char_length(F.regexp_extract(m["text"], "([0-9]+)[^0-9]*$", 1))
@@ -188,14 +212,26 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one, of the first one's kind."""
     names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def replace(state: Column, span: Column) -> Column:
-        merged = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts"))
-        return F.when(span["start"] < state["at"], merged).otherwise(F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(
-            F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))).alias("parts")))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, replace, rest))
+
+    def replaced(parts: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            first = F.floor(start / PART).cast("int")
+            some = F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1)
+            return F.substring(F.array_join(some, ""), start - first * PART + 1, end - start)
+
+        def block_text(block: Column, reached: Column) -> Column:
+            # Each span continues where all before it end.
+            ends = running(F.transform(block, lambda s: s["end"]), lambda at, end: F.greatest(at, end))
+            return F.array_join(F.zip_with(block, ends, lambda s, end: let(F.greatest(end, reached), lambda at: F.when(
+                s["start"] < at, F.lit("")).otherwise(F.concat(cut(at, s["start"]), F.get(names, s["kind"]))))), "")
+
+        def joined(blocks: Column) -> Column:
+            ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+            return let(running(ends, lambda at, end: F.greatest(at, end)), lambda reached: F.array_join(
+                F.transform(blocks, lambda block, i: block_text(block, F.get(reached, i))), ""))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(let(in_blocks(spans), joined), cut(last, F.char_length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)), replaced))
 
 
 def count_spans(spans: Column, kind: str) -> Column:
