@@ -48,7 +48,7 @@ def sketch_documents(docs: DataFrame, text: str, key: str, width: int) -> DataFr
 
     def sketched(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            for part in batches(batch, "_text"):
+            for part in batches(batch, "_text", 1 << 20):
                 sets = list(shingle_sets(part["_text"].to_pylist(), width))
                 some = np.array([len(x) > 0 for x in sets])
                 found = iter(signatures([x for x in sets if len(x)], COORDINATES))

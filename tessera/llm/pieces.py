@@ -31,7 +31,7 @@ SPACE = "▁"
 # Raised digits count as signs.
 _PARTS = (re.compile(rf"{SPACE}*+(?:[^\W\d_¹²³]++|\d++|(?:[^\w{SPACE}]++|[_¹²³]++)++)|{SPACE}+"),
           re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"))
-REMEMBERED = 1 << 19  # words and pairs of pieces that a worker keeps
+REMEMBERED = 1 << 17  # words and pairs of pieces that a worker keeps
 NEVER = float("-inf")
 
 
