@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import line_rules, mixing, near_duplicates, personal_data, pieces
 from tessera.llm.text import BLANKS, WORD_CHARACTER, count_words, filled
-from tessera.session import scratch_path
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
 
 
@@ -24,13 +24,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+def digest(*values: Column) -> Column:
+    """One key for the values of a row, nulls included."""
+    return F.md5(F.concat_ws("\0", *[F.coalesce(F.concat(F.lit("="), x.cast("string")), F.lit("-")) for x in values]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
     classes = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    kept = classes.where("kept").select(F.col("doc_id").alias("_kept"), "text_id").distinct()
-    rows = docs.withColumn("_text_id", F.md5(filled("text")))
-    same = (F.col("_text_id") == F.col("text_id")) & F.col("doc_id").eqNullSafe(F.col("_kept"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_id"]).select(docs.columns)
+    kept = classes.where("kept").select(digest(F.col("doc_id"), F.col("text_id")).alias("_row"))
+    # Repeated rows are dropped and the rest is chosen by one key, so texts move once.
+    rows = docs.withColumn("_row", digest(F.col("doc_id"), F.md5(filled("text")))).dropDuplicates(["_row"])
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +48,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut documents so that sources have the weights 3, 1, 2 in turn, in the order of the mix."""
     weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), F.col("rank") % 3 + 1)
-    size = count_words("text")
-    uses = mixing.mix_sources(docs.withColumn("_words", size), F.col("_words"), weights=weight).where("taken > 0")
+    rows = docs.withColumn("_row", digest(*[F.col(c) for c in docs.columns]))
+    # The mix needs sizes only.  Texts join it at the end.
+    sizes = checkpointed(rows.select("_row", "source", count_words("text").alias("_words")))
+    uses = mixing.mix_sources(sizes, F.col("_words"), weights=weight).where("taken > 0").select("_row", "_words", "slot", "taken")
+    uses = uses.join(rows.dropDuplicates(["_row"]), "_row")
     # Pieces of one word with the blanks after it; blanks before the first word are a piece of their own.
     cut = F.split("text", f"(?<={BLANKS})(?={WORD_CHARACTER})")
     extra = F.when(F.col("text").rlike(f"^{BLANKS}"), 1).otherwise(0)
