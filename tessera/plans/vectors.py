@@ -18,6 +18,7 @@ from tessera.functions.vectors import any_equal, cosine_distance_from, dot, inva
 from tessera.operators import similarity as S
 from tessera.operators.lsh import RandomHyperplaneLSH, RandomHyperplaneLSHModel
 from tessera.operators.neighbours import nearest_neighbours
+from tessera.operators.vector_index import add_to_index, search_vector_index
 from tessera.session import checkpointed, scratch_path
 from tessera.sources.tables import read_table
 
@@ -157,6 +158,15 @@ def nearest_multiprobe(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     return S.top_k_per_key(levels.withColumn("closer", closer).where(F.col("closer") < k), "query_id", ID, k)
 
 
+def index_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """``(query_id, rank, vec_id, distance)`` as :func:`nearest`, from a stored index that got the vectors in two deliveries."""
+    path, model = scratch_path(spark, "vector_index"), _saved_model(spark, root, "artist_vec_3", "signature")
+    vectors = valid_vectors(spark, root)
+    for rest in (0, 1):
+        add_to_index(vectors.where(F.pmod(ID, F.lit(2)) == rest), ID, VEC, model, path)
+    return search_vector_index(read_table(spark, root, "query_vectors"), "query_id", ID, VEC, model, path, k)
+
+
 # -- similarity joins ----------------------------------------------------------------
 
 def exact_similarity_join(spark: SparkSession, root: str, threshold: float = NEAR) -> DataFrame:

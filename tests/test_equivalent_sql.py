@@ -45,6 +45,7 @@ CASES = [
     (vectors.cosine_distances, vectors.COSINE_DISTANCES_SQL),
     (vectors.hash_agreement, vectors.HASH_AGREEMENT_SQL),
     (vectors.nearest, vectors.NEAREST_SQL),
+    (vectors.index_search, vectors.NEAREST_SQL),
     (vectors.nearest_multiprobe, vectors.NEAREST_MULTIPROBE_SQL),
     (vectors.nearest_batch_join, vectors.NEAREST_BATCH_JOIN_SQL),
     (vectors.exact_nearest, vectors.EXACT_NEAREST_SQL),

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import neighbours, search
+from tessera.operators import neighbours, search, vector_index
+from tessera.operators.lsh import RandomHyperplaneLSHModel
 from tessera.plans import reviews
 
 
@@ -88,3 +89,17 @@ def test_ratings_follow_the_least_squares_fit(spark, few_words):
     weights = np.linalg.lstsq(np.array([vectors[i] for i in ratings]), np.array(list(ratings.values())), rcond=None)[0]
     got = {r.review_id: r.prediction for r in reviews.rating_model(spark, few_words).collect()}
     assert got == {i: pytest.approx(float(np.dot(v, weights))) for i, v in vectors.items()}
+
+
+def test_stored_vectors_are_found_once_however_often_delivered(spark, tmp_path):
+    model = RandomHyperplaneLSHModel([[1.0, 0.0], [0.0, 1.0]])
+    rows = spark.createDataFrame([(1, [1.0, 1.0]), (2, [1.0, -1.0]), (3, [-1.0, -1.0]), (4, [2.0, 1.0])], "id long, vec array<double>")
+    path = str(tmp_path / "vectors")
+    for part in (rows.where("id < 3"), rows.where("id > 2"), rows):
+        vector_index.add_to_index(part, "id", "vec", model, path)
+    keys = spark.createDataFrame([(7, [3.0, 3.0])], "key int, vec array<double>")
+    out = vector_index.search_vector_index(keys, "key", "id", "vec", model, path, 10).orderBy("rank").collect()
+    assert [(r["rank"], r.id) for r in out] == [(1, 1), (2, 4), (3, 2)]
+    plan = vector_index.read_buckets(keys, "id", "vec", model, path)._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "table#" in filters and "bucket#" in filters
