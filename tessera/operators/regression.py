@@ -141,6 +141,40 @@ def moments(df: DataFrame, features: str, label: str, dim: int) -> Moments:
     return Moments(pc.sum(merged["n"]).as_py() or 0, _triangle(rows) if len(rows) else np.zeros((dim + 1, dim + 1)))
 
 
+def _reduced_by_group(width: int):
+    """mapInArrow body: as :func:`_reduced`, with one triangle for each group."""
+    def reduce(parts):
+        triangles, counts = {}, {}
+        for part in parts:
+            rows, n = part["row"].flatten().to_numpy().reshape(-1, width), part["n"].to_numpy()
+            groups = part["group"].to_numpy()
+            for group in np.unique(groups).tolist():
+                own = groups == group
+                triangles[group] = np.linalg.qr(np.vstack([triangles.get(group, np.zeros((0, width))), rows[own]]), mode="r")
+                counts[group] = counts.get(group, 0) + int(n[own].sum())
+        for group, triangle in triangles.items():
+            size = len(triangle)
+            yield pa.RecordBatch.from_arrays([pa.array([group] * size, pa.int64()), pa.array(list(triangle), pa.list_(pa.float64())),
+                                              pa.array([counts[group]] + [0] * (size - 1), pa.int64())], ["group", "row", "n"])
+    return reduce
+
+
+def moments_by_group(df: DataFrame, features: str, label: str, dim: int, group: Column) -> dict[int, Moments]:
+    """Moments of the samples of each group, in one distributed pass.
+
+    ``group`` is a whole number with few values, such as a month: each task keeps a triangle
+    for every group that it meets, so a large group is reduced in all tasks.
+    """
+    row = F.concat(F.col(features).cast("array<double>"), F.array(F.col(label).cast("double")))
+    reduce, schema = _reduced_by_group(dim + 1), "group long, row array<double>, n long"
+    parts = df.select(group.cast("long").alias("group"), row.alias("row"), F.lit(1).cast("long").alias("n")).mapInArrow(reduce, schema)
+    found: dict[int, Moments] = {}
+    for merged in parts.repartition(MERGING_TASKS).mapInArrow(reduce, schema).collect():
+        part = Moments(merged["n"], _triangle(np.array([merged["row"]])))
+        found[merged["group"]] = found[merged["group"]].merge(part) if merged["group"] in found else part
+    return found
+
+
 def _partial_gradient(features: str, label: str, dim: int, weights: np.ndarray):
     """mapInPandas body: per-task sums of ``(x.w - y) x`` and the row count."""
     def partial(batches):

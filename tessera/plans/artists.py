@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import split_tags
 from tessera.operators import tags as G
 from tessera.operators.ranking import with_running_total
+from tessera.operators.typos import one_character_apart
+from tessera.session import checkpointed
 from tessera.sources.tables import catalog_table, read_table
 
 NAME = "artist_lastfm"
@@ -48,6 +50,16 @@ def rank_top_tags(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return G.rank_entities(carrying, NAME, LISTENERS)
 
 
+def name_typos(spark: SparkSession, root: str) -> DataFrame:
+    """``(name_a, name_b, listeners_a, listeners_b)``: artist names that differ by one typed character."""
+    artists = read_table(spark, root, "artists").select(F.trim(F.lower(NAME)).alias("name"), LISTENERS)
+    names = checkpointed(artists.where(F.col("name") != "").groupBy("name").agg(F.max(LISTENERS).cast("long").alias("listeners")))
+    pairs = one_character_apart(names, "name")
+    for side in ("a", "b"):
+        pairs = pairs.join(names.select(F.col("name").alias(f"name_{side}"), F.col("listeners").alias(f"listeners_{side}")), f"name_{side}")
+    return pairs.select("name_a", "name_b", "listeners_a", "listeners_b")
+
+
 def rank_top_tags_by_k(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1, 3, 10)) -> DataFrame:
     """``(k, rank, artist_lastfm, max_l)``: the ranking of :func:`rank_top_tags` for several numbers of top tags.
 
@@ -186,3 +198,17 @@ p AS (
 SELECT mbid_a, mbid_b, shared, shared / sqrt(na * nb) AS similarity FROM p
 WHERE shared / sqrt(na * nb) >= 0.9
 """
+
+NAME_TYPOS_SQL = """
+WITH n AS (SELECT trim(lower(artist_lastfm), ' ') AS name, CAST(max(listeners_lastfm) AS BIGINT) AS listeners FROM artists
+           WHERE trim(lower(artist_lastfm), ' ') <> '' GROUP BY 1),
+near AS (SELECT a.name AS name_a, b.name AS name_b, a.listeners AS listeners_a, b.listeners AS listeners_b
+         FROM n a JOIN n b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1),
+-- Names one character apart agree before and after the first place where they differ.
+p AS (SELECT *, (SELECT coalesce(min(i), least(length(name_a), length(name_b)) + 1)
+                 FROM range(1, least(length(name_a), length(name_b)) + 1) t(i) WHERE name_a[i:i] <> name_b[i:i]) AS i FROM near)
+SELECT name_a, name_b, listeners_a, listeners_b FROM p
+WHERE CASE WHEN length(name_a) = length(name_b) THEN substr(name_a, i + 1) = substr(name_b, i + 1)
+           WHEN length(name_a) > length(name_b) THEN substr(name_a, i + 1) = substr(name_b, i)
+           ELSE substr(name_a, i) = substr(name_b, i + 1) END
+"""

@@ -9,11 +9,17 @@ evaluated in the same pass.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_month
 from tessera.operators import regression as L
-from tessera.session import scratch_path
+from tessera.operators.robust_regression import huber_weights
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.synthetic import regression_samples
 from tessera.sources.tables import read_table
 
@@ -21,6 +27,7 @@ DIM = 3
 FEATURES = "features"
 LABEL = "target"
 TRUE_WEIGHTS = (1.5, 0.3, -0.7)
+EPOCH = date(1970, 1, 1)  # months are counted from here
 # Saved models evaluated in one pass; more are processed in slices of this size.
 MODELS_PER_PASS = 64
 
@@ -216,6 +223,37 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_id string, n bigint, mse double")
 
 
+def backtest(spark: SparkSession, root: str) -> DataFrame:
+    """``(month, n_train, n_validation, mse, weights)``: each month's validation error of the fit on all earlier months.
+
+    Samples are read once a split and reduced to one small triangle a month; the fits and their
+    errors follow from these.
+    """
+    month = F.months_between(utc_month("recorded_at"), F.lit(EPOCH)).cast("long")
+    train, validation = (L.moments_by_group(usable_samples(spark, root, split).where("recorded_at is not null"), FEATURES, LABEL, DIM, month)
+                         for split in ("train", "validation"))
+    rows = []
+    for at, tested in sorted(validation.items()):
+        earlier = [m for since, m in train.items() if since < at]
+        if earlier:
+            fitted = reduce(L.Moments.merge, earlier)
+            weights = L.least_squares(fitted)
+            errors = tested.triangle @ np.append(weights, -1.0)
+            rows.append((date(1970 + at // 12, at % 12 + 1, 1), fitted.n, tested.n, float(errors @ errors) / tested.n, weights.tolist()))
+    return spark.createDataFrame(rows, "month date, n_train long, n_validation long, mse double, weights array<double>")
+
+
+def label_errors(spark: SparkSession, root: str, noise: float = 5.0) -> DataFrame:
+    """``(sample_id, target, prediction, suspect)``: samples whose label is farther than ``noise`` from a robust fit.
+
+    The weights come from the training split; gross errors there pull with a bounded force.
+    """
+    train = checkpointed(usable_samples(spark, root, "train").select(FEATURES, LABEL))
+    weights = huber_weights(train, FEATURES, LABEL, DIM, noise)
+    scored = usable_samples(spark, root).select("sample_id", LABEL, L.prediction(FEATURES, weights).alias("prediction"))
+    return scored.withColumn("suspect", F.abs(F.col(LABEL) - F.col("prediction")) > noise)
+
+
 def synthetic_samples(spark: SparkSession, root: str) -> DataFrame:
     """``(sample_id, features, target)``: as many seeded synthetic rows as distinct samples."""
     rows = read_table(spark, root, "samples").select("sample_id").distinct().count()

@@ -9,19 +9,25 @@ folder once and reuse them; later exchanges move only word counts.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tessera.functions.time import utc_month
 from tessera.functions.vectors import any_equal
 from tessera.operators import text as T
 from tessera.operators.lsh import RandomHyperplaneLSH, RandomHyperplaneLSHModel
+from tessera.operators.period_counts import widespread_words, write_summaries
 from tessera.operators.regression import LinearRegression
 from tessera.operators.search import search_index, write_index
 from tessera.operators.similarity import sparse_self_join
 from tessera.operators.dedup import latest_by_key, merge_latest
 from tessera.session import checkpointed, scratch_path
-from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.csv import load_csv, read_csv, write_csv
 from tessera.sources.tables import read_table
 from tessera.streaming import snapshots
 
@@ -231,6 +237,33 @@ def search(spark: SparkSession, root: str, phrases: tuple[str, ...] = PHRASES, k
     return search_index(spark, path, KEY, phrases, k)
 
 
+SPANS = ((date(2018, 1, 1), date(2018, 12, 1)), (date(2019, 7, 1), date(2021, 6, 1)),
+         (date(2022, 3, 1), date(2022, 3, 1)), (date(2018, 1, 1), date(2025, 12, 1)))
+
+
+def period_words(spark: SparkSession, root: str, spans: tuple[tuple[date, date], ...] = SPANS) -> DataFrame:
+    """``(first_month, last_month, word, doc_count_est)``: the most widespread words of spans of months.
+
+    The texts are read once, for the monthly summaries that answer every span.
+    """
+    docs = current_words(spark, root, keep=("posted_at",)).withColumn("month", utc_month("posted_at"))
+    path = scratch_path(spark, "monthly_words")
+    write_summaries(docs, path)
+    return reduce(DataFrame.union, [widespread_words(spark, path, first, last) for first, last in spans])
+
+
+DELIVERY_SCHEMA = StructType().add(KEY, "long").add("hotel_id", "long").add("rating", "integer").add("review", "string")
+
+
+def load_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """``(review_id, error, hotel_id, rating, review)``: the records of a CSV delivery, damaged ones with their error only."""
+    clean, quarantine = scratch_path(spark, "clean_reviews"), scratch_path(spark, "quarantined_reviews")
+    load_csv(spark, path, DELIVERY_SCHEMA, clean, quarantine)
+    good = spark.read.parquet(clean).withColumn("error", F.lit(None).cast("string"))
+    return good.unionByName(spark.read.parquet(quarantine).select(KEY, "error"), allowMissingColumns=True).select(
+        KEY, "error", "hotel_id", "rating", "review")
+
+
 # -- equivalent SQL (DuckDB dialect), used by the tests to check the jobs above --
 
 CURRENT_REVIEWS_SQL = """

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tessera.plans import artists, regression, reviews, vectors
+from tessera.plans import artists, hotels, regression, reviews, vectors
 
 from helpers import assert_same
 
@@ -56,6 +56,9 @@ CASES = [
     (vectors.suggest_tags, vectors.SUGGEST_TAGS_SQL),
     (vectors.similar_artists, vectors.SIMILAR_ARTISTS_SQL),
     (reviews.search, reviews.SEARCH_SQL),
+    (hotels.rating_history, hotels.RATING_HISTORY_SQL),
+    (hotels.typical_reviews, hotels.TYPICAL_REVIEWS_SQL),
+    (artists.name_typos, artists.NAME_TYPOS_SQL),
 ]
 
 
