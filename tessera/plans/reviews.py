@@ -25,11 +25,11 @@ from tessera.operators.period_counts import widespread_words, write_summaries
 from tessera.operators.regression import LinearRegression
 from tessera.operators.search import search_index, write_index
 from tessera.operators.similarity import sparse_self_join
-from tessera.operators.dedup import latest_by_key, merge_latest
+from tessera.operators.dedup import latest_by_key
 from tessera.session import checkpointed, scratch_path
+from tessera.sources import keyed_table
 from tessera.sources.csv import load_csv, read_csv, write_csv
 from tessera.sources.tables import read_table
-from tessera.streaming import snapshots
 
 KEY = "review_id"
 VERSION = "ingested_at"
@@ -61,13 +61,10 @@ def upsert_reviews(spark: SparkSession, deliveries: DataFrame, table: str) -> Da
     """Merge deliveries into the stored current-reviews table and return its new state.
 
     An older version never replaces a newer one, in whatever order deliveries come.
-    Each call commits a new snapshot of the table, so readers never see half a merge
-    and a call that failed can be repeated.
+    Only the parts of the table that hold delivered reviews are rewritten.
     """
-    version = snapshots.latest_version(spark, table)
-    current = snapshots.read_latest(spark, table, REVIEW_SCHEMA)
-    snapshots.commit(spark, table, 0 if version is None else version + 1, merge_latest(current, deliveries, KEY, VERSION))
-    return snapshots.read_latest(spark, table, REVIEW_SCHEMA)
+    keyed_table.upsert(spark, table, deliveries, REVIEW_SCHEMA, KEY, VERSION)
+    return keyed_table.read_table(spark, table, REVIEW_SCHEMA)
 
 
 def latest_versions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
