@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 from tessera.llm.text import let, words
 
 SAMPLES = 32
+LENGTH = (1 << 31) - 1  # bits of a term that hold its word's length, up to the longest text
 
 
 def weighted_terms(text: Column | str) -> Column:
     """Distinct words of a text as an array of ``term`` (a hash) and ``weight`` (characters covered)."""
-    # The low byte of the hash makes room for the word's length.
-    marked = F.transform(words(text), lambda w: F.xxhash64(w).bitwiseAND(~255).bitwiseOR(F.least(F.char_length(w), F.lit(255))))
+    # The low bits of the hash make room for the word's length.
+    marked = F.transform(words(text), lambda w: F.xxhash64(w).bitwiseAND(~LENGTH).bitwiseOR(F.char_length(w)))
 
     def runs(terms: Column) -> Column:
         places = F.when(F.size(terms) > 0, F.sequence(F.lit(1), F.size(terms))).otherwise(F.array().cast("array<int>"))
         ends = F.filter(places, lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
         return let(ends, lambda e: F.transform(e, lambda end, i: F.struct(
             F.get(terms, end - 1).alias("term"),
-            ((end - F.coalesce(F.get(e, i - 1), F.lit(0))) * F.get(terms, end - 1).bitwiseAND(255)).alias("weight"))))
+            ((end - F.coalesce(F.get(e, i - 1), F.lit(0))) * F.get(terms, end - 1).bitwiseAND(LENGTH)).alias("weight"))))
     return let(F.sort_array(marked), runs)
 
 
