@@ -1,12 +1,12 @@
 """Streaming upsert of review deliveries, with word counts, hotel figures and TF-IDF kept current.
 
-Deliveries are read as a file stream and grouped by ``review_id`` in a
-stateful operator (``applyInPandasWithState``).  The state of a review is the
-``ingested_at``, hotel and rating of its current version and, where word counts are
-kept, its distinct words; it lives in the checkpoint, so it survives restarts.  A delivery is applied
-only when it is newer than the state, so re-deliveries and late older
-versions never replace a newer row, whatever the batch boundaries.  Each
-micro-batch therefore costs in proportion to the batch, not to the table.
+Deliveries are read as a file stream.  Each micro-batch compares the newest
+delivery of its reviews with their current versions in the table and applies it
+only when it is newer, so re-deliveries and late older versions never replace a
+newer row, whatever the batch boundaries.  The table is the only state: a batch
+looks at what earlier batches applied, so a restarted or repeated batch finds the same.
+All of it is joins and aggregates over whole batches; of the table, only keys, times,
+hotels and ratings are read, and texts where word counts are kept.
 
 Applied versions are appended to the current-reviews table, one folder per
 micro-batch (rewritten whole if the batch is replayed after a failure); the
@@ -14,7 +14,7 @@ current row of a review is its newest applied version.  Optionally each
 batch also
 
 * updates word document counts: an applied version adds its distinct words
-  and withdraws those of the version it replaces (from the state); words
+  and withdraws those of the version it replaces; words
   whose count drops to 0 vanish.  The counts table is as large as the
   vocabulary of the corpus and is kept as versioned snapshots;
 * updates reviews and ratings per hotel in the same way;
@@ -24,12 +24,10 @@ batch also
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions.text import words
 from tessera.operators import text as T
@@ -43,61 +41,32 @@ REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ing
 REVIEW_SCHEMA = ("review_id bigint, hotel_id bigint, rating int, review string, "
                  "posted_at timestamp, ingested_at timestamp")
 TIMES = ("posted_at", "ingested_at")
-# Python sees times as microseconds since 1970, which no session time zone can shift.
-APPLIED_SCHEMA = REVIEW_SCHEMA.replace("timestamp", "bigint") + ", _at bigint, _words array<string>, " \
-    "_old_words array<string>, _old_hotel_id bigint, _old_rating int"
-STATE_SCHEMA = "at bigint, hotel_id bigint, rating int, words array<string>"
 COUNT_SCHEMA = "word string, doc_count bigint"
 HOTEL_SCHEMA = "hotel_id bigint, reviews bigint, ratings bigint, stars bigint"
 TFIDF_SCHEMA = "review_id bigint, word string, tf_idf double"
 
 
-def newer_version_step():
-    """Stateful step per review: emit the newest delivery if it beats the current version.
+def applied_before(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame:
+    """Every version that batches (those before ``batch_id`` if given) have applied."""
+    try:
+        applied = spark.read.schema(REVIEW_SCHEMA + ", batch bigint").parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], REVIEW_SCHEMA)
+    return (applied if batch_id is None else applied.where(F.col("batch") < batch_id)).select(*REVIEW_COLUMNS)
 
-    Built as a closure over plain values so that Python workers need only pandas.
-    """
-    columns = list(REVIEW_COLUMNS)
-
-    def step(key, batches, state):
-        # Keep a running newest delivery, one Arrow chunk at a time, so a review
-        # delivered very many times never needs all its rows in memory at once.
-        newest = None
-        for chunk in batches:
-            if chunk.empty:
-                continue
-            best = chunk.loc[chunk["_at"].idxmax()]
-            if newest is None or best["_at"] > newest["_at"]:
-                newest = best
-        if newest is None:
-            return
-        old_hotel, old_rating, old_words = None, None, None
-        if state.exists:
-            at, old_hotel, old_rating, old_words = state.get
-            if newest["_at"] <= at:
-                return
-        new_words = [] if newest["_words"] is None else list(newest["_words"])
-        hotel, rating = (None if pd.isna(newest[c]) else int(newest[c]) for c in ("hotel_id", "rating"))
-        state.update((int(newest["_at"]), hotel, rating, new_words))
-        row = {c: [newest[c]] for c in columns}
-        row.update({"_at": [int(newest["_at"])], "_words": [new_words],
-                    "_old_words": [None if old_words is None else list(old_words)],
-                    "_old_hotel_id": [old_hotel], "_old_rating": [old_rating]})
-        yield pd.DataFrame(row)
-    return step
-
-
-def applied_versions(deliveries: DataFrame, with_words: bool = True) -> DataFrame:
-    """Newer versions only, with the words they add and withdraw (a stateful stream).
-
-    Without ``with_words``, word lists stay empty and take no room in the state.
-    """
-    found = F.array_distinct(words("review")) if with_words else F.array().cast("array<string>")
-    prepared = (deliveries.select(*REVIEW_COLUMNS, F.unix_micros(VERSION).alias("_at"), found.alias("_words"))
-                .withColumns({c: F.unix_micros(c) for c in TIMES}))
-    applied = prepared.groupBy(KEY).applyInPandasWithState(
-        newer_version_step(), APPLIED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return applied.withColumns({c: F.timestamp_micros(c) for c in TIMES})
+
+def newer_versions(deliveries: DataFrame, applied: DataFrame) -> DataFrame:
+    """The newest delivery of each review that beats its version in ``applied``, with
+    time, hotel and rating of the version it replaces as ``_old_...``."""
+    newest = latest_by_key(deliveries.select(*REVIEW_COLUMNS), KEY, VERSION)
+    old = latest_by_key(applied.select(KEY, VERSION, "hotel_id", "rating"), KEY, VERSION)
+    old = old.select(*[F.col(c).alias(f"_old_{c}") for c in old.columns])
+    return (newest.join(old, F.col(KEY).eqNullSafe(F.col(f"_old_{KEY}")), "left")
+            .where(F.col(f"_old_{VERSION}").isNull() | (F.col(VERSION) > F.col(f"_old_{VERSION}"))))
+
+
+def _distinct_words(reviews: DataFrame, delta: int) -> DataFrame:
+    return reviews.select(F.explode(F.array_distinct(words("review"))).alias("word"), F.lit(delta).alias("delta"))
 
 
 def _batch_folder(table: str, batch_id: int) -> str:
@@ -113,17 +82,19 @@ def _hotel_figures(applied: DataFrame, hotel: str, rating: str, sign: int) -> Da
 
 
 def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None = None, hotels: str | None = None):
-    """``foreachBatch`` function writing one micro-batch of applied versions."""
-    def process(applied: DataFrame, batch_id: int) -> None:
-        spark = applied.sparkSession
-        applied = applied.persist()
+    """``foreachBatch`` function applying one micro-batch of deliveries."""
+    def process(deliveries: DataFrame, batch_id: int) -> None:
+        spark = deliveries.sparkSession
+        before = applied_before(spark, table, batch_id)
+        applied = newer_versions(deliveries, before).persist()
         applied.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
         if doc_counts is not None:
             counts = snapshots.read_latest(spark, doc_counts, COUNT_SCHEMA, before=batch_id)
-            added = applied.select(F.explode("_words").alias("word"), F.lit(1).alias("delta"))
-            removed = applied.select(F.explode("_old_words").alias("word"), F.lit(-1).alias("delta"))
+            replaced = applied.where(F.col(f"_old_{VERSION}").isNotNull()).select(f"_old_{KEY}", f"_old_{VERSION}")
+            same = F.col(KEY).eqNullSafe(F.col(f"_old_{KEY}")) & (F.col(VERSION) == F.col(f"_old_{VERSION}"))
             merged = (counts.select("word", F.col("doc_count").alias("delta"))
-                      .unionByName(added).unionByName(removed)
+                      .unionByName(_distinct_words(applied, 1))
+                      .unionByName(_distinct_words(before.join(replaced, same, "left_semi"), -1))
                       .groupBy("word").agg(F.sum("delta").cast("bigint").alias("doc_count"))
                       .where(F.col("doc_count") > 0))
             snapshots.commit(spark, doc_counts, batch_id, merged)
@@ -150,17 +121,13 @@ def start(spark: SparkSession, source: str, table: str, checkpoint: str,
     """
     stream = (spark.readStream.schema(REVIEW_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    return (applied_versions(stream, doc_counts is not None).writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf, hotels))
+    return (stream.writeStream.foreachBatch(batch_writer(table, doc_counts, tfidf, hotels))
             .option("checkpointLocation", checkpoint).start())
 
 
 def current_reviews(spark: SparkSession, table: str) -> DataFrame:
     """Current row per review: its newest applied version."""
-    try:
-        applied = spark.read.schema(REVIEW_SCHEMA + ", batch bigint").parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], REVIEW_SCHEMA)
-    return latest_by_key(applied.select(*REVIEW_COLUMNS), KEY, VERSION)
+    return latest_by_key(applied_before(spark, table), KEY, VERSION)
 
 
 def current_doc_counts(spark: SparkSession, doc_counts: str) -> DataFrame:

@@ -97,3 +97,21 @@ def test_review_stream_keeps_times_of_a_repeated_hour(spark, tmp_path):
             ("new", int(early.timestamp()), int(late.timestamp()))]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def _apply(spark, writer):
+    """All made-up deliveries in two batches, the second one repeated as after a failure."""
+    halves = [spark.createDataFrame([r for b in part for r in b], REVIEW_SCHEMA) for part in (BATCHES[:2], BATCHES[2:])]
+    for batch_id in (0, 1, 1):
+        writer(halves[batch_id], batch_id)
+
+
+def test_batches_are_applied_as_a_whole(spark, tmp_path):
+    table = str(tmp_path / "current")
+    _apply(spark, stream_reviews.batch_writer(table))
+    assert {r["review_id"]: r["review"] for r in stream_reviews.current_reviews(spark, table).collect()} == {
+        1: "Great pool, noisy bar", 2: "ok room, bad bar", 3: None, 4: "noisy room"}
+    everything = stream_reviews.applied_before(spark, table)
+    newer = stream_reviews.newer_versions(everything, everything)
+    assert newer.count() == 0
+    assert "Python" not in newer._jdf.queryExecution().executedPlan().toString()  # no work review by review
