@@ -115,3 +115,10 @@ def test_batches_are_applied_as_a_whole(spark, tmp_path):
     newer = stream_reviews.newer_versions(everything, everything)
     assert newer.count() == 0
     assert "Python" not in newer._jdf.queryExecution().executedPlan().toString()  # no work review by review
+
+
+def test_batches_withdraw_the_words_of_replaced_versions(spark, tmp_path):
+    counts = str(tmp_path / "counts")
+    _apply(spark, stream_reviews.batch_writer(str(tmp_path / "current"), counts))
+    assert {r["word"]: r["doc_count"] for r in stream_reviews.current_doc_counts(spark, counts).collect()} == {
+        "great": 1, "pool": 1, "noisy": 2, "bar": 2, "ok": 1, "room": 2, "bad": 1}
