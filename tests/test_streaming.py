@@ -122,3 +122,9 @@ def test_batches_withdraw_the_words_of_replaced_versions(spark, tmp_path):
     _apply(spark, stream_reviews.batch_writer(str(tmp_path / "current"), counts))
     assert {r["word"]: r["doc_count"] for r in stream_reviews.current_doc_counts(spark, counts).collect()} == {
         "great": 1, "pool": 1, "noisy": 2, "bar": 2, "ok": 1, "room": 2, "bad": 1}
+
+
+def test_batches_withdraw_replaced_ratings(spark, tmp_path):
+    hotels = str(tmp_path / "hotels")
+    _apply(spark, stream_reviews.batch_writer(str(tmp_path / "current"), hotels=hotels))
+    assert sorted(map(tuple, stream_reviews.current_hotel_counts(spark, hotels).collect())) == [(10, 2, 3.0), (11, 1, None), (12, 1, 1.0)]
