@@ -12,14 +12,13 @@ the triangle inequality, which gives an exact partitioning:
 * every vector's *home* is its closest center ``c``; it is also a *member* of
   every center ``c'`` whose side of the bisector between ``c`` and ``c'`` is
   within angle ``r`` of the vector (see :func:`_membership`);
-* if ``angle(a, b) < r`` then ``b`` is a member of ``a``'s home (and vice
-  versa), so joining homes to members on the center finds every close pair,
-  and each pair ``a < b`` is emitted exactly once: at ``a``'s home.
+* if ``angle(a, b) < r`` then ``b`` is a member of ``a``'s home, so comparing
+  the vectors at home in a cell with its members finds every close pair once.
 
-Cells larger than a leaf size are split again with centers of their own
-(:func:`refine_cells`).  Only vectors of the same cell are compared, in
-bounded blocks (:func:`verify_groups`), and angles to centers are NumPy
-matrix products per Arrow batch inside ``mapInPandas``.
+In many dimensions a vector is a member of a large share of all cells, so it is not
+sent to each of them.  Both sides are dealt to large blocks (:func:`block_pairs`), each pair of
+blocks meets in one group, and cells only save comparisons there.  Memory depends
+on the size of a block, and what is shuffled on their number.
 
 **Sparse non-negative vectors** (TF-IDF weights) use prefix filtering instead
 (:func:`sparse_self_join`).
@@ -32,9 +31,11 @@ neither table has a size limit.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +63,7 @@ def choose_centers(vectors: DataFrame, id_col: str, vec_col: str, count: int) ->
 
 
 def _membership(radius: float):
-    """Home and member cells of unit vectors, as a closure over plain values.
+    """Home cells of unit vectors, and a matrix of the cells they are members of, as a closure over plain values.
 
     A vector ``b`` (home ``h``) is a member of cell ``i`` when it lies within
     angle ``r`` of the half-space of points closer to ``c_i`` than to ``c_h``:
@@ -75,167 +76,120 @@ def _membership(radius: float):
     slack, slice_rows = ANGLE_SLACK, MEMBERSHIP_ROWS
 
     def members(unit: np.ndarray, centers: np.ndarray):
-        parts = [sliced(unit[at:at + slice_rows], centers) for at in range(0, len(unit), slice_rows)]
-        rows = [part[0] + i * slice_rows for i, part in enumerate(parts)]
-        return np.concatenate(rows), np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts])
-
-    def sliced(unit: np.ndarray, centers: np.ndarray):
-        cos = np.clip(unit @ centers.T, -1.0, 1.0)
-        home = cos.argmax(axis=1)
-        idx = np.arange(len(home))
-        own = cos[idx, home]
-        gap = np.sqrt(np.maximum(2.0 - 2.0 * np.clip(centers[home] @ centers.T, -1.0, 1.0), 0.0))
-        keep = (cos - own[:, None]) >= -sin_r * gap - slack
-        keep[idx, home] = True
-        rows, cells = np.nonzero(keep)
-        return rows, cells, home
+        home, keep = np.empty(len(unit), np.int64), np.empty((len(unit), len(centers)), bool)
+        for at in range(0, len(unit), slice_rows):
+            part = slice(at, at + slice_rows)
+            cos = np.clip(unit[part] @ centers.T, -1.0, 1.0)
+            home[part] = cos.argmax(axis=1)
+            idx = np.arange(len(cos))
+            gap = np.sqrt(np.maximum(2.0 - 2.0 * np.clip(centers[home[part]] @ centers.T, -1.0, 1.0), 0.0))
+            keep[part] = (cos - cos[idx, home[part]][:, None]) >= -sin_r * gap - slack
+            keep[at + idx, home[part]] = True
+        return home, keep
     return members
 
 
-def _cell_assigner(centers: np.ndarray, radius: float, vec_col: str, out_schema: T.StructType):
-    names = [f.name for f in out_schema.fields if f.name not in ("_cell", "_home")]
-    members = _membership(radius)
-
-    def assign(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.stack(pdf[vec_col].to_numpy()).astype(float)
-            unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-            rows, cells, home = members(unit, centers)
-            out = pdf.iloc[rows][names].reset_index(drop=True)
-            out.insert(0, "_home", cells == home[rows])
-            out.insert(0, "_cell", cells.astype(np.int32))
-            yield out
-    return assign
-
-
-def cells(vectors: DataFrame, id_col: str, vec_col: str, radius: float,
-          per_cell: int, max_centers: int) -> DataFrame:
-    """``(_cell, _home, <vector columns>)`` memberships of nonzero vectors (needs ``_norm``)."""
-    nonzero = vectors.where(F.col("_norm") > 0)
-    n = nonzero.count()
+# Blocks that a side has at least, once they hold SMALL_BLOCK rows each, so that there is work for many tasks.
+FEWEST_BLOCKS, SMALL_BLOCK = 6, 8192
+
+
+def block_pairs(left: DataFrame, right: DataFrame, key: str, vec_col: str, most_rows: int) -> DataFrame:
+    """Both tables (of equal columns) in blocks of about ``most_rows`` rows or fewer, each row once for every block of the
+    other side: ``_left`` and ``_right`` name the pair of blocks, ``_side`` is 0 for rows of ``left``."""
+    counts = [max(1, math.ceil(n / most_rows), min(FEWEST_BLOCKS, math.ceil(n / SMALL_BLOCK))) for n in (left.count(), right.count())]
+
+    def dealt(df: DataFrame, side: int) -> DataFrame:
+        names = ("_left", "_right") if side == 0 else ("_right", "_left")
+        own = F.pmod(F.xxhash64(key, vec_col), F.lit(counts[side])).cast("int")
+        return df.select(F.lit(side).alias("_side"), own.alias(names[0]), "*",
+                         F.explode(F.sequence(F.lit(0), F.lit(counts[1 - side] - 1))).alias(names[1]))
+    return dealt(left, 0).unionByName(dealt(right, 1))
+
+
+def vector_sides(batches, vec_col: str) -> list[tuple[pa.Table, np.ndarray]]:
+    """The rows and the matrix of vectors of either side of a pair of blocks."""
+    rows = pa.Table.from_batches(batches)
+    sides = [rows.filter(pa.array(rows["_side"].to_numpy() == side)).combine_chunks() for side in (0, 1)]
+    return [(side, side[vec_col].combine_chunks().flatten().to_numpy().reshape(len(side), -1).astype(float)
+             if len(side) else np.empty((0, 1))) for side in sides]
+
+
+# Rows on either side of one matrix product.
+PRODUCT_ROWS = 1024, 4096
+# Greatest error of a cosine in single precision; products in it only choose what is worked out in full.
+SINGLE = 1e-5
+
+
+def _close_pairs(centers: np.ndarray, threshold: float, id_col: str, vec_col: str, carry: tuple[str, ...], ordered: bool):
+    """applyInArrow body: pairs of a left and a right row of one pair of blocks that are closer than ``threshold``."""
+    members = _membership(math.acos(1.0 - threshold))
+    names = ["id_a", "id_b", "distance", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry]]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (left, a), (right, b) = vector_sides(batches, vec_col)
+        if not len(left) or not len(right):
+            return
+        ids_a, ids_b = (side[id_col].to_numpy() for side in (left, right))
+        norm_a, norm_b = (np.linalg.norm(side, axis=1) for side in (a, b))
+        unit_a, unit_b = a / norm_a[:, None], b / norm_b[:, None]
+        home, near = members(unit_a, centers)[0], members(unit_b, centers)[1]
+        unit_a, unit_b = unit_a.astype(np.float32), unit_b.astype(np.float32)
+        for cell in np.unique(home):
+            own, others = np.flatnonzero(home == cell), np.flatnonzero(near[:, cell])
+            for at in range(0, len(others), PRODUCT_ROWS[1]):
+                other = others[at:at + PRODUCT_ROWS[1]]
+                offered = unit_b[other].T
+                for first in range(0, len(own), PRODUCT_ROWS[0]):
+                    some = own[first:first + PRODUCT_ROWS[0]]
+                    i, j = np.nonzero(unit_a[some] @ offered > 1 - threshold - SINGLE)
+                    i, j = some[i], other[j]
+                    if ordered:
+                        smaller = ids_a[i] < ids_b[j]
+                        i, j = i[smaller], j[smaller]
+                    for part in range(0, len(i), 65536):
+                        x, y = i[part:part + 65536], j[part:part + 65536]
+                        distance = np.clip(1.0 - np.einsum("ij,ij->i", a[x], b[y]) / (norm_a[x] * norm_b[y]), 0.0, 2.0)
+                        hit = distance < threshold
+                        x, y = pa.array(x[hit]), pa.array(y[hit])
+                        found = [left[id_col].take(x), right[id_col].take(y), pa.chunked_array([distance[hit]]),
+                                 *[left[c].take(x) for c in carry], *[right[c].take(y) for c in carry]]
+                        yield from pa.table(found, names=names).combine_chunks().to_batches()
+    return compare
+
+
+def _join_close(left: DataFrame, right: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float, carry: tuple[str, ...],
+                per_cell: int, max_centers: int, leaf_rows: int, ordered: bool) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+    left, right = (with_norm(df.select(id_col, vec_col, *carry), vec_col, dim).where(F.col("_norm") > 0) for df in (left, right))
+    pairs = block_pairs(left.drop("_norm"), right.drop("_norm"), id_col, vec_col, leaf_rows)
+    columns = [("id_a", id_col), ("id_b", id_col), *[(f"{c}_a", c) for c in carry], *[(f"{c}_b", c) for c in carry]]
+    fields = [T.StructField(name, pairs.schema[c].dataType) for name, c in columns]
+    schema = T.StructType([*fields[:2], T.StructField("distance", T.DoubleType()), *fields[2:]])
+    n = left.count()
     if n == 0:
-        return None
-    count = max(1, min(max_centers, math.ceil(n / per_cell)))
-    centers = choose_centers(nonzero, id_col, vec_col, count)
-    schema = T.StructType([T.StructField("_cell", T.IntegerType(), False),
-                           T.StructField("_home", T.BooleanType(), False)] + list(nonzero.schema.fields))
-    return nonzero.mapInPandas(_cell_assigner(centers, radius, vec_col, schema), schema)
-
-
-def _refiner(radius: float, vec_col: str, names: list[str], fanout: int):
-    """mapInPandas body: split rows of large cells by their cell's own centers."""
-    members = _membership(radius)
-
-    def split(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            done = pdf[pdf["_centers"].isna()]
-            if not done.empty:
-                out = done[names].copy()
-                out.insert(0, "_home", done["_home"].to_numpy())
-                out.insert(0, "_cell", done["_cell"].to_numpy() * (fanout + 1) + fanout)
-                yield out
-            todo = pdf[pdf["_centers"].notna()]
-            for cell, group in todo.groupby("_cell", sort=False):
-                centers = np.stack([np.asarray(c, dtype=float) for c in group["_centers"].iloc[0]])
-                centers = centers / np.linalg.norm(centers, axis=1, keepdims=True)
-                mat = np.stack(group[vec_col].to_numpy()).astype(float)
-                unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-                rows, sub, home = members(unit, centers)
-                out = group.iloc[rows][names].reset_index(drop=True)
-                out.insert(0, "_home", group["_home"].to_numpy()[rows] & (sub == home[rows]))
-                out.insert(0, "_cell", np.int64(cell) * (fanout + 1) + sub.astype(np.int64))
-                yield out
-    return split
-
-
-def refine_cells(member: DataFrame, id_col: str, vec_col: str, radius: float, leaf_rows: int,
-                 per_cell: int, fanout: int = 32, max_levels: int = 4) -> DataFrame:
-    """Split cells holding more than ``leaf_rows`` members, level by level.
-
-    A large cell gets up to ``fanout`` centers of its own (its members with
-    the smallest id hash, a per-cell top-k that Spark limits in each task
-    before the exchange).  Inside the cell, every row is re-assigned by the
-    same rule as the first level; a row stays a *home* only if it was one and
-    the new center is its nearest.  For a close pair, the home row of the
-    smaller id and a member row of the other id therefore meet in exactly one
-    leaf cell, at every depth.  Each level is checkpointed; a level that
-    does not shrink the largest cell (members all within the threshold band
-    of each other) is dropped and refinement stops.
-    """
-    names = [c for c in member.columns if c not in ("_cell", "_home")]
-    largest = None
-    for _ in range(max_levels):
-        sizes = member.groupBy("_cell").agg(F.count(F.lit(1)).alias("_m"))
-        top = sizes.agg(F.max("_m")).first()[0] or 0
-        if largest is not None and top >= largest:
-            return previous
-        if top <= leaf_rows:
-            return member
-        largest, previous = top, member
-        big = sizes.where(F.col("_m") > leaf_rows)
-        want = F.least(F.lit(fanout), F.greatest(F.lit(2), F.ceil(F.col("_m") / per_cell)))
-        order = Window.partitionBy("_cell").orderBy(F.xxhash64(F.col(id_col)), F.col(id_col))
-        centers = (member.join(big, "_cell").withColumn("_rn", F.row_number().over(order))
-                   .where(F.col("_rn") <= want)
-                   .groupBy("_cell").agg(F.collect_list(vec_col).alias("_centers")))
-        staged = member.join(centers, "_cell", "left")
-        schema = T.StructType([T.StructField("_cell", T.LongType(), False),
-                               T.StructField("_home", T.BooleanType(), False)]
-                              + [member.schema[c] for c in names])
-        member = checkpointed(staged.mapInPandas(_refiner(radius, vec_col, names, fanout), schema))
-    return member
+        return left.sparkSession.createDataFrame([], schema)
+    centers = choose_centers(left, id_col, vec_col, min(max_centers, math.ceil(n / per_cell)))
+    return pairs.groupBy("_left", "_right").applyInArrow(_close_pairs(centers, threshold, id_col, vec_col, carry, ordered), schema)
 
 
 def self_join(vectors: DataFrame, id_col: str, vec_col: str, dim: int, threshold: float,
-              carry: tuple[str, ...] = (), per_cell: int = 128, max_centers: int = 8192,
-              leaf_rows: int = 50_000) -> DataFrame:
+              carry: tuple[str, ...] = (), per_cell: int = 2048, max_centers: int = 256,
+              leaf_rows: int = 100_000) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)`` for every pair ``id_a < id_b``
-    at cosine distance strictly below ``threshold`` (exact; ``threshold <= 1``)."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be in (0, 1]")
-    radius = math.acos(1.0 - threshold)
-    base = with_norm(vectors.select(id_col, vec_col, *carry), vec_col, dim)
-    member = cells(base, id_col, vec_col, radius, per_cell, max_centers)
-    empty_schema = (f"id_a {base.schema[id_col].dataType.simpleString()}, "
-                    f"id_b {base.schema[id_col].dataType.simpleString()}, distance double")
-    if member is None:
-        out = vectors.sparkSession.createDataFrame([], empty_schema)
-        for c in carry:
-            out = out.withColumn(f"{c}_a", F.lit(None)).withColumn(f"{c}_b", F.lit(None))
-        return out
+    at cosine distance strictly below ``threshold`` (exact; ``threshold <= 1``).
 
-    member = checkpointed(member.withColumn("_cell", F.col("_cell").cast("long")))
-    member = refine_cells(member, id_col, vec_col, radius, leaf_rows, per_cell)
-    homes = member.where("_home").drop("_home")
-    return verify_groups(homes, member.drop("_home"), "_cell", id_col, vec_col, dim, threshold, carry)
+    There is a center for ``per_cell`` vectors, up to ``max_centers``; blocks have about ``leaf_rows`` rows at most.
+    """
+    return _join_close(vectors, vectors, id_col, vec_col, dim, threshold, carry, per_cell, max_centers, leaf_rows, ordered=True)
 
 
 def cross_join_close(left: DataFrame, right: DataFrame, id_col: str, vec_col: str, dim: int,
-                     threshold: float, carry: tuple[str, ...] = (), per_cell: int = 128,
-                     max_centers: int = 8192, leaf_rows: int = 50_000) -> DataFrame:
+                     threshold: float, carry: tuple[str, ...] = (), per_cell: int = 2048,
+                     max_centers: int = 256, leaf_rows: int = 100_000) -> DataFrame:
     """``(id_a, id_b, distance, *carry_a, *carry_b)``: every left row and right row closer than
-    ``threshold`` (exact).  Both sides are assigned to the same cells (centers drawn
-    from both); a pair is found at the left row's home, where the right row is a member.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be in (0, 1]")
-    radius = math.acos(1.0 - threshold)
-    cols = [id_col, vec_col, *carry]
-    both = (with_norm(left.select(*cols), vec_col, dim).withColumn("_side", F.lit(0))
-            .unionByName(with_norm(right.select(*cols), vec_col, dim).withColumn("_side", F.lit(1))))
-    member = cells(both, id_col, vec_col, radius, per_cell, max_centers)
-    if member is None:
-        id_type = left.schema[id_col].dataType.simpleString()
-        return left.sparkSession.createDataFrame([], f"id_a {id_type}, id_b {id_type}, distance double")
-    member = checkpointed(member.withColumn("_cell", F.col("_cell").cast("long")))
-    member = refine_cells(member, id_col, vec_col, radius, leaf_rows, per_cell)
-    homes = member.where(F.col("_home") & (F.col("_side") == 0)).drop("_home", "_side")
-    others = member.where(F.col("_side") == 1).drop("_home", "_side")
-    return verify_groups(homes, others, "_cell", id_col, vec_col, dim, threshold, carry, ordered=False)
+    ``threshold`` (exact), found as by :func:`self_join`."""
+    return _join_close(left, right, id_col, vec_col, dim, threshold, carry, per_cell, max_centers, leaf_rows, ordered=False)
 
 
 # -- verifying candidate groups in bounded blocks --------------------------------------

@@ -212,3 +212,12 @@ def test_key_search_over_many_blocks_matches_brute_force(spark, monkeypatch):
         (k, n + 1): i for k, row in enumerate(distance.argsort(axis=1)[:, :3].tolist()) for n, i in enumerate(row)}
     assert counts == {(k, e): n for k in range(5000) for e, n in enumerate(np.bincount(equal[k]).tolist()) if n}
     assert S.search_keys(rows, "id", "vec", asked.limit(0), "key", best=3).count() == 0
+
+
+def test_rows_meet_once_in_as_many_groups_as_there_are_blocks(spark):
+    df = spark.range(300).selectExpr("id", "array(double(id), 1d) AS vec")
+    pairs = S.block_pairs(df, df, "id", "vec", most_rows=100).collect()
+    assert len(pairs) == 2 * 300 * 3  # whatever the vectors, each row goes to the three blocks of the other side
+    groups = {side: {(r["_left"], r["_right"], r["id"]) for r in pairs if r["_side"] == side} for side in (0, 1)}
+    for x, y in ((0, 0), (0, 299), (17, 4)):
+        assert len({g[:2] for g in groups[0] if g[2] == x} & {g[:2] for g in groups[1] if g[2] == y}) == 1
