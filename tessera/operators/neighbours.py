@@ -1,102 +1,73 @@
 """Exact nearest neighbours between two large tables of vectors, by cosine distance.
 
-The items are dealt to cells around centers drawn from them.  A cell's radius is the
-greatest angle between its center and its items, so no item of a cell is closer to a
-vector than the angle to the center less that radius.
+Vectors and items are dealt to large blocks, and each pair of blocks meets in one group,
+which returns the ``k`` nearest items of each of its vectors.  So what is shuffled depends
+on the number of blocks only, however the vectors lie.
 
-Every vector visits cells by that bound, the most promising first.  What it has found so
-far sets its own limit: once it has ``k`` neighbours, cells beyond the last of them are out.
-The limit shrinks with each round, and rounds get longer, until no vector has a cell left.
+In a group, items stand in cells, no item in two of them.  At least ``k`` items are as near as the
+``k``-th best of the cells' nearest, so only the few that reach it are ranked.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.similarity import ANGLE_SLACK, choose_centers, with_norm
+from tessera.operators.similarity import SINGLE, block_pairs, vector_sides
 from tessera.session import checkpointed
 
-ITEMS_PER_CELL, MOST_CELLS = 256, 4096
-# Cells that a vector has visited after each round; all of them after the last.
-ROUNDS = (2, 10, 60)
-# Rows on either side of one comparison, and vectors compared with all centers at a time.
-BLOCK_ROWS, CENTER_ROWS = 2048, 256
+ITEMS_PER_CELL = 256
+# Rows of a block at most, and vectors compared with a block's items at a time.
+BLOCK_ROWS, VECTOR_ROWS = 100_000, 128
 PLACES = 9  # distances that agree in so many decimals are ties
 
 
-def _unit(part: pa.RecordBatch, column: str) -> np.ndarray:
-    rows = part[column].flatten().to_numpy().reshape(len(part), -1)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _slices(parts):
-    for part in parts:
-        for at in range(0, len(part), CENTER_ROWS):
-            yield part.slice(at, CENTER_ROWS)
-
-
-def _in_cells(items: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add the nearest center as ``_cell`` and the angle to it as ``_angle``."""
-    def assign(parts):
-        for part in _slices(parts):
-            cosines = np.clip(_unit(part, "_vec") @ centers.T, -1, 1)
-            home = cosines.argmax(axis=1)
-            angles = np.arccos(cosines[np.arange(len(home)), home])
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home.astype(np.int32)), pa.array(angles)],
-                                             [*part.schema.names, "_cell", "_angle"])
-    kind = items.schema["_item"].dataType.simpleString()
-    return items.select("_vec", "_item").mapInArrow(assign, f"_vec array<double>, _item {kind}, _cell int, _angle double")
-
-
-def _visits(vectors: DataFrame, centers: np.ndarray, radii: np.ndarray, first: int, last: int) -> DataFrame:
-    """The cells ``first`` to ``last`` on each vector's list that lie within its ``_limit``."""
-    def choose(parts):
-        for part in _slices(parts):
-            angles = np.arccos(np.clip(_unit(part, "_vec") @ centers.T, -1, 1))
-            nearest = np.maximum(angles - radii - ANGLE_SLACK, 0)
-            order = np.lexsort((angles, nearest))[:, first:last]
-            bound = 1 - np.cos(np.take_along_axis(nearest, order, axis=1))
-            limit = part["_limit"].to_numpy()[:, None] + 10.0 ** -PLACES
-            rows, places = np.nonzero(bound <= limit)
-            chosen = part.select(["_query", "_vec"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(order[rows, places].astype(np.int32))], ["_query", "_vec", "_cell"])
-    return vectors.mapInArrow(choose, "_query long, _vec array<double>, _cell int")
-
-
-def _compare(k: int):
-    """Cogrouped body: the ``k`` nearest items of each vector in one pair of blocks."""
-    def compare(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asking) and len(offered):
-            offered = offered.sort_values("_item", kind="stable")
-            a, b = (np.stack(side["_vec"].to_numpy()) for side in (asking, offered))
-            # Unlike a matrix product, this rounds equal vectors alike wherever they stand, so copies tie.
-            norms = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-            distances = np.clip(1 - np.einsum("ij,kj->ik", a, b) / norms, 0, 2)
-            items = offered["_item"].to_numpy()
-            for query, row in zip(asking["_query"], distances):
-                taken = set()
-                # Items stand in order, which a stable sort keeps among ties.
-                for at in np.argsort(np.round(row, PLACES), kind="stable"):
-                    if items[at] not in taken:
-                        taken.add(items[at])
-                        found.append((query, items[at], row[at]))
-                        if len(taken) == k:
-                            break
-        return pd.DataFrame(found, columns=["_query", "_item", "_distance"])
+def _cell_starts(items: np.ndarray, size: int) -> np.ndarray:
+    """Where cells of about ``size`` rows start in sorted ``items``; rows of an item stay together."""
+    changes = np.flatnonzero(items[1:] != items[:-1]) + 1
+    places = np.searchsorted(changes, np.arange(size, len(items), size))
+    return np.unique(np.concatenate([[0], changes[places[places < len(changes)]]])).astype(np.int64)
+
+
+def _compare(k: int, cell_rows: int):
+    """applyInArrow body: the ``k`` nearest items of each vector in one pair of blocks."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (asking, a), (offered, b) = vector_sides(batches, "_vec")
+        if not len(asking) or not len(offered):
+            return
+        items, queries = offered["_id"].to_numpy(), asking["_id"].to_numpy()
+        order = np.argsort(items, kind="stable")
+        items, b = items[order], b[order]
+        norm_a, norm_b = (np.linalg.norm(side, axis=1) for side in (a, b))
+        unit_a, unit_b = ((side / norm[:, None]).astype(np.float32) for side, norm in ((a, norm_a), (b, norm_b)))
+        starts = _cell_starts(items, cell_rows)
+        for at in range(0, len(a), VECTOR_ROWS):
+            cosines = unit_b @ unit_a[at:at + VECTOR_ROWS].T
+            if len(starts) >= k:
+                best = np.maximum.reduceat(cosines, starts, axis=0)
+                bound = np.partition(best, len(starts) - k, axis=0)[len(starts) - k]
+                item, query = np.nonzero(cosines >= bound - 2 * SINGLE)
+            else:
+                item, query = (part.ravel() for part in np.indices(cosines.shape))
+            query += at
+            distance = np.clip(1 - np.einsum("ij,ij->i", b[item], a[query]) / (norm_b[item] * norm_a[query]), 0, 2)
+            # The nearest vector of each item, then the first k items of each query; ties go by item.
+            order = np.lexsort((distance, items[item], query))
+            item, query, distance = items[item[order]], query[order], distance[order]
+            first = np.concatenate([[True], (item[1:] != item[:-1]) | (query[1:] != query[:-1])])
+            item, query, distance = item[first], query[first], distance[first]
+            order = np.lexsort((item, np.round(distance, PLACES), query))
+            item, query, distance = item[order], query[order], distance[order]
+            near = np.arange(len(query)) - np.searchsorted(query, query) < k
+            yield pa.RecordBatch.from_arrays([pa.array(queries[query[near]]), pa.array(item[near]), pa.array(distance[near])],
+                                             ["_query", "_item", "_distance"])
     return compare
 
 
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
-
-
 def _nearest(pairs: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` nearest different items of each key, with their rank."""
     pairs = pairs.groupBy(key, "_item").agg(F.min("_distance").alias("_distance"))
@@ -112,37 +83,16 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, key: str, vec: str,
     Ties (to nine decimals) go by key.  A key that both tables have is its own neighbour.
     """
     queries, items = (df.select(key, F.col(vec).cast("array<double>").alias("_vec")) for df in (queries, items))
+    # Numbers in the order of the items are smaller to shuffle than keys of any type.
+    names = checkpointed(items.select(F.col(key).alias("neighbour")).distinct().orderBy("neighbour").withColumn("_item", F.monotonically_increasing_id()))
     # Of items with equal vectors, only the first k can be among the k nearest.
     same = Window.partitionBy("_vec").orderBy("_item")
-    items = (items.withColumnRenamed(key, "_item").distinct().withColumn("_place", F.row_number().over(same))
-             .where(F.col("_place") <= k).drop("_place"))
-    items = checkpointed(items)
-    kind = items.schema["_item"].dataType.simpleString()
-    count = items.count()
-    if not count:
-        return queries.sparkSession.createDataFrame([], f"`{key}` {queries.schema[key].dataType.simpleString()}, rank int, neighbour {kind}, distance double")
-    centers = choose_centers(with_norm(items, "_vec", dim), "_item", "_vec", min(MOST_CELLS, math.ceil(count / ITEMS_PER_CELL)))
-    items = checkpointed(_in_cells(items, centers))
-    radii = np.full(len(centers), -np.inf)
-    for row in items.groupBy("_cell").agg(F.max("_angle").alias("radius")).collect():  # at most one row per center
-        radii[row["_cell"]] = row["radius"]
-    item_blocks = _blocks(items, "_items")
-
-    vectors = checkpointed(queries.select("_vec").distinct().withColumn("_query", F.monotonically_increasing_id()))
-    found, state = None, vectors.withColumn("_limit", F.lit(2.0))
-    for first, last in zip((0, *ROUNDS), (*ROUNDS, len(centers))):
-        if first >= len(centers):
-            break
-        visits = checkpointed(_visits(state.select("_query", "_vec", "_limit"), centers, radii, first, last))
-        sizes = _blocks(visits, "_queries").join(item_blocks, "_cell")
-        own = lambda column, count: F.pmod(F.xxhash64(column), F.col(count)).cast("int")
-        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-        asking = visits.join(sizes, "_cell").select("_cell", own("_query", "_queries").alias("_left"), every("_items").alias("_right"), "_query", "_vec")
-        offered = items.join(sizes, "_cell").select("_cell", every("_queries").alias("_left"), own("_item", "_items").alias("_right"), "_item", "_vec")
-        group = ["_cell", "_left", "_right"]
-        new = asking.groupBy(*group).cogroup(offered.groupBy(*group)).applyInPandas(_compare(k), f"_query long, _item {kind}, _distance double")
-        found = checkpointed(_nearest(new if found is None else new.unionByName(found), "_query", k).drop("_rank"))
-        limits = found.groupBy("_query").agg(F.when(F.count(F.lit(1)) == k, F.max("_distance")).alias("_last"))
-        state = vectors.join(limits, "_query", "left").withColumn("_limit", F.coalesce("_last", F.lit(2.0)))
-    pairs = queries.join(vectors, "_vec").join(found, "_query").select(key, "_item", "_distance")
-    return _nearest(pairs, key, k).select(key, F.col("_rank").alias("rank"), F.col("_item").alias("neighbour"), F.col("_distance").alias("distance"))
+    items = (items.join(names, F.col(key) == F.col("neighbour")).select(F.col("_item"), "_vec").distinct()
+             .withColumn("_place", F.row_number().over(same)).where(F.col("_place") <= k))
+    items = checkpointed(items.select(F.col("_item").alias("_id"), "_vec"))
+    vectors = checkpointed(queries.select("_vec").distinct().select(F.monotonically_increasing_id().alias("_id"), "_vec"))
+    pairs = block_pairs(vectors, items, "_id", "_vec", BLOCK_ROWS).groupBy("_left", "_right")
+    found = _nearest(pairs.applyInArrow(_compare(k, ITEMS_PER_CELL), "_query long, _item long, _distance double"), "_query", k).drop("_rank")
+    pairs = queries.join(vectors, "_vec").join(found, F.col("_id") == F.col("_query")).select(key, "_item", "_distance")
+    return (_nearest(pairs, key, k).join(names, "_item")
+            .select(key, F.col("_rank").alias("rank"), "neighbour", F.col("_distance").alias("distance")))
