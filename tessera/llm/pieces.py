@@ -1,22 +1,24 @@
-"""Exact byte-pair encoding with a SentencePiece model, by backtracking instead of merging.
-
-A sequence of pieces is the encoding of a text exactly if every two neighbours
-stay apart when their own text is merged anew.  So a word is encoded from left to
-right: take the longest piece that begins here and stands next to the previous
-one, fall back to shorter pieces, and step back where none fits.  An automaton
-finds the pieces, and positions that led nowhere are never tried again.
+"""Exact byte-pair encoding with a SentencePiece model, for many words at a time.
 
 No piece reaches over the start of a word, and in many models none joins letters to
-digits or signs.  So a text is cut there, the parts are encoded one by one, and
-frequent ones are remembered.
+digits or signs.  So texts are cut there, and each different part of a batch of texts is
+encoded once.  Short parts are merged together, one merge of each in a round.
+
+In long ones the merges would take too many rounds.  There, a sequence of pieces is the
+encoding exactly if every two neighbours stay apart when their own text is merged anew.
+So a long part is encoded from left to right: take the longest piece that begins here and
+stands next to the previous one, fall back to shorter pieces, and step back where none
+fits.  An automaton finds the pieces, and positions that led nowhere are never tried again.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from array import array
+import sys
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -31,10 +33,38 @@ SPACE = "▁"
 # Raised digits count as signs.
 _PARTS = (re.compile(rf"{SPACE}*+(?:[^\W\d_¹²³]++|\d++|(?:[^\w{SPACE}]++|[_¹²³]++)++)|{SPACE}+"),
           re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+"))
-REMEMBERED = 1 << 17  # words and pairs of pieces that a worker keeps
+REMEMBERED = 1 << 17  # pairs of pieces that a worker keeps
+SHORT, TOGETHER = 32, 8192  # characters of a short part, and parts merged together
 NEVER = float("-inf")
 
 
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts, each after a space, cut before every run of spaces, and where each text begins among these stretches.
+
+    Marks that stand for a space belong to such a run.  Null and empty texts have no stretch.
+    """
+    none, space = (pa.scalar(text, pa.large_string()) for text in ("", " "))
+    texts = pc.fill_null(texts.cast(pa.large_string()), none)
+    texts = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(none, texts, space))
+    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    first = data == ord(" ")
+    first[1:] &= data[:-1] != ord(" ")
+    mark = SPACE.encode()
+    at = np.flatnonzero(first)
+    after_mark = np.logical_and.reduce([data[np.maximum(at - len(mark) + i, 0)] == byte for i, byte in enumerate(mark)])
+    first[at[after_mark]] = False
+    first[ends[:-1][ends[:-1] < ends[1:]]] = True
+    starts = np.append(np.flatnonzero(first), ends[-1])
+    cut = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), texts.buffers()[2]])
+    return cut, np.searchsorted(starts, ends)
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One list for all those between two neighbouring ``bounds``."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(pa.array(bounds)), lists.values)
+
+
 class PieceEncoder:
     """Encodes and decodes with the vocabulary of a serialized SentencePiece BPE model."""
 
@@ -62,7 +92,7 @@ class PieceEncoder:
         self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.halves), None)
                         for piece in self.halves}
         self.fits = lru_cache(REMEMBERED)(self._fits)
-        self.word = lru_cache(REMEMBERED)(self._word)
+        self._number_symbols()
 
     def longest(self, word: str, at: int) -> str:
         """The longest piece that begins at a position, or the character there if none does."""
@@ -127,20 +157,91 @@ class PieceEncoder:
                     return chosen
                 before, piece = piece, longest(word, at)
 
-    def _word(self, word: str) -> bytes:
-        parts = self.split(word)
-        ids = list(map(self.ids.get, parts))
-        if None in ids:
-            ids = [i for piece, known in zip(parts, ids)
-                   for i in ([known] if known is not None else [self.bytes[b] for b in piece.encode()])]
-        return array("i", ids).tobytes()
+    def _word(self, word: str) -> list[int]:
+        return [i for piece in self.split(word)
+                for i in ([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])]
+
+    def _number_symbols(self) -> None:
+        """Arrays of all merges.  Symbols are pieces and their characters; 0 is none, and 1 any other character."""
+        numbers = {text: i for i, text in enumerate(dict.fromkeys([*self.ids, *"".join(self.ids)]), 2)}
+        self.symbol_ids = np.array([-1, -1, *(self.ids.get(text, -1) for text in numbers)], np.int32)
+        self.letters = np.ones(sys.maxunicode + 1, np.int32)
+        for text, i in numbers.items():
+            if len(text) == 1:
+                self.letters[ord(text)] = i
+        merges = sorted((numbers[piece[:n]] * len(self.symbol_ids) + numbers[piece[n:]], numbers[piece], self.scores[piece])
+                        for piece in self.ids for n in range(1, len(piece)) if piece[:n] in numbers and piece[n:] in numbers)
+        pairs, merged, scores = zip(*merges, (np.iinfo(np.int64).max, 0, NEVER))
+        self.merges, self.merged, self.merge_scores = np.array(pairs, np.int64), np.array(merged, np.int64), np.array(scores)
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where pairs of symbols stand in the table of merges; the last place is for those that make no piece."""
+        wanted = left * np.int64(len(self.symbol_ids)) + right
+        at = np.searchsorted(self.merges, wanted)
+        return np.where(self.merges[at] == wanted, at, len(self.merges) - 1)
+
+    def _merge_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of short words, and their number in each: every round makes the best merge of each word.
+
+        Columns are words, and rows their characters, between two rows without symbols.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max())
+        letters = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
+        symbols = np.zeros((width + 2, len(words)), np.int64)
+        symbols[1:-1] = np.where(np.arange(width) < sizes[:, None], self.letters[letters], 0).T
+        pairs = self._pairs(symbols[:-1], symbols[1:])
+        scores = self.merge_scores[pairs]
+        after, before = (np.repeat(np.arange(width + 2)[:, None] + step, len(words), axis=1) for step in (1, -1))
+        word = np.arange(len(words))
+        while True:
+            at = scores[:, word].argmax(axis=0)  # the leftmost among equals
+            more = scores[at, word] > NEVER
+            at, word = at[more], word[more]
+            if not len(word):
+                break
+            joined = after[at, word]
+            symbols[at, word], symbols[joined, word] = self.merged[pairs[at, word]], 0
+            scores[joined, word] = NEVER
+            following = after[joined, word]
+            after[at, word], before[following, word] = following, at
+            for left, right in ((before[at, word], at), (at, following)):
+                found = self._pairs(symbols[left, word], symbols[right, word])
+                pairs[left, word], scores[left, word] = found, self.merge_scores[found]
+        symbols = symbols.T
+        return symbols[symbols > 0], (symbols > 0).sum(axis=1)
+
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """Ids of each word, which begins with its spaces or has none."""
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        short = bisect_right(order, SHORT, key=lambda i: len(words[i]))
+        values, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for at in range(0, short, TOGETHER):
+            some = [words[i] for i in order[at:min(at + TOGETHER, short)]]
+            symbols, counts = self._merge_together(some)
+            ids = self.symbol_ids[symbols]
+            if (ids < 0).any():  # characters that are no piece
+                parts = np.split(ids, np.cumsum(counts)[:-1])
+                for i in np.unique(np.repeat(np.arange(len(some)), counts)[ids < 0]):
+                    parts[i] = np.array(self._word(some[i]), np.int32)
+                ids, counts = np.concatenate(parts), np.array(list(map(len, parts)))
+            values.append(ids)
+            sizes.append(counts)
+        for i in order[short:]:
+            values.append(np.array(self._word(words[i]), np.int32))
+            sizes.append(np.array([len(values[-1])]))
+        lists = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(sizes)), np.concatenate(values))
+        return lists.take(pa.array(np.argsort(np.array(order, np.int64))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text, as the library encodes it without begin or end marks; null counts as empty."""
-        packed = [b"".join(map(self.word, self.parts.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
-                  for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in packed)])
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32)).cast(pa.list_(pa.int32()))
+        stretches, bounds = _stretches(texts)
+        stretches = stretches.dictionary_encode()
+        parts = [self.parts.findall(text.replace(" ", SPACE)) for text in stretches.dictionary.to_pylist()]
+        words = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+        ids = self.encode_words(words.dictionary.to_pylist()).take(words.indices)
+        ids = _joined(ids, np.cumsum([0, *map(len, parts)])).take(stretches.indices)
+        return _joined(ids, bounds).cast(pa.list_(pa.int32()))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of lists of ids; bytes that are no valid UTF-8 become replacement characters."""

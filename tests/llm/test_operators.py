@@ -125,6 +125,20 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     assert encoder.encode(pa.array(blanks)).to_pylist() == library.encode(blanks)
 
 
+def test_each_different_word_is_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    import pyarrow as pa
+    encoder, seen = pieces.PieceEncoder(model), []
+    merge = encoder.encode_words
+    encoder.encode_words = lambda words: merge(seen.extend(words) or words)
+    # Invented texts: repeated words, marks beside spaces, characters outside the vocabulary, and long words.
+    texts = ["unheardof " * 50, "x▁ y  ▁z ▁", "unheardof\U0001d4b3\U0001d4b3 \x00", "ab" * 40 + " unheardof", None, "", "  "]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text or "") for text in texts]
+    assert len(seen) == len(set(seen)) and seen.count("▁unheardof") == 1
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     page = "<p>" + "same " * 40 + "</p>"
     rows = [(3, "http://a", page), (1, "http://b", page), (2, None, "short"), (4, "http://c\r\nX: y", "short"), (5, "http://d", None)]
