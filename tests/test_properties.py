@@ -146,3 +146,12 @@ def test_similar_tag_sets_match_brute_force(spark, sets, threshold):
                 if shared / math.sqrt(len(a) * len(b)) >= threshold - 1e-12:
                     expect[(f"m{i:02d}", f"m{j:02d}")] = shared
     assert got == expect
+
+
+def test_joins_of_typos_send_no_table_to_the_driver(spark):
+    from tessera.operators.typos import one_character_apart
+    # Invented names, few enough to be broadcast if nothing keeps Spark from it.
+    names = spark.createDataFrame([("abba",), ("abb",), ("abbe",), ("queen",)], "name string")
+    pairs = one_character_apart(names, "name")
+    assert {tuple(r) for r in pairs.collect()} == {("abb", "abba"), ("abb", "abbe"), ("abba", "abbe")}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
