@@ -148,6 +148,20 @@ def test_similar_tag_sets_match_brute_force(spark, sets, threshold):
     assert got == expect
 
 
+def test_similar_tag_sets_are_those_of_a_full_comparison(spark):
+    from itertools import combinations
+    from tessera.operators.tags import similar_tag_sets
+    # Invented tags: most sets share the common ones.
+    sets = {i: {f"t{(i * k) % 9}" for k in range(1, 3 + i % 7)} | {"rock", "pop"} for i in range(60)}
+    rows = spark.createDataFrame([(i, "; ".join(sorted(tags))) for i, tags in sets.items()], "id int, tags string")
+    for threshold, least in ((0.9, 5), (0.8, 2), (0.3, 1)):
+        found = similar_tag_sets(rows, "id", "tags", threshold, min_tags=least)
+        expected = {(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2) if min(len(sets[a]), len(sets[b])) >= least
+                    and len(sets[a] & sets[b]) / (len(sets[a]) * len(sets[b])) ** 0.5 >= threshold}
+        got = [(r.id_a, r.id_b, r.shared) for r in found.collect()]
+        assert set(got) == expected and len(got) == len(expected)
+
+
 def test_joins_of_typos_send_no_table_to_the_driver(spark):
     from tessera.operators.typos import one_character_apart
     # Invented names, few enough to be broadcast if nothing keeps Spark from it.
