@@ -1,10 +1,10 @@
 """Exact nearest neighbours between two large tables of vectors, by cosine distance.
 
-Vectors and items are dealt to large blocks, and each pair of blocks meets in one group,
-which returns the ``k`` nearest items of each of its vectors.  So what is shuffled depends
-on the number of blocks only, however the vectors lie.
+Vectors and items are stored in large blocks, and each pair of blocks meets in one task,
+which returns the ``k`` nearest items of each of its vectors.  So only these are shuffled,
+however the vectors lie.
 
-In a group, items stand in cells, no item in two of them.  At least ``k`` items are as near as the
+In a task, items stand in cells, no item in two of them.  At least ``k`` items are as near as the
 ``k``-th best of the cells' nearest, so only the few that reach it are ranked.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.similarity import SINGLE, block_pairs, vector_sides
+from tessera.operators.similarity import SINGLE, compare_blocks, matrix, row_blocks
 from tessera.session import checkpointed
 
 ITEMS_PER_CELL = 256
@@ -34,11 +34,9 @@ def _cell_starts(items: np.ndarray, size: int) -> np.ndarray:
 
 
 def _compare(k: int, cell_rows: int):
-    """applyInArrow body: the ``k`` nearest items of each vector in one pair of blocks."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (asking, a), (offered, b) = vector_sides(batches, "_vec")
-        if not len(asking) or not len(offered):
-            return
+    """The ``k`` nearest items of each vector in one pair of blocks."""
+    def compare(asking: pa.Table, offered: pa.Table, same: bool) -> Iterator[pa.RecordBatch]:
+        a, b = matrix(asking, "_vec"), matrix(offered, "_vec")
         items, queries = offered["_id"].to_numpy(), asking["_id"].to_numpy()
         order = np.argsort(items, kind="stable")
         items, b = items[order], b[order]
@@ -91,8 +89,9 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, key: str, vec: str,
              .withColumn("_place", F.row_number().over(same)).where(F.col("_place") <= k))
     items = checkpointed(items.select(F.col("_item").alias("_id"), "_vec"))
     vectors = checkpointed(queries.select("_vec").distinct().select(F.monotonically_increasing_id().alias("_id"), "_vec"))
-    pairs = block_pairs(vectors, items, "_id", "_vec", BLOCK_ROWS).groupBy("_left", "_right")
-    found = _nearest(pairs.applyInArrow(_compare(k, ITEMS_PER_CELL), "_query long, _item long, _distance double"), "_query", k).drop("_rank")
+    blocks = [row_blocks(df, "_id", "_vec", BLOCK_ROWS) for df in (vectors, items)]
+    pairs = compare_blocks(*blocks, _compare(k, ITEMS_PER_CELL), "_query long, _item long, _distance double")
+    found = _nearest(pairs, "_query", k).drop("_rank")
     pairs = queries.join(vectors, "_vec").join(found, F.col("_id") == F.col("_query")).select(key, "_item", "_distance")
     return (_nearest(pairs, key, k).join(names, "_item")
             .select(key, F.col("_rank").alias("rank"), "neighbour", F.col("_distance").alias("distance")))

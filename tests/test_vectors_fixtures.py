@@ -2,6 +2,7 @@
 
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 import pytest
 
@@ -216,8 +217,17 @@ def test_key_search_over_many_blocks_matches_brute_force(spark, monkeypatch):
 
 def test_rows_meet_once_in_as_many_groups_as_there_are_blocks(spark):
     df = spark.range(300).selectExpr("id", "array(double(id), 1d) AS vec")
-    pairs = S.block_pairs(df, df, "id", "vec", most_rows=100).collect()
-    assert len(pairs) == 2 * 300 * 3  # whatever the vectors, each row goes to the three blocks of the other side
-    groups = {side: {(r["_left"], r["_right"], r["id"]) for r in pairs if r["_side"] == side} for side in (0, 1)}
-    for x, y in ((0, 0), (0, 299), (17, 4)):
-        assert len({g[:2] for g in groups[0] if g[2] == x} & {g[:2] for g in groups[1] if g[2] == y}) == 1
+    blocks = S.row_blocks(df, "id", "vec", most_rows=100)
+
+    def meet(left, right, same):
+        a, b = (np.array(side["id"]) for side in (left, right))
+        x, y = (part.ravel() for part in np.meshgrid(a, b))
+        yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y), pa.array([same] * len(x))], ["x", "y", "same"])
+
+    stored = [pa.ipc.open_stream(r["_rows"]).read_all()["id"].to_pylist() for r in blocks.collect()]
+    assert len(stored) == 3 and sorted(i for ids in stored for i in ids) == list(range(300))  # each row is stored once
+    pairs = S.compare_blocks(blocks, blocks, meet, "x long, y long, same boolean").collect()
+    assert len(pairs) == len({(r["x"], r["y"]) for r in pairs}) == 300 * 300
+    once = S.compare_blocks(blocks, blocks, meet, "x long, y long, same boolean", once=True).collect()
+    assert len({(r["x"], r["y"]) for r in once} | {(r["y"], r["x"]) for r in once}) == 300 * 300
+    assert len(once) == sum(len(a) * len(b) for n, a in enumerate(stored) for b in stored[n:])
