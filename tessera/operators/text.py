@@ -71,8 +71,12 @@ class Vocabulary:
     def from_words(cls, doc_words: DataFrame, k: int = VOCABULARY_SIZE,
                    words_col: str = "words") -> "Vocabulary":
         """Count all documents, then pick the top-``k`` words (two bounded actions)."""
-        n_docs = doc_words.count()
-        rows = ranked_words(doc_frequency(doc_words, words_col), k).orderBy("rank").collect()
+        return cls.from_counts(doc_frequency(doc_words, words_col), doc_words.count(), k)
+
+    @classmethod
+    def from_counts(cls, freq: DataFrame, n_docs: int, k: int = VOCABULARY_SIZE) -> "Vocabulary":
+        """The top-``k`` words of ``(word, doc_count)`` over ``n_docs`` documents."""
+        rows = ranked_words(freq, k).orderBy("rank").collect()
         return cls(tuple(r["word"] for r in rows), tuple(int(r["doc_count"]) for r in rows), n_docs, k)
 
     def idf(self) -> list[float]:

@@ -18,8 +18,8 @@ batch also
   whose count drops to 0 vanish.  The counts table is as large as the
   vocabulary of the corpus and is kept as versioned snapshots;
 * updates reviews and ratings per hotel in the same way;
-* republishes the TF-IDF weights of all current reviews (the vocabulary and
-  N depend on every review, so they are recomputed).
+* republishes the TF-IDF weights of all current reviews.  The vocabulary comes from
+  the document counts, which are kept for it, so words are only counted in new versions.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.text import words
 from tessera.operators import text as T
 from tessera.operators.dedup import latest_by_key
-from tessera.session import checkpointed
 from tessera.streaming import snapshots
 
 KEY = "review_id"
@@ -83,6 +82,9 @@ def _hotel_figures(applied: DataFrame, hotel: str, rating: str, sign: int) -> Da
 
 def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None = None, hotels: str | None = None):
     """``foreachBatch`` function applying one micro-batch of deliveries."""
+    if tfidf is not None and doc_counts is None:
+        doc_counts = f"{tfidf.rstrip('/')}/doc_counts"
+
     def process(deliveries: DataFrame, batch_id: int) -> None:
         spark = deliveries.sparkSession
         before = applied_before(spark, table, batch_id)
@@ -105,8 +107,10 @@ def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None =
             sums = [F.sum(c).alias(c) for c in ("reviews", "ratings", "stars")]
             snapshots.commit(spark, hotels, batch_id, figures.groupBy("hotel_id").agg(*sums).where("reviews > 0"))
         if tfidf is not None:
-            docs = checkpointed(T.document_words(current_reviews(spark, table), KEY, "review"))
-            vocab = T.Vocabulary.from_words(docs)
+            texts = applied_before(spark, table, batch_id + 1).select(KEY, VERSION, "review")
+            docs = T.document_words(latest_by_key(texts, KEY, VERSION), KEY, "review")
+            counts = snapshots.read_latest(spark, doc_counts, COUNT_SCHEMA, before=batch_id + 1)
+            vocab = T.Vocabulary.from_counts(counts, texts.select(KEY).distinct().count())
             snapshots.commit(spark, tfidf, batch_id, T.tfidf_long(docs, KEY, vocab))
         applied.unpersist()
     return process

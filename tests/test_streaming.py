@@ -128,3 +128,14 @@ def test_batches_withdraw_replaced_ratings(spark, tmp_path):
     hotels = str(tmp_path / "hotels")
     _apply(spark, stream_reviews.batch_writer(str(tmp_path / "current"), hotels=hotels))
     assert sorted(map(tuple, stream_reviews.current_hotel_counts(spark, hotels).collect())) == [(10, 2, 3.0), (11, 1, None), (12, 1, 1.0)]
+
+
+def test_published_weights_come_from_the_counts_kept_batch_by_batch(spark, tmp_path):
+    weights = str(tmp_path / "weights")
+    _apply(spark, stream_reviews.batch_writer(str(tmp_path / "current"), tfidf=weights))
+    current = stream_reviews.current_reviews(spark, str(tmp_path / "current"))
+    docs = T.document_words(current, "review_id", "review")
+    expected = T.tfidf_long(docs, "review_id", T.Vocabulary.from_words(docs))
+    assert sorted(map(tuple, stream_reviews.current_tfidf(spark, weights).collect())) == sorted(map(tuple, expected.collect()))
+    counts = stream_reviews.current_doc_counts(spark, f"{weights}/doc_counts")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, T.doc_frequency(docs).collect()))
