@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import words
 
 PARTS = 32
+WORDS_PER_TASK = 1_000_000  # bounds the memory of a task, however many documents there are
 DECIMALS = 9  # scores that agree in so many decimals are ties
 
 
@@ -28,11 +29,13 @@ def write_index(documents: DataFrame, id_col: str, path: str, words_col: str = "
 
     Documents without words count for the rarity of words.
     """
-    found = documents.select(id_col, F.size(words_col).alias("_size"), F.explode(words_col).alias("word"))
+    total = documents.agg(F.sum(F.size(words_col))).first()[0] or 0
+    tasks = max(1, -(-total // WORDS_PER_TASK))
+    found = documents.repartition(tasks, id_col).select(id_col, F.size(words_col).alias("_size"), F.explode(words_col).alias("word"))
     postings = found.groupBy(id_col, "_size", "word").agg(F.count(F.lit(1)).alias("_times")).select(
         _part("word").alias("part"), "word", id_col, (F.col("_times") / F.col("_size")).alias("tf"))
     order = ["part", "word", id_col]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("part").parquet(f"{path}/postings")
+    postings.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy("part").parquet(f"{path}/postings")
     documents.agg(F.count(F.lit(1)).alias("documents")).write.parquet(f"{path}/size")
 
 

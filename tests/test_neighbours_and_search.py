@@ -103,3 +103,12 @@ def test_stored_vectors_are_found_once_however_often_delivered(spark, tmp_path):
     plan = vector_index.read_buckets(keys, "id", "vec", model, path)._jdf.queryExecution().executedPlan().toString()
     filters = plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
     assert "table#" in filters and "bucket#" in filters
+
+
+def test_tasks_of_the_index_stay_small_however_many_words_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "WORDS_PER_TASK", 50)
+    docs = spark.range(40).select("id", F.expr("transform(sequence(1, 10), n -> concat('w', (id + n) % 20))").alias("words")).coalesce(1)
+    search.write_index(docs, "id", str(tmp_path / "index"))
+    postings = spark.read.parquet(str(tmp_path / "index" / "postings"))
+    tasks = postings.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) <= 150
