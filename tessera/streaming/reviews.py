@@ -40,6 +40,9 @@ REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ing
 REVIEW_SCHEMA = ("review_id bigint, hotel_id bigint, rating int, review string, "
                  "posted_at timestamp, ingested_at timestamp")
 TIMES = ("posted_at", "ingested_at")
+# What is stored of the version that an applied one replaces.
+REPLACED = ["ingested_at", "hotel_id", "rating"]
+REPLACED_SCHEMA = "_old_ingested_at timestamp, _old_hotel_id bigint, _old_rating int"
 COUNT_SCHEMA = "word string, doc_count bigint"
 HOTEL_SCHEMA = "hotel_id bigint, reviews bigint, ratings bigint, stars bigint"
 TFIDF_SCHEMA = "review_id bigint, word string, tf_idf double"
@@ -56,12 +59,19 @@ def applied_before(spark: SparkSession, table: str, batch_id: int | None = None)
 
 def newer_versions(deliveries: DataFrame, applied: DataFrame) -> DataFrame:
     """The newest delivery of each review that beats its version in ``applied``, with
-    time, hotel and rating of the version it replaces as ``_old_...``."""
-    newest = latest_by_key(deliveries.select(*REVIEW_COLUMNS), KEY, VERSION)
-    old = latest_by_key(applied.select(KEY, VERSION, "hotel_id", "rating"), KEY, VERSION)
-    old = old.select(*[F.col(c).alias(f"_old_{c}") for c in old.columns])
-    return (newest.join(old, F.col(KEY).eqNullSafe(F.col(f"_old_{KEY}")), "left")
-            .where(F.col(f"_old_{VERSION}").isNull() | (F.col(VERSION) > F.col(f"_old_{VERSION}"))))
+    time, hotel and rating of the version it replaces as ``_old_...``.
+
+    Both sides meet in one aggregation per review, so texts are shuffled once.
+    """
+    content = [c for c in REVIEW_COLUMNS if c != KEY]
+    new = deliveries.select(KEY, F.struct(*content).alias("_new"), F.lit(True).alias("_delivered"))
+    old = applied.select(KEY, F.struct(*REPLACED).alias("_old"))
+    newest = (new.unionByName(old, allowMissingColumns=True).groupBy(KEY)
+              .agg(F.max_by("_new", F.col("_new")[VERSION]).alias("_new"),
+                   F.max_by("_old", F.col("_old")[VERSION]).alias("_old"), F.max("_delivered").alias("_delivered")))
+    newer = F.col("_old")[VERSION].isNull() | (F.col("_new")[VERSION] > F.col("_old")[VERSION])
+    return newest.where(F.col("_delivered") & newer).select(
+        KEY, *[F.col("_new")[c].alias(c) for c in content], *[F.col("_old")[c].alias(f"_old_{c}") for c in REPLACED])
 
 
 def _distinct_words(reviews: DataFrame, delta: int) -> DataFrame:
@@ -88,12 +98,12 @@ def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None =
     def process(deliveries: DataFrame, batch_id: int) -> None:
         spark = deliveries.sparkSession
         before = applied_before(spark, table, batch_id)
-        applied = newer_versions(deliveries, before).persist()
-        applied.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        newer_versions(deliveries, before).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        applied = spark.read.schema(f"{REVIEW_SCHEMA}, {REPLACED_SCHEMA}").parquet(_batch_folder(table, batch_id))
         if doc_counts is not None:
             counts = snapshots.read_latest(spark, doc_counts, COUNT_SCHEMA, before=batch_id)
-            replaced = applied.where(F.col(f"_old_{VERSION}").isNotNull()).select(f"_old_{KEY}", f"_old_{VERSION}")
-            same = F.col(KEY).eqNullSafe(F.col(f"_old_{KEY}")) & (F.col(VERSION) == F.col(f"_old_{VERSION}"))
+            replaced = applied.where(F.col(f"_old_{VERSION}").isNotNull()).select(F.col(KEY).alias("_key"), f"_old_{VERSION}")
+            same = F.col(KEY).eqNullSafe(F.col("_key")) & (F.col(VERSION) == F.col(f"_old_{VERSION}"))
             merged = (counts.select("word", F.col("doc_count").alias("delta"))
                       .unionByName(_distinct_words(applied, 1))
                       .unionByName(_distinct_words(before.join(replaced, same, "left_semi"), -1))
@@ -112,7 +122,6 @@ def batch_writer(table: str, doc_counts: str | None = None, tfidf: str | None =
             counts = snapshots.read_latest(spark, doc_counts, COUNT_SCHEMA, before=batch_id + 1)
             vocab = T.Vocabulary.from_counts(counts, texts.select(KEY).distinct().count())
             snapshots.commit(spark, tfidf, batch_id, T.tfidf_long(docs, KEY, vocab))
-        applied.unpersist()
     return process
 
 

@@ -47,4 +47,4 @@ def read_latest(spark: SparkSession, path: str, schema: str, before: int | None
 def commit(spark: SparkSession, path: str, batch_id: int, data: DataFrame) -> None:
     """Write ``data`` as the snapshot of ``batch_id`` and log the batch."""
     data.write.mode("overwrite").parquet(snapshot_path(path, batch_id))
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(_log(path))
+    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").coalesce(1).write.mode("append").parquet(_log(path))

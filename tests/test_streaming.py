@@ -139,3 +139,8 @@ def test_published_weights_come_from_the_counts_kept_batch_by_batch(spark, tmp_p
     assert sorted(map(tuple, stream_reviews.current_tfidf(spark, weights).collect())) == sorted(map(tuple, expected.collect()))
     counts = stream_reviews.current_doc_counts(spark, f"{weights}/doc_counts")
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, T.doc_frequency(docs).collect()))
+
+
+def test_a_batch_shuffles_its_texts_once(spark):
+    newer = stream_reviews.newer_versions(*[spark.createDataFrame(rows, REVIEW_SCHEMA) for rows in BATCHES[:2]])
+    assert newer._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
