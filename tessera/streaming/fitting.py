@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import regression as L
 from tessera.streaming import snapshots
+from tessera.streaming.state import state_partitions
 
 MOMENT_SCHEMA = "n bigint, triangle array<double>"
 WEIGHT_SCHEMA = "index int, weight double"
@@ -21,10 +22,11 @@ WEIGHT_SCHEMA = "index int, weight double"
 
 def start_fitting(spark: SparkSession, source: str, schema, output: str, checkpoint: str, dim: int, where: str = "true",
                   key: str = "sample_id", features: str = "features", label: str = "target",
-                  files_per_batch: int = 1) -> StreamingQuery:
+                  files_per_batch: int = 1, partitions: int | None = None) -> StreamingQuery:
     """Fit the samples of ``source`` that meet the SQL condition ``where``; :func:`current_weights` reads the result.
 
-    Samples without ``dim`` finite features and a finite label are left out.
+    Samples without ``dim`` finite features and a finite label are left out.  The keys seen so far
+    are kept in ``partitions`` parts, by default one for each core.
     """
     samples = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source).where(where)
     usable = L.usable(samples, features, label, dim).select(key, features, label).dropDuplicates([key])
@@ -40,7 +42,9 @@ def start_fitting(spark: SparkSession, source: str, schema, output: str, checkpo
         weights = [(i, float(w)) for i, w in enumerate(L.least_squares(m))] if m.n else []
         snapshots.commit(session, f"{output}/weights", batch_id, session.createDataFrame(weights, WEIGHT_SCHEMA))
 
-    return usable.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).start()
+    writer = usable.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def current_weights(spark: SparkSession, output: str) -> DataFrame:

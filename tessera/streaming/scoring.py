@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.vectors import is_valid
 from tessera.operators.lsh import RandomHyperplaneLSHModel
 from tessera.operators.regression import prediction
+from tessera.streaming.state import state_partitions
 
 
 def _file_stream(spark: SparkSession, source: str, schema, files_per_batch: int) -> DataFrame:
@@ -23,12 +24,17 @@ def _file_stream(spark: SparkSession, source: str, schema, files_per_batch: int)
 
 def start_scoring(spark: SparkSession, source: str, schema, weights, output: str, checkpoint: str,
                   key: str = "sample_id", features: str = "features",
-                  files_per_batch: int = 1) -> StreamingQuery:
-    """Append ``(key, prediction)`` for every new distinct ``key`` in ``source``."""
+                  files_per_batch: int = 1, partitions: int | None = None) -> StreamingQuery:
+    """Append ``(key, prediction)`` for every new distinct ``key`` in ``source``.
+
+    The keys seen so far are kept in ``partitions`` parts, by default one for each core.
+    """
     stream = _file_stream(spark, source, schema, files_per_batch).dropDuplicates([key])
     scored = stream.select(key, prediction(features, weights).alias("prediction"))
-    return (scored.writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+    writer = (scored.writeStream.format("parquet").option("path", output)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def start_hashing(spark: SparkSession, source: str, schema, planes, output: str, checkpoint: str,

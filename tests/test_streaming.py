@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.plans.reviews import REVIEW_SCHEMA, current_reviews_frame
 from tessera.operators import text as T
 from tessera.streaming import reviews as stream_reviews
-from tessera.streaming import scoring
+from tessera.streaming import fitting, scoring
 
 
 def _ts(day, hour=0):
@@ -144,3 +144,25 @@ def test_published_weights_come_from_the_counts_kept_batch_by_batch(spark, tmp_p
 def test_a_batch_shuffles_its_texts_once(spark):
     newer = stream_reviews.newer_versions(*[spark.createDataFrame(rows, REVIEW_SCHEMA) for rows in BATCHES[:2]])
     assert newer._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_the_state_of_a_stream_has_a_partition_for_each_core(spark, tmp_path):
+    schema = "sample_id bigint, features array<double>, target double"
+    source, setting = str(tmp_path / "in"), "spark.sql.shuffle.partitions"
+    spark.createDataFrame([(1, [1.0, 2.0, 3.0], 1.0)], schema).coalesce(1).write.parquet(source)
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, str(cores + 3))
+    try:
+        for name, partitions in (("default", None), ("two", 2)):
+            starts = (scoring.start_scoring(spark, source, schema, [2.0, 0.5, -0.6], str(tmp_path / name), str(tmp_path / f"{name}-scored"),
+                                            partitions=partitions),
+                      fitting.start_fitting(spark, source, schema, str(tmp_path / f"{name}-fit"), str(tmp_path / f"{name}-fitted"), 3,
+                                            partitions=partitions))
+            for query in starts:
+                query.processAllAvailable()
+                states = query.recentProgress[0]["stateOperators"]
+                query.stop()
+                assert [s["numShufflePartitions"] for s in states] == [partitions or cores]
+        assert spark.conf.get(setting) == str(cores + 3)
+    finally:
+        spark.conf.set(setting, before)
